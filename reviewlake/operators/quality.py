@@ -247,3 +247,47 @@ def rule_violations(reviews: DataFrame, rules: DataFrame, include_disabled: bool
         for r in specs
     ]
     return reviews.agg(F.array(*counts).alias("v")).select(F.inline("v"))
+
+
+# Column contracts ----------------------------------------------------------
+
+def schema_columns(spark, layer: str, schema: T.StructType) -> DataFrame:
+    """(layer, column_name, actual_type) of a DataFrame schema."""
+    rows = [(layer, f.name, f.dataType.simpleString()) for f in schema.fields]
+    return spark.createDataFrame(rows, "layer STRING, column_name STRING, actual_type STRING")
+
+
+def schema_contract(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Each expected column with the actual type of the column of exactly that
+    name in its layer (NULL if absent), whether it is present and whether
+    the types match.  Extra actual columns and order are ignored."""
+    a = actual.select("layer", "column_name", "actual_type")
+    present = F.col("actual_type").isNotNull()
+    return (
+        expected.join(a, ["layer", "column_name"], "left")
+        .select(
+            "layer",
+            F.col("position").cast("int").alias("position"),
+            "column_name",
+            "data_type",
+            "actual_type",
+            present.alias("present"),
+            (present & (F.col("actual_type") == F.col("data_type"))).alias("type_matches"),
+        )
+        .orderBy("layer", "position")
+    )
+
+
+def require_contract(contract: DataFrame, layers: list[str] | None = None) -> None:
+    """Raise ``ValueError`` naming absent columns, in declared order, of the
+    required layers (all layers by default)."""
+    missing = contract.where(~F.col("present"))
+    if layers is not None:
+        missing = missing.where(F.col("layer").isin(*layers))
+    rows = missing.orderBy("layer", "position").select("layer", "column_name").limit(10_000).collect()
+    if rows:
+        by_layer: dict[str, list[str]] = {}
+        for r in rows:
+            by_layer.setdefault(r.layer, []).append(r.column_name)
+        detail = "; ".join(f"{layer}: {', '.join(cols)}" for layer, cols in by_layer.items())
+        raise ValueError(f"missing required columns: {detail}")
