@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reviewlake.functions.features import review_date
 from reviewlake.operators import marts, quality, refine, sampling, sentiment
+from reviewlake.operators.rules import invalid_reason
 from reviewlake.schemas import (
     BRONZE_COLUMNS,
     QUARANTINE_SCHEMA,
@@ -48,6 +50,7 @@ def bronze_to_silver(
     quarantine_path: str,
     history_path: str | None = None,
     table: str | None = None,
+    state_path: str | None = None,
 ) -> DataFrame:
     """Validate bronze, write the quarantine and the partitioned silver
     (replacing the previous silver), make its partitions visible, record a
@@ -57,14 +60,24 @@ def bronze_to_silver(
     deduplicating aggregate, so each month is written by few tasks.  Every
     count is exact under task retries: input rows are counted on bronze,
     rejected and output rows from the written files (Parquet footers), and
-    duplicate keys by their own aggregate."""
+    duplicate keys by their own aggregate.
+
+    With ``state_path`` the deduplicated raw reviews are kept there too,
+    partitioned like silver: silver text is cleaned, so later incremental
+    refreshes deduplicate against this raw-key state.  Silver is then
+    derived from the written state, so the deduplicating shuffle runs once."""
     started = _now()
     record = {"job_name": "bronze_to_silver", "started_at": started}
     try:
         rejected_df = refine.quarantine_reviews(bronze)
         sinks.write_parquet(rejected_df, quarantine_path)
-        silver = refine.silver_reviews(bronze)
-        sinks.write_parquet(silver, silver_path, partition_by=SILVER_PARTITION_COLUMNS)
+        if state_path:
+            write_dedup_state(refine.dedup_reviews(refine.valid_reviews(bronze)), state_path)
+            silver = refine.enrich(read_dedup_state(spark, state_path))
+            sinks.write_parquet(silver, silver_path, partition_by=SILVER_PARTITION_COLUMNS, rebalance=False)
+        else:
+            silver = refine.silver_reviews(bronze)
+            sinks.write_parquet(silver, silver_path, partition_by=SILVER_PARTITION_COLUMNS)
         if table:
             spark.catalog.recoverPartitions(table)
             spark.catalog.refreshTable(table)
@@ -90,6 +103,81 @@ def bronze_to_silver(
     return spark.createDataFrame([tuple(result.values())], TRANSFORM_COUNTS)
 
 
+def with_month(reviews: DataFrame) -> DataFrame:
+    """Bronze columns plus the (review_year, review_month) of the review."""
+    day = review_date(F.col("timestamp"))
+    return reviews.select(*BRONZE_COLUMNS, F.year(day).alias("review_year"), F.month(day).alias("review_month"))
+
+
+def write_dedup_state(survivors: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Deduplicated raw reviews, partitioned by year and month."""
+    sinks.write_parquet(with_month(survivors), path, partition_by=SILVER_PARTITION_COLUMNS, dynamic=dynamic)
+
+
+def read_dedup_state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*BRONZE_COLUMNS, *SILVER_PARTITION_COLUMNS)
+
+
+MAX_TOUCHED_MONTHS = 100_000
+
+
+def refresh_silver(
+    spark: SparkSession,
+    new_reviews: DataFrame,
+    silver_path: str,
+    state_path: str,
+    quarantine_path: str,
+    table: str | None = None,
+) -> DataFrame:
+    """Fold new raw reviews into stored silver, rewriting only the months
+    they touch.
+
+    New rows are validated (rejects go to ``quarantine_path``, partitioned
+    by source file when the rows carry ``file_name``, so a rerun replaces
+    rather than repeats them).  The touched months, a set bounded by the
+    calendar, become a static partition filter on the state, so only their
+    files are read; beyond ``MAX_TOUCHED_MONTHS`` a semi-join is used
+    instead.  The state is merged with the new valid rows under the same
+    survivor rule, checkpointed to the shared checkpoint folder to cut the
+    lineage to the files about to be replaced, and written back to state
+    and silver with dynamic partition overwrite.  Returns the touched
+    months."""
+    extra = ["file_name"] if "file_name" in new_reviews.columns else []
+    tagged = new_reviews.select(*BRONZE_COLUMNS, *extra, invalid_reason().alias("invalid_reason"))
+    rejected = tagged.where(F.col("invalid_reason").isNotNull())
+    if "file_name" in new_reviews.columns:
+        sinks.write_parquet(
+            rejected.withColumnRenamed("file_name", "source_file"),
+            quarantine_path,
+            partition_by=["source_file"],
+            dynamic=True,
+        )
+    else:
+        sinks.write_parquet(rejected, quarantine_path, mode="append")
+    valid_new = with_month(tagged.where(F.col("invalid_reason").isNull()))
+    months = valid_new.select(*SILVER_PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
+    state = read_dedup_state(spark, state_path)
+    if len(months) <= MAX_TOUCHED_MONTHS:
+        wanted = [F.struct(F.lit(m[0]).cast("int"), F.lit(m[1]).cast("int")) for m in months]
+        month = F.struct(F.col("review_year"), F.col("review_month"))
+        old = state.where(month.isin(*wanted)) if wanted else state.limit(0)
+    else:
+        old = state.join(valid_new.select(*SILVER_PARTITION_COLUMNS).distinct(), SILVER_PARTITION_COLUMNS, "left_semi")
+    merged = refine.dedup_reviews(old.select(*BRONZE_COLUMNS).unionByName(valid_new.select(*BRONZE_COLUMNS)))
+    merged = merged.checkpoint(eager=True)
+    write_dedup_state(merged, state_path, dynamic=True)
+    sinks.write_parquet(
+        refine.enrich(merged).select(*SILVER_SCHEMA.fieldNames()),
+        silver_path,
+        partition_by=SILVER_PARTITION_COLUMNS,
+        dynamic=True,
+    )
+    if table:
+        spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
+    return spark.createDataFrame(months, "review_year INT, review_month INT")
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver in declared column order (partition columns last)."""
     return conform(spark.read.parquet(path), SILVER_SCHEMA)
@@ -327,3 +415,82 @@ def batch_predict(model_path: str, reviews: DataFrame, out_path: str | None = No
 
 def bronze_columns(df: DataFrame) -> DataFrame:
     return df.select(*BRONZE_COLUMNS)
+
+
+# The whole run ----------------------------------------------------------------------
+
+RUN_STAGES = ["ingest", "register", "transform", "quality", "analysis", "train"]
+RUN_REPORT = "stage STRING, position INT, status STRING, seconds DOUBLE, detail STRING"
+
+
+def full_run(
+    spark: SparkSession,
+    landing_lines: DataFrame,
+    base_bronze: DataFrame | None,
+    out_dir: str,
+    settings: TrainingSettings | None = None,
+) -> DataFrame:
+    """Preflight and land the delivered files, register the layers,
+    transform bronze (``base_bronze`` plus the landed reviews) to silver,
+    gate on quality, answer the business questions and train the model, in
+    one session, stopping at the first failing stage.  Returns one row per
+    stage: ok, failed (with the error) or skipped."""
+    from reviewlake.sources import catalog, jsonl, landing
+
+    base = out_dir.rstrip("/")
+    zone, silver_path = f"{base}/bronze_zone", f"{base}/silver"
+    report: list[tuple] = []
+    state: dict = {}
+
+    def ingest():
+        rep, landed, manifests = landing.ingest_report(landing_lines)
+        landing.write_landed(landed, zone)
+        sinks.write_json(manifests, f"{base}/manifests", mode="append")
+        sinks.write_json(rep, f"{base}/ingest_report")
+        counts = {r["status"]: r["n"] for r in rep.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return f"deliveries passed={counts.get('passed', 0)} refused={counts.get('failed', 0)}"
+
+    def register():
+        catalog.create_database(spark, catalog.DATABASE, f"{base}/{catalog.DATABASE}.db")
+        catalog.create_raw_table(spark, zone)
+        spark.sql(f"DROP TABLE IF EXISTS {catalog.DATABASE}.{catalog.SILVER_TABLE}")
+        state["table"] = catalog.create_silver_table(spark, silver_path, discover=False)
+        return f"tables {catalog.DATABASE}.{catalog.RAW_TABLE}, {state['table']}"
+
+    def transform():
+        landed = jsonl.read_jsonl(spark, zone).select(*BRONZE_COLUMNS)
+        bronze = landed if base_bronze is None else base_bronze.select(*BRONZE_COLUMNS).unionByName(landed)
+        state["bronze"] = bronze
+        counts = bronze_to_silver(
+            spark, bronze, silver_path, f"{base}/quarantine", f"{base}/job_history", table=state["table"]
+        ).first()
+        return ", ".join(f"{k}={v}" for k, v in counts.asDict().items())
+
+    def gate():
+        rep = quality_gate(spark, state["bronze"], read_silver(spark, silver_path), f"{base}/quality_report")
+        return f"status={rep.first()['status']}"
+
+    def analysis():
+        answers = business_insights(spark, state["table"], show=False)
+        sinks.write_json(answers, f"{base}/business_insights")
+        return f"answers={answers.count()}"
+
+    def train():
+        result = training_run(spark, read_silver(spark, silver_path), f"{base}/training", settings)
+        row = result.summary.first()
+        return f"train_rows={row['train_rows']} test_rows={row['test_rows']} roc_auc={row['roc_auc']:.4f}"
+
+    steps = dict(zip(RUN_STAGES, [ingest, register, transform, gate, analysis, train]))
+    failed = False
+    for position, (name, step) in enumerate(steps.items(), start=1):
+        if failed:
+            report.append((name, position, "skipped", 0.0, None))
+            continue
+        t0 = dt.datetime.now(dt.timezone.utc)
+        try:
+            detail, status = step(), "ok"
+        except Exception as exc:
+            detail, status, failed = f"{type(exc).__name__}: {str(exc)[:500]}", "failed", True
+        seconds = (dt.datetime.now(dt.timezone.utc) - t0).total_seconds()
+        report.append((name, position, status, seconds, detail))
+    return spark.createDataFrame(report, RUN_REPORT)

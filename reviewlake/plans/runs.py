@@ -239,3 +239,27 @@ def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
     contract = quality.schema_contract(expected, actual)
     quality.require_contract(contract, layers=list(LAYER_SCHEMAS))
     return contract
+
+
+# Incremental refresh and the whole run -------------------------------------------
+
+def silver_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver from bronze, land the delivered files, then fold the
+    landed reviews into silver month by month; the whole silver after."""
+    base = work_dir(spark, "silver_partition_refresh")
+    jobs.bronze_to_silver(
+        spark, read_bronze(spark, folder), f"{base}/silver", f"{base}/quarantine", state_path=f"{base}/state"
+    )
+    landing.write_landed(landing.lines_to_land(_lines(spark, folder)), f"{base}/bronze_zone")
+    new_rows = jsonl.read_jsonl(spark, f"{base}/bronze_zone").withColumn(
+        "file_name", F.regexp_extract("file_name", r"source_file=([^/]+)/", 1)
+    )
+    jobs.refresh_silver(spark, new_rows, f"{base}/silver", f"{base}/state", f"{base}/quarantine_new")
+    return jobs.read_silver(spark, f"{base}/silver")
+
+
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the delivered files, then register, transform bronze and the
+    landed reviews, gate, analyse and train; one row per stage."""
+    base = work_dir(spark, "full_run")
+    return jobs.full_run(spark, _lines(spark, folder), read_bronze(spark, folder), base)

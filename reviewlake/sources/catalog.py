@@ -39,15 +39,19 @@ def create_raw_table(spark: SparkSession, landed_dir: str, database: str = DATAB
     return name
 
 
-def create_silver_table(spark: SparkSession, silver_dir: str, database: str = DATABASE, table: str = SILVER_TABLE) -> str:
-    """Create the partitioned silver table if absent and discover its
-    partitions."""
+def create_silver_table(
+    spark: SparkSession, silver_dir: str, database: str = DATABASE, table: str = SILVER_TABLE, discover: bool = True
+) -> str:
+    """Create the partitioned silver table if absent and, with ``discover``
+    (silver already written), discover its partitions.  A run that
+    registers before writing discovers them after the write instead."""
     name = f"{database}.{table}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(SILVER_SCHEMA)}) USING parquet "
         f"PARTITIONED BY ({', '.join(SILVER_PARTITION_COLUMNS)}) LOCATION {_quote(silver_dir)}"
     )
-    refresh_partitions(spark, name)
+    if discover:
+        refresh_partitions(spark, name)
     return name
 
 

@@ -30,14 +30,11 @@ NON_FINITE_NUMBERS = ["NaN", "Infinity", "-Infinity"]
 LINE_COLUMNS = ["file_name", "landed_at", "line_no"]
 
 
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def parse_json_value(text: Column) -> tuple[Column, Column]:
     """(value, ok): the single JSON value of ``text`` as a variant, and
     whether ``text`` is exactly one JSON value (white space around it
-    allowed)."""
+    allowed).  For use inside one projection; ``parse_lines`` stages the
+    work so each line is parsed once."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     ok = F.coalesce(F.size(items) == 1, F.lit(False))
@@ -47,14 +44,37 @@ def parse_json_value(text: Column) -> tuple[Column, Column]:
 def is_object(value: Column, text: Column) -> Column:
     """The parsed value is a JSON object and nothing follows it."""
     return F.coalesce(
-        _variant_type(value).startswith("OBJECT") & text.rlike(ENDS_WITH_OBJECT), F.lit(False)
+        F.schema_of_variant(value).startswith("OBJECT") & text.rlike(ENDS_WITH_OBJECT), F.lit(False)
+    )
+
+
+def parse_lines(lines: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_ok`` (one JSON value), ``_value`` and
+    ``_obj`` (the value when it is an object).  The parse is a projection
+    of its own, so later projections reuse it instead of repeating it."""
+    wrapped = lines.select(
+        *keep,
+        text.alias("_text"),
+        F.try_variant_get(
+            F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>"
+        ).alias("_items"),
+    )
+    one = wrapped.select(
+        *keep,
+        "_text",
+        F.coalesce(F.size("_items") == 1, F.lit(False)).alias("_ok"),
+        F.when(F.size("_items") == 1, F.col("_items")[0]).alias("_value"),
+    )
+    return one.select(
+        *keep,
+        "_ok",
+        "_value",
+        F.when(is_object(F.col("_value"), F.col("_text")), F.col("_value")).alias("_obj"),
     )
 
 
-def _field(obj: Column, name: str, data_type: str) -> tuple[Column, Column]:
-    """(value, mistyped) of one top-level field of a JSON object."""
-    v = F.variant_get(obj, f"$.{name}", "variant")
-    t = _variant_type(v)
+def _typed(v: Column, t: Column, data_type: str) -> tuple[Column, Column]:
+    """(value, mistyped) of a field given its variant ``v`` and type text."""
     absent = v.isNull() | (t == "VOID")
     if data_type == "double":
         as_number = t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
@@ -72,7 +92,7 @@ def _field(obj: Column, name: str, data_type: str) -> tuple[Column, Column]:
     else:
         good = t == "STRING"
         value = F.when(good, F.variant_get(v, "$", "string"))
-    return value, ~absent & ~good
+    return value, F.coalesce(~absent & ~good, F.lit(False))
 
 
 def parse_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -80,23 +100,33 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Blank lines are dropped.  A leading byte-order mark, surrounding white
     space and a final carriage return are ignored.  Columns other than the
-    line are carried in front of the ten bronze fields."""
+    line are carried in front of the ten bronze fields.  Stages: parse once,
+    take each field's sub-value and its type once, then convert."""
     keep = [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
-    body = F.regexp_replace(line, f"^{BOM}", "")
-    value, _ = parse_json_value(body)
-    obj = F.when(is_object(value, body), value)
-    fields = []
-    mistyped = []
+    rows = lines.where(~line.rlike(BLANK_LINE))
+    parsed = parse_lines(rows, F.regexp_replace(line, f"^{BOM}", ""), keep + [line_col])
+    names = [f.name for f in BRONZE_SCHEMA.fields]
+    members = parsed.select(
+        *keep,
+        line_col,
+        F.col("_obj").isNull().alias("_bad"),
+        *[F.variant_get(F.col("_obj"), f"$.{n}", "variant").alias(f"_v_{n}") for n in names],
+    )
+    typed = members.select(
+        *keep,
+        line_col,
+        "_bad",
+        *[F.col(f"_v_{n}") for n in names],
+        *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names],
+    )
+    values = []
+    bad = F.col("_bad")
     for f in BRONZE_SCHEMA.fields:
-        v, bad = _field(obj, f.name, f.dataType.simpleString())
-        fields.append(v.cast(f.dataType).alias(f.name))
-        mistyped.append(F.coalesce(bad, F.lit(False)))
-    any_mistyped = mistyped[0]
-    for m in mistyped[1:]:
-        any_mistyped = any_mistyped | m
-    corrupt = F.when(obj.isNull() | any_mistyped, line).alias("corrupt_record")
-    return lines.where(~line.rlike(BLANK_LINE)).select(*keep, *fields, corrupt)
+        v, mistyped = _typed(F.col(f"_v_{f.name}"), F.col(f"_t_{f.name}"), f.dataType.simpleString())
+        values.append(v.cast(f.dataType).alias(f.name))
+        bad = bad | mistyped
+    return typed.select(*keep, *values, F.when(bad, F.col(line_col)).alias("corrupt_record"))
 
 
 def jsonl_scan(lines: DataFrame) -> DataFrame:
@@ -146,11 +176,10 @@ def schema_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Per-field schemas are merged by ``schema_of_variant_agg`` (a partial
     aggregate, so a hot field or file does not concentrate in one task)."""
     line = F.col(line_col)
-    body = F.regexp_replace(line, f"^{BOM}", "")
     rows = lines.where(~line.rlike(BLANK_LINE))
-    value, _ = parse_json_value(body)
-    objects = rows.select(F.when(is_object(value, body), value).alias("obj")).where(F.col("obj").isNotNull())
-    members = F.variant_get(F.col("obj"), "$", "map<string, variant>")
+    parsed = parse_lines(rows, F.regexp_replace(line, f"^{BOM}", ""), [])
+    objects = parsed.where(F.col("_obj").isNotNull())
+    members = F.variant_get(F.col("_obj"), "$", "map<string, variant>")
     fields = objects.select(F.explode(members)).groupBy("key").agg(
         F.schema_of_variant_agg("value").alias("vtype")
     )

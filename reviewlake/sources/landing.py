@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.sources.jsonl import BLANK_LINE, is_object, parse_json_value
+from reviewlake.sources.jsonl import parse_lines
 
 DELIVERY = ["file_name", "landed_at"]
 # Extensions the bronze zone accepts (gzip content arrives decompressed).
@@ -35,25 +35,6 @@ def dataset_name(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"(\.jsonl\.gz|\.json\.gz|\.jsonl)$", "")
 
 
-def _line_check(line: Column) -> Column:
-    """'invalid_json', 'not_object' or NULL for one raw line, taken as it is:
-    a blank line or a leading byte-order mark is invalid."""
-    value, ok = parse_json_value(line)
-    return (
-        F.when(~ok, F.lit("invalid_json"))
-        .when(~is_object(value, line), F.lit("not_object"))
-    )
-
-
-def _missing(line: Column, field: str) -> Column:
-    """The object on this line lacks ``field`` or holds null or "" there."""
-    value, _ = parse_json_value(line)
-    v = F.variant_get(value, f"$.{field}", "variant")
-    t = F.schema_of_variant(v)
-    empty = (t == "STRING") & (F.variant_get(v, "$", "string") == "")
-    return v.isNull() | (t == "VOID") | F.coalesce(empty, F.lit(False))
-
-
 def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """One row per delivery: status, failure_reason and failed_line, and for
     passed deliveries the sampled line count and missing-field counts.
@@ -61,16 +42,37 @@ def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     Checks in order: every line '' (empty_file); a name not ending in a
     landable extension (bad_extension); then, over the first
     ``sample_size`` lines, the first line that is not valid JSON
-    (invalid_json) or not an object (not_object)."""
+    (invalid_json) or not an object (not_object).  Lines are taken as they
+    are: a blank line or a leading byte-order mark is invalid JSON."""
     line = F.col("line")
     in_sample = F.col("line_no") <= sample_size
-    checked = lines.select(
+    marked = lines.select(*DELIVERY, "line_no", "line", (line == "").alias("empty"), in_sample.alias("sampled"))
+    parsed = parse_lines(
+        marked, F.when(F.col("sampled"), line), [*DELIVERY, "line_no", "empty", "sampled"]
+    )
+    problem = (
+        F.when(~F.col("sampled"), F.lit(None))
+        .when(~F.col("_ok"), F.lit("invalid_json"))
+        .when(F.col("_obj").isNull(), F.lit("not_object"))
+    )
+    members = parsed.select(
         *DELIVERY,
         "line_no",
-        (line == "").alias("empty"),
-        in_sample.alias("sampled"),
-        F.when(in_sample, _line_check(line)).alias("problem"),
-        *[F.when(in_sample, _missing(line, f)).alias(f"m_{f}") for f in PREFLIGHT_FIELDS],
+        "empty",
+        "sampled",
+        problem.alias("problem"),
+        *[F.variant_get(F.col("_obj"), f"$.{f}", "variant").alias(f"v_{f}") for f in PREFLIGHT_FIELDS],
+    )
+
+    def missing(f: str) -> Column:
+        v = F.col(f"v_{f}")
+        t = F.schema_of_variant(v)
+        empty = (t == "STRING") & (F.variant_get(v, "$", "string") == "")
+        return v.isNull() | (t == "VOID") | F.coalesce(empty, F.lit(False))
+
+    checked = members.select(
+        *DELIVERY, "line_no", "empty", "sampled", "problem",
+        *[missing(f).alias(f"m_{f}") for f in PREFLIGHT_FIELDS],
     )
     first_problem = F.min(
         F.when(F.col("problem").isNotNull(), F.struct(F.col("line_no"), F.col("problem")))

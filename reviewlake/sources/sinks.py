@@ -17,12 +17,14 @@ def write_parquet(
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
     dynamic: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Snappy Parquet.  With ``partition_by`` the rows are first rebalanced
     on the partition columns, so each partition is written by few tasks (AQE
     splits a large one) instead of every task writing a small file into
-    every partition."""
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    every partition.  Input already laid out by those columns (read from a
+    table partitioned the same way) can skip it with ``rebalance=False``."""
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
