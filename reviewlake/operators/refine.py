@@ -31,6 +31,11 @@ def tag_reviews(bronze: DataFrame) -> DataFrame:
     return bronze.select(*BRONZE_COLUMNS, invalid_reason().alias(REASON))
 
 
+def tag_reviews_keyed(reviews: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` columns, bronze columns and ``invalid_reason``."""
+    return reviews.select(*keys, *BRONZE_COLUMNS, invalid_reason().alias(REASON))
+
+
 def valid_reviews(bronze: DataFrame) -> DataFrame:
     """Rows breaking no validation rule, repeats kept, bronze columns."""
     return tag_reviews(bronze).where(F.col(REASON).isNull()).select(*BRONZE_COLUMNS)

@@ -24,21 +24,34 @@ def rating_out_of_range(rating: Column) -> Column:
 
 def _rules(cleaned_text: Column) -> list[tuple[str, Column]]:
     c = F.col
-    return [
-        ("missing_rating", c("rating").isNull()),
-        ("invalid_rating", rating_out_of_range(c("rating"))),
-        ("missing_review_text", is_blank_spaces(c("text"))),
-        ("missing_product_id", c("asin").isNull()),
-        ("missing_user_id", c("user_id").isNull()),
-        ("invalid_timestamp", c("timestamp").isNull()),
-        ("negative_helpful_vote", c("helpful_vote") < 0),
-        ("invalid_verified_purchase", c("verified_purchase").isNull()),
-        ("missing_helpful_vote", c("helpful_vote").isNull()),
-        ("empty_after_cleaning", cleaned_text == F.lit("")),
+    predicates = [
+        c("rating").isNull(),
+        rating_out_of_range(c("rating")),
+        is_blank_spaces(c("text")),
+        c("asin").isNull(),
+        c("user_id").isNull(),
+        c("timestamp").isNull(),
+        c("helpful_vote") < 0,
+        c("verified_purchase").isNull(),
+        c("helpful_vote").isNull(),
+        cleaned_text == F.lit(""),
     ]
-
-
-REJECTION_REASONS = [name for name, _ in _rules(F.lit(None))]
+    return list(zip(REJECTION_REASONS, predicates))
+
+
+# Rejection reasons in the order the rules are checked.
+REJECTION_REASONS = [
+    "missing_rating",
+    "invalid_rating",
+    "missing_review_text",
+    "missing_product_id",
+    "missing_user_id",
+    "invalid_timestamp",
+    "negative_helpful_vote",
+    "invalid_verified_purchase",
+    "missing_helpful_vote",
+    "empty_after_cleaning",
+]
 
 
 def invalid_reason(cleaned_text: Column | None = None) -> Column:

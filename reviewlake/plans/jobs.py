@@ -27,6 +27,7 @@ from reviewlake.schemas import (
     SILVER_SCHEMA,
     conform,
 )
+from reviewlake.session import checkpoint_root
 from reviewlake.sources import sinks
 
 
@@ -128,13 +129,16 @@ def refresh_silver(
     state_path: str,
     quarantine_path: str,
     table: str | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """Fold new raw reviews into stored silver, rewriting only the months
     they touch.
 
-    New rows are validated (rejects go to ``quarantine_path``, partitioned
-    by source file when the rows carry ``file_name``, so a rerun replaces
-    rather than repeats them).  The touched months, a set bounded by the
+    New rows are validated.  Rejects go to ``quarantine_path`` under a
+    partition of their own, replaced on a rerun rather than repeated: the
+    ``batch`` name when given (a stream's batch), else the source file
+    when the rows carry ``file_name``, else they are appended.  A missing
+    state is an empty one.  The touched months, a set bounded by the
     calendar, become a static partition filter on the state, so only their
     files are read; beyond ``MAX_TOUCHED_MONTHS`` a semi-join is used
     instead.  The state is merged with the new valid rows under the same
@@ -142,10 +146,15 @@ def refresh_silver(
     lineage to the files about to be replaced, and written back to state
     and silver with dynamic partition overwrite.  Returns the touched
     months."""
+    checkpoint_root(spark)
     extra = ["file_name"] if "file_name" in new_reviews.columns else []
     tagged = new_reviews.select(*BRONZE_COLUMNS, *extra, invalid_reason().alias("invalid_reason"))
     rejected = tagged.where(F.col("invalid_reason").isNotNull())
-    if "file_name" in new_reviews.columns:
+    if batch is not None:
+        sinks.write_parquet(
+            rejected.withColumn("batch", F.lit(batch)), quarantine_path, partition_by=["batch"], dynamic=True
+        )
+    elif "file_name" in new_reviews.columns:
         sinks.write_parquet(
             rejected.withColumnRenamed("file_name", "source_file"),
             quarantine_path,
@@ -156,14 +165,21 @@ def refresh_silver(
         sinks.write_parquet(rejected, quarantine_path, mode="append")
     valid_new = with_month(tagged.where(F.col("invalid_reason").isNull()))
     months = valid_new.select(*SILVER_PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
-    state = read_dedup_state(spark, state_path)
-    if len(months) <= MAX_TOUCHED_MONTHS:
+    if not months:
+        return spark.createDataFrame([], "review_year INT, review_month INT")
+    state = read_dedup_state(spark, state_path) if _exists(spark, state_path) else None
+    if state is None:
+        old = None
+    elif len(months) <= MAX_TOUCHED_MONTHS:
         wanted = [F.struct(F.lit(m[0]).cast("int"), F.lit(m[1]).cast("int")) for m in months]
         month = F.struct(F.col("review_year"), F.col("review_month"))
-        old = state.where(month.isin(*wanted)) if wanted else state.limit(0)
+        old = state.where(month.isin(*wanted))
     else:
         old = state.join(valid_new.select(*SILVER_PARTITION_COLUMNS).distinct(), SILVER_PARTITION_COLUMNS, "left_semi")
-    merged = refine.dedup_reviews(old.select(*BRONZE_COLUMNS).unionByName(valid_new.select(*BRONZE_COLUMNS)))
+    rows = valid_new.select(*BRONZE_COLUMNS)
+    if old is not None:
+        rows = old.select(*BRONZE_COLUMNS).unionByName(rows)
+    merged = refine.dedup_reviews(rows)
     merged = merged.checkpoint(eager=True)
     write_dedup_state(merged, state_path, dynamic=True)
     sinks.write_parquet(
@@ -178,6 +194,17 @@ def refresh_silver(
     return spark.createDataFrame(months, "review_year INT, review_month INT")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver in declared column order (partition columns last)."""
     return conform(spark.read.parquet(path), SILVER_SCHEMA)
@@ -281,8 +308,9 @@ BUSINESS_QUESTIONS = {
 }
 
 
-# Answers are ranked within themselves (each has at most ten rows).
-ANSWER_ORDER = Window.orderBy(F.desc("review_count"), F.asc_nulls_first("key"))
+def _answer_order():
+    """Answers are ranked within themselves (each has at most ten rows)."""
+    return Window.orderBy(F.desc("review_count"), F.asc_nulls_first("key"))
 
 
 def business_insights(spark: SparkSession, table: str, show: bool = True) -> DataFrame:
@@ -297,7 +325,7 @@ def business_insights(spark: SparkSession, table: str, show: bool = True) -> Dat
             answer.show(truncate=False)
         ranked = answer.select(
             F.lit(question).alias("question"),
-            F.row_number().over(ANSWER_ORDER).alias("rank"),
+            F.row_number().over(_answer_order()).alias("rank"),
             "key",
             "review_count",
             "average_rating",
