@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -192,7 +192,11 @@ def roc_auc(predictions: DataFrame) -> float:
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     )
-    return float(evaluator.evaluate(predictions.select("label", "probability")))
+    scores = predictions.select(
+        "label",
+        array_to_vector(F.array(F.lit(1.0) - F.col("probability"), F.col("probability"))).alias("probability"),
+    )
+    return float(evaluator.evaluate(scores))
 
 
 def save_model(model: PipelineModel, path: str) -> None:

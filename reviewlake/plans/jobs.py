@@ -29,6 +29,7 @@ from reviewlake.schemas import (
 )
 from reviewlake.session import checkpoint_root
 from reviewlake.sources import sinks
+from reviewlake.sources.tables import parquet_exists
 
 
 class QualityGateError(RuntimeError):
@@ -167,7 +168,7 @@ def refresh_silver(
     months = valid_new.select(*SILVER_PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
     if not months:
         return spark.createDataFrame([], "review_year INT, review_month INT")
-    state = read_dedup_state(spark, state_path) if _exists(spark, state_path) else None
+    state = read_dedup_state(spark, state_path) if parquet_exists(spark, state_path) else None
     if state is None:
         old = None
     elif len(months) <= MAX_TOUCHED_MONTHS:
@@ -194,17 +195,6 @@ def refresh_silver(
     return spark.createDataFrame(months, "review_year INT, review_month INT")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-
-
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver in declared column order (partition columns last)."""
     return conform(spark.read.parquet(path), SILVER_SCHEMA)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.schemas import BRONZE_SCHEMA, SILVER_PARTITION_COLUMNS, SILVER_SCHEMA, ddl
+from reviewlake.sources.tables import parquet_exists
 
 DATABASE = "ecommerce_reviews"
 RAW_TABLE = "raw_reviews"
@@ -43,14 +44,14 @@ def create_silver_table(
     spark: SparkSession, silver_dir: str, database: str = DATABASE, table: str = SILVER_TABLE, discover: bool = True
 ) -> str:
     """Create the partitioned silver table if absent and, with ``discover``
-    (silver already written), discover its partitions.  A run that
+    and silver already written, discover its partitions.  A run that
     registers before writing discovers them after the write instead."""
     name = f"{database}.{table}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(SILVER_SCHEMA)}) USING parquet "
         f"PARTITIONED BY ({', '.join(SILVER_PARTITION_COLUMNS)}) LOCATION {_quote(silver_dir)}"
     )
-    if discover:
+    if discover and parquet_exists(spark, silver_dir):
         refresh_partitions(spark, name)
     return name
 

@@ -23,6 +23,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its input yields fewer
+    partitions than there are task slots (one large file with a single row
+    group, say), so the validation and cleaning work is not done by one
+    task.  A scan that already splits into enough partitions is returned
+    as it is, so at scale this adds nothing."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_bronze(spark: SparkSession, folder: str, name: str = "bronze_reviews") -> DataFrame:
-    """Bronze reviews with the declared ten-column schema."""
-    return conform(read_table(spark, folder, name), BRONZE_SCHEMA)
+    """Bronze reviews with the declared ten-column schema, spread over the
+    cluster when the input splits into too few partitions."""
+    return spread(conform(read_table(spark, folder, name), BRONZE_SCHEMA))
+
+
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return False
+        raise

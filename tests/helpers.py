@@ -40,3 +40,8 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 def same_multiset(left: list[tuple], right: list[tuple]) -> tuple[Counter, Counter]:
     a, b = Counter(left), Counter(right)
     return a - b, b - a
+
+
+def bag(df) -> Counter:
+    """The rows of ``df`` as a multiset (order-free, NULL-safe)."""
+    return Counter(tuple(normalise(v) for v in row) for row in df.collect())
