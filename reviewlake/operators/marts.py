@@ -322,3 +322,28 @@ def approx_top_products(silver: DataFrame, share: float = 0.01) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("approx_reviews"))
         .where(F.col("approx_reviews") >= F.lit(share) * total)
     )
+
+
+def reviewer_helpfulness(silver: DataFrame, k: int = 20) -> DataFrame:
+    """The k reviewers whose reviews drew the most helpful votes, with their
+    reviews and mean rating; ties by more reviews, then user id."""
+    return (
+        silver.groupBy("user_id")
+        .agg(
+            F.sum("helpful_vote").alias("helpful_votes"),
+            F.count(F.lit(1)).alias("review_count"),
+            _avg2().alias("average_rating"),
+        )
+        .orderBy(F.desc("helpful_votes"), F.desc("review_count"), F.asc("user_id"))
+        .limit(k)
+    )
+
+
+def category_monthly_trends(silver: DataFrame) -> DataFrame:
+    """Reviews and mean rating per category and month, in date order within
+    each category (NULL category first)."""
+    return (
+        silver.groupBy("category", "review_year", "review_month")
+        .agg(F.count(F.lit(1)).alias("review_count"), _avg2().alias("average_rating"))
+        .orderBy(F.asc_nulls_first("category"), "review_year", "review_month")
+    )

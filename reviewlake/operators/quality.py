@@ -291,3 +291,27 @@ def require_contract(contract: DataFrame, layers: list[str] | None = None) -> No
             by_layer.setdefault(r.layer, []).append(r.column_name)
         detail = "; ".join(f"{layer}: {', '.join(cols)}" for layer, cols in by_layer.items())
         raise ValueError(f"missing required columns: {detail}")
+
+
+def rejection_summary(bronze: DataFrame) -> DataFrame:
+    """Rejected rows per validation rule, in rule order, with their share of
+    all bronze rows (percent, half-up to two places)."""
+    from reviewlake.operators.refine import tag_reviews
+    from reviewlake.operators.rules import REJECTION_REASONS
+
+    total = bronze.select(F.count(F.lit(1))).scalar()
+    order = F.array_position(F.array(*[F.lit(r) for r in REJECTION_REASONS]), F.col("invalid_reason"))
+    return (
+        tag_reviews(bronze)
+        .where(F.col("invalid_reason").isNotNull())
+        .groupBy("invalid_reason")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+        .select(
+            "invalid_reason",
+            "rejected_rows",
+            half_up(F.lit(100.0) * F.col("rejected_rows") / total, 2).alias("percent_of_bronze"),
+            order.alias("_rule"),
+        )
+        .orderBy("_rule")
+        .drop("_rule")
+    )

@@ -153,8 +153,20 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return marts.approx_top_products(silver(spark, folder))
 
 
+def reviewer_helpfulness(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return marts.reviewer_helpfulness(silver(spark, folder), k)
+
+
+def category_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.category_monthly_trends(silver(spark, folder))
+
+
 # Quality -------------------------------------------------------------------
 
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rejection_summary(bronze(spark, folder))
+
+
 def raw_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.raw_quality_counts(bronze(spark, folder))
 
