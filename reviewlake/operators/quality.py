@@ -94,19 +94,33 @@ def duplicate_keys(reviews: DataFrame, keys: list[str] | None = None) -> DataFra
     )
 
 
-def duplicate_key_count_column(reviews: DataFrame, keys: list[str] | None = None) -> Column:
-    """Scalar subquery: repeated keys whose parts are all non-NULL."""
-    keys = list(REVIEW_KEY if keys is None else keys)
-    complete = reviews.dropna(subset=keys)
-    return duplicate_keys(complete, keys).select(F.count(F.lit(1))).scalar()
+def _digested_keys(reviews: DataFrame) -> DataFrame:
+    """Complete identity keys with the raw text replaced by its SHA-256
+    digest and length: equal texts give equal digests, and a collision
+    between different texts is beyond practical reach, so counting keys on
+    the digest counts the same keys while shuffling 40 bytes instead of the
+    whole review body."""
+    complete = reviews.dropna(subset=REVIEW_KEY)
+    return complete.select(
+        "user_id",
+        "asin",
+        "timestamp",
+        F.sha2(F.col("text"), 256).alias("text_digest"),
+        F.octet_length("text").alias("text_bytes"),
+    )
+
 
+def duplicate_key_count_column(reviews: DataFrame) -> Column:
+    """Scalar subquery: repeated identity keys whose parts are all
+    non-NULL."""
+    digested = _digested_keys(reviews)
+    return duplicate_keys(digested, digested.columns).select(F.count(F.lit(1))).scalar()
 
-def duplicate_key_count(reviews: DataFrame, keys: list[str] | None = None) -> DataFrame:
+
+def duplicate_key_count(reviews: DataFrame) -> DataFrame:
     """Number of repeated identity keys with no NULL part (keys, not rows)."""
-    keys = list(REVIEW_KEY if keys is None else keys)
-    return duplicate_keys(reviews.dropna(subset=keys), keys).agg(
-        F.count(F.lit(1)).alias("duplicate_key_count")
-    )
+    digested = _digested_keys(reviews)
+    return duplicate_keys(digested, digested.columns).agg(F.count(F.lit(1)).alias("duplicate_key_count"))
 
 
 def label_consistency(silver: DataFrame) -> DataFrame:
