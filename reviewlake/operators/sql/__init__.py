@@ -1,4 +1,5 @@
-"""Reference SQL (DuckDB dialect) stating what the review queries return.
+"""Expected-result SQL (DuckDB dialect) stating independently what the review
+queries return.
 
 ``statement(name)`` gives a standalone statement over the tables registered
 as views under their names: bodies that read silver (or its validation

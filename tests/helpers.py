@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run in DuckDB."""
+"""Comparing Spark results with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
