@@ -75,17 +75,20 @@ def seeded_sample(rows: DataFrame, n: int, seed: int = 42) -> DataFrame:
     )
 
 
-def capped_sample(rows: DataFrame, max_rows: int, seed: int = 42, slack: float = 0.02) -> DataFrame:
+def capped_sample(
+    rows: DataFrame, max_rows: int, seed: int = 42, slack: float = 0.02, total: int | None = None
+) -> DataFrame:
     """Exactly min(max_rows, rows) rows chosen by seed and content; 0 keeps
     everything.
 
     A large cap is not taken with a global sort: an approximate quantile of
     the seeded draw picks a threshold a little above the cap, the rows under
     it are counted, and only that reduced set goes through the final top-k.
-    If too few rows pass, the threshold is raised and the count repeated."""
+    If too few rows pass, the threshold is raised and the count repeated.
+    ``total`` may pass in a row count already known."""
     if max_rows <= 0:
         return rows
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total <= max_rows:
         return rows
     cols = rows.columns

@@ -149,13 +149,30 @@ def refresh_silver(
     months."""
     checkpoint_root(spark)
     extra = ["file_name"] if "file_name" in new_reviews.columns else []
-    tagged = new_reviews.select(*BRONZE_COLUMNS, *extra, invalid_reason().alias("invalid_reason"))
+    tagged = new_reviews.select(*BRONZE_COLUMNS, *extra, invalid_reason().alias("invalid_reason")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        return _fold_in(spark, tagged, silver_path, state_path, quarantine_path, table, batch)
+    finally:
+        tagged.unpersist()
+
+
+def _fold_in(
+    spark: SparkSession,
+    tagged: DataFrame,
+    silver_path: str,
+    state_path: str,
+    quarantine_path: str,
+    table: str | None,
+    batch: str | None,
+) -> DataFrame:
     rejected = tagged.where(F.col("invalid_reason").isNotNull())
     if batch is not None:
         sinks.write_parquet(
             rejected.withColumn("batch", F.lit(batch)), quarantine_path, partition_by=["batch"], dynamic=True
         )
-    elif "file_name" in new_reviews.columns:
+    elif "file_name" in tagged.columns:
         sinks.write_parquet(
             rejected.withColumnRenamed("file_name", "source_file"),
             quarantine_path,
@@ -361,7 +378,9 @@ def train_sentiment(spark: SparkSession, silver: DataFrame, settings: TrainingSe
     s = settings or TrainingSettings()
     source = sampling.training_frame(sampling.recent_reviews(silver, s.min_year))
     source_rows = source.count()
-    sample = sampling.capped_sample(source, s.max_rows, s.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    sample = sampling.capped_sample(source, s.max_rows, s.seed, total=source_rows).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     tagged = sampling.train_test_split(sample, s.fraction, s.seed).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = sampling.split_sides(tagged)
     model = sentiment.fit_classifier(
@@ -372,6 +391,8 @@ def train_sentiment(spark: SparkSession, silver: DataFrame, settings: TrainingSe
     metrics = sentiment.classification_metrics(predictions).first()
     auc = sentiment.roc_auc(predictions)
     sample_rows = min(s.max_rows, source_rows) if s.max_rows > 0 else source_rows
+    tagged.unpersist()
+    sample.unpersist()
     row = (
         int(source_rows),
         int(sample_rows),

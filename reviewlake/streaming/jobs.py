@@ -90,12 +90,15 @@ def stream_silver_ingest(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reviews = jsonl.jsonl_scan(batch).select("file_name", *BRONZE_COLUMNS)
-        months = jobs.refresh_silver(
-            spark, reviews, silver_path, state_path, quarantine_path, batch=f"{batch_id:012d}"
-        )
-        if trends_path:
-            refresh_trends(spark, silver_path, trends_path, months)
+        reviews = jsonl.jsonl_scan(batch).select("file_name", *BRONZE_COLUMNS).persist()
+        try:
+            months = jobs.refresh_silver(
+                spark, reviews, silver_path, state_path, quarantine_path, batch=f"{batch_id:012d}"
+            )
+            if trends_path:
+                refresh_trends(spark, silver_path, trends_path, months)
+        finally:
+            reviews.unpersist()
 
     return _run(
         lines.writeStream.foreachBatch(apply_batch)
