@@ -94,6 +94,12 @@ def duplicate_keys(reviews: DataFrame, keys: list[str] | None = None) -> DataFra
     )
 
 
+def has_duplicates(reviews: DataFrame, keys: list[str] | None = None) -> bool:
+    """Whether any identity key (NULL equal to NULL) occurs more than once;
+    stops at the first repeated key found."""
+    return not duplicate_keys(reviews, keys).isEmpty()
+
+
 def _digested_keys(reviews: DataFrame) -> DataFrame:
     """Complete identity keys with the raw text replaced by its SHA-256
     digest and length: equal texts give equal digests, and a collision

@@ -7,8 +7,12 @@ reruns agree on any cluster layout.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from reviewlake.session import checkpoint_root
 
 UNIT = float(2**53)
 MIN_SPLIT_ROWS = 20
@@ -79,26 +83,43 @@ def capped_sample(
     rows: DataFrame, max_rows: int, seed: int = 42, slack: float = 0.02, total: int | None = None
 ) -> DataFrame:
     """Exactly min(max_rows, rows) rows chosen by seed and content; 0 keeps
-    everything.
-
-    A large cap is not taken with a global sort: an approximate quantile of
-    the seeded draw picks a threshold a little above the cap, the rows under
-    it are counted, and only that reduced set goes through the final top-k.
-    If too few rows pass, the threshold is raised and the count repeated.
-    ``total`` may pass in a row count already known."""
+    everything.  ``total`` may pass in a row count already known.
+
+    Identical rows are first collapsed into one row with a copy count (a
+    partial aggregate, so a row repeated a billion times costs one row).
+    Each distinct row's seeded draw is uniform on [0, 1), so a threshold a
+    little above max_rows / rows admits about the right number of copies:
+    the admitted copies are counted, and the threshold is raised until they
+    reach the cap.  Only the admitted distinct rows (about max_rows of them)
+    are then ranked to cut the last one's copies exactly; no global sort of
+    the table and no quantile sketch whose size grows with it."""
     if max_rows <= 0:
         return rows
     total = rows.count() if total is None else total
     if total <= max_rows:
         return rows
     cols = rows.columns
-    draw = unit_draw(seed, cols)
-    drawn = rows.withColumn("_draw", draw)
-    target = min(1.0, max_rows / total * (1.0 + slack) + 50.0 / total)
-    while True:
-        (threshold,) = drawn.approxQuantile("_draw", [target], 0.001 * max_rows / total)
-        candidates = drawn.where(F.col("_draw") <= threshold)
-        if target >= 1.0 or candidates.count() >= max_rows:
-            break
-        target = min(1.0, target * (1.0 + 4 * slack) + 100.0 / total)
-    return candidates.orderBy("_draw", *cols).limit(max_rows).drop("_draw")
+    checkpoint_root(rows.sparkSession)
+    distinct = (
+        rows.groupBy(*[F.col(f"`{c}`") for c in cols])
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_draw", unit_draw(seed, cols))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        target = min(1.0, max_rows / total * (1.0 + slack) + 50.0 / total)
+        while True:
+            admitted = distinct.where(F.col("_draw") < target)
+            copies = admitted.agg(F.sum("_copies")).first()[0] or 0
+            if copies >= max_rows or target >= 1.0:
+                break
+            grow = max(1.0 + 4 * slack, max_rows / max(copies, 1) * (1.0 + slack))
+            target = min(1.0, target * grow + 100.0 / total)
+        order = Window.orderBy("_draw", *[F.col(f"`{c}`") for c in cols])
+        before = F.coalesce(F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        take = F.least(F.col("_copies"), F.lit(max_rows) - before)
+        chosen = admitted.select(*cols, take.alias("_take")).where(F.col("_take") > 0)
+        result = chosen.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_take").cast("int"))).alias("_copy"))
+        return result.drop("_copy").checkpoint(eager=True)
+    finally:
+        distinct.unpersist()

@@ -83,3 +83,18 @@ def register_tables(
     raw = create_raw_table(spark, landed_dir, database)
     silver = create_silver_table(spark, silver_dir, database)
     return describe_columns(spark, [raw, silver])
+
+
+def list_tables(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """(database, table_name, is_temporary) for the tables of ``database``."""
+    rows = [(database, t.name, bool(t.isTemporary)) for t in spark.catalog.listTables(database)]
+    return spark.createDataFrame(rows, "database STRING, table_name STRING, is_temporary BOOLEAN")
+
+
+def register_views(spark: SparkSession, **layers: DataFrame) -> list[str]:
+    """Expose DataFrames as temporary views for SQL, e.g.
+    ``register_views(spark, raw_reviews=bronze, cleaned_reviews=silver)``;
+    ``spark.sql`` over them gives the same plans as the DataFrame API."""
+    for name, df in layers.items():
+        df.createOrReplaceTempView(name)
+    return list(layers)

@@ -8,6 +8,7 @@ from reviewlake.operators import refine
 from reviewlake.operators.rules import REJECTION_REASONS
 from reviewlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 
+# A valid review made up for the test; each case overrides a few fields.
 GOOD = dict(
     rating=5.0, title=" Fine ", text="Works well", asin="B01", parent_asin="B01", user_id="U1",
     timestamp=1693526400000, helpful_vote=0, verified_purchase=True, category="Office",

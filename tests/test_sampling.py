@@ -59,3 +59,14 @@ def test_seeded_sample_respects_multiplicity(spark):
     df = spark.createDataFrame([("a",)] * 3 + [("b",)], "x string")
     got = sampling.seeded_sample(df, 20, 42).collect()
     assert sorted(r.x for r in got) == ["a", "a", "a", "b"]
+
+
+def test_capped_sample_with_a_dominant_repeated_row(spark):
+    rows = [("same text", 1)] * 3000 + [(f"text {i}", i % 2) for i in range(6000)]
+    df = spark.createDataFrame(rows, "text string, sentiment_label int")
+    got = sampling.capped_sample(df, 2500, 42)
+    assert got.count() == 2500
+    counts = {r.text: r["count"] for r in got.groupBy("text").count().collect()}
+    assert all(c == 1 for t, c in counts.items() if t != "same text")
+    assert counts.get("same text", 0) <= 3000
+    assert bag(got) == bag(sampling.capped_sample(df.repartition(4), 2500, 42))

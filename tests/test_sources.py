@@ -146,3 +146,20 @@ def test_register_tables_lists_columns(spark):
     assert [r.column_name for r in raw][:3] == ["rating", "title", "text"] and len(raw) == 10
     assert [r.column_name for r in silver if r.is_partition] == ["review_year", "review_month"]
     assert spark.table("test_reviews.raw_reviews").where(F.col("rating").isNotNull()).count() >= 1
+
+
+def test_views_answer_like_dataframes(spark, small):
+    from reviewlake.operators import marts, refine
+    from reviewlake.sources.tables import read_bronze
+
+    silver = refine.silver_reviews(read_bronze(spark, small))
+    catalog.register_views(spark, cleaned_reviews_view=silver)
+    by_sql = spark.sql("SELECT rating, COUNT(*) AS count FROM cleaned_reviews_view GROUP BY rating ORDER BY rating")
+    assert by_sql.collect() == marts.rating_distribution(silver).collect()
+
+
+def test_has_duplicates(spark):
+    from reviewlake.operators import quality
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v int")
+    assert quality.has_duplicates(df, ["k", "v"]) and not quality.has_duplicates(df.distinct(), ["k", "v"])
