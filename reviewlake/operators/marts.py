@@ -20,6 +20,15 @@ def _avg2(col: str = "rating") -> Column:
     return half_up(F.avg(col), 2)
 
 
+def order_small(df: DataFrame, *order) -> DataFrame:
+    """Order an aggregate whose row count is bounded by a small number of
+    groups (ratings, labels, flags, months).  The aggregation stays
+    parallel; its few rows are then gathered into one partition and sorted
+    there, which skips the sampling job a range-partitioned global sort
+    needs."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def scalar_row(df: DataFrame, **columns: Column) -> DataFrame:
     """A one-row DataFrame of named scalar expressions (typically
     ``other.select(agg).scalar()`` subqueries)."""
@@ -38,25 +47,27 @@ def product_summary(silver: DataFrame) -> DataFrame:
 
 def rating_distribution(silver: DataFrame) -> DataFrame:
     """Reviews per rating value, ascending by rating."""
-    return silver.groupBy("rating").agg(F.count(F.lit(1)).alias("count")).orderBy("rating")
+    return order_small(silver.groupBy("rating").agg(F.count(F.lit(1)).alias("count")), "rating")
 
 
 def sentiment_distribution(silver: DataFrame) -> DataFrame:
     """Reviews per (sentiment_label, rating_class), ordered by label."""
-    return (
-        silver.groupBy("sentiment_label", "rating_class")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy("sentiment_label", "rating_class")
+    return order_small(
+        silver.groupBy("sentiment_label", "rating_class").agg(F.count(F.lit(1)).alias("count")),
+        "sentiment_label",
+        "rating_class",
     )
 
 
 def monthly_trends(silver: DataFrame) -> DataFrame:
     """Reviews and mean rating (half-up, 2 places) per month, in date order.
     Months without reviews are absent."""
-    return (
-        silver.groupBy("review_year", "review_month")
-        .agg(F.count(F.lit(1)).alias("review_count"), _avg2().alias("average_rating"))
-        .orderBy("review_year", "review_month")
+    return order_small(
+        silver.groupBy("review_year", "review_month").agg(
+            F.count(F.lit(1)).alias("review_count"), _avg2().alias("average_rating")
+        ),
+        "review_year",
+        "review_month",
     )
 
 
@@ -69,28 +80,28 @@ def monthly_review_counts(silver: DataFrame) -> DataFrame:
 
 def monthly_verified_trends(silver: DataFrame) -> DataFrame:
     """Monthly reviews, mean rating and verified purchases, in date order."""
-    return (
-        silver.groupBy("review_year", "review_month")
-        .agg(
+    return order_small(
+        silver.groupBy("review_year", "review_month").agg(
             F.count(F.lit(1)).alias("monthly_reviews"),
             _avg2().alias("avg_rating"),
             F.count_if(F.col("verified_purchase")).alias("verified_count"),
-        )
-        .orderBy("review_year", "review_month")
+        ),
+        "review_year",
+        "review_month",
     )
 
 
 def verified_summary(silver: DataFrame) -> DataFrame:
     """Reviews, mean rating and helpful votes per verified flag, most
     reviews first."""
-    return (
-        silver.groupBy("verified_purchase")
-        .agg(
+    return order_small(
+        silver.groupBy("verified_purchase").agg(
             F.count(F.lit(1)).alias("review_count"),
             _avg2().alias("average_rating"),
             F.sum("helpful_vote").alias("helpful_votes"),
-        )
-        .orderBy(F.desc("review_count"), F.asc_nulls_first("verified_purchase"))
+        ),
+        F.desc("review_count"),
+        F.asc_nulls_first("verified_purchase"),
     )
 
 
@@ -146,31 +157,26 @@ def rated_summary(reviews: DataFrame) -> DataFrame:
 def sentiment_profile(silver: DataFrame) -> DataFrame:
     """Per sentiment label: its class name, reviews, mean rating and mean
     words (rounded to a whole number)."""
-    return (
-        silver.groupBy("sentiment_label")
-        .agg(
+    return order_small(
+        silver.groupBy("sentiment_label").agg(
             F.max("rating_class").alias("sentiment"),
             F.count(F.lit(1)).alias("review_count"),
             _avg2().alias("avg_rating"),
             half_up(F.avg("word_count"), 0).cast("double").alias("avg_words"),
-        )
-        .orderBy("sentiment_label")
+        ),
+        "sentiment_label",
     )
 
 
 def rating_share(silver: DataFrame) -> DataFrame:
     """Each rating's percentage of all reviews, highest rating first."""
     total = silver.select(F.count(F.lit(1))).scalar()
-    return (
-        silver.groupBy("rating")
-        .agg(F.count(F.lit(1)).alias("review_count"))
-        .select(
-            "rating",
-            "review_count",
-            half_up(F.lit(100.0) * F.col("review_count") / total, 2).alias("percentage"),
-        )
-        .orderBy(F.desc("rating"))
+    shares = silver.groupBy("rating").agg(F.count(F.lit(1)).alias("review_count")).select(
+        "rating",
+        "review_count",
+        half_up(F.lit(100.0) * F.col("review_count") / total, 2).alias("percentage"),
     )
+    return order_small(shares, F.desc("rating"))
 
 
 def product_stats(silver: DataFrame) -> DataFrame:

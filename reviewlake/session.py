@@ -35,3 +35,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings the jobs are designed around; a cluster's own values take
+# precedence where it sets them.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.parquet.compression.codec": "snappy",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def builder(app_name: str = "reviewlake", master: str | None = None, **conf: str):
+    """A ``SparkSession.Builder`` with the recommended settings; keyword
+    arguments (dots written as double underscores) override them, e.g.
+    ``builder(spark__sql__shuffle__partitions="2000")``."""
+    b = SparkSession.builder.appName(app_name)
+    if master:
+        b = b.master(master)
+    for key, value in {**RECOMMENDED_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
+        b = b.config(key, value)
+    return b

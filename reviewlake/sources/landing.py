@@ -35,20 +35,17 @@ def dataset_name(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"(\.jsonl\.gz|\.json\.gz|\.jsonl)$", "")
 
 
-def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """One row per delivery: status, failure_reason and failed_line, and for
-    passed deliveries the sampled line count and missing-field counts.
-
-    Checks in order: every line '' (empty_file); a name not ending in a
-    landable extension (bad_extension); then, over the first
-    ``sample_size`` lines, the first line that is not valid JSON
-    (invalid_json) or not an object (not_object).  Lines are taken as they
-    are: a blank line or a leading byte-order mark is invalid JSON."""
+def delivery_stats(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """Everything known about each delivery, in one pass over its lines:
+    whether every line is empty, the first invalid or non-object line among
+    the first ``sample_size``, the sampled line count and missing-field
+    counts, the line count, byte size and two order-independent hash sums.
+    Preflight, manifest and ingest report are projections of this."""
     line = F.col("line")
     in_sample = F.col("line_no") <= sample_size
     marked = lines.select(*DELIVERY, "line_no", "line", (line == "").alias("empty"), in_sample.alias("sampled"))
     parsed = parse_lines(
-        marked, F.when(F.col("sampled"), line), [*DELIVERY, "line_no", "empty", "sampled"]
+        marked, F.when(F.col("sampled"), line), [*DELIVERY, "line_no", "line", "empty", "sampled"]
     )
     problem = (
         F.when(~F.col("sampled"), F.lit(None))
@@ -58,6 +55,7 @@ def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     members = parsed.select(
         *DELIVERY,
         "line_no",
+        "line",
         "empty",
         "sampled",
         problem.alias("problem"),
@@ -71,18 +69,26 @@ def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
         return v.isNull() | (t == "VOID") | F.coalesce(empty, F.lit(False))
 
     checked = members.select(
-        *DELIVERY, "line_no", "empty", "sampled", "problem",
+        *DELIVERY, "line_no", "line", "empty", "sampled", "problem",
         *[missing(f).alias(f"m_{f}") for f in PREFLIGHT_FIELDS],
     )
     first_problem = F.min(
         F.when(F.col("problem").isNotNull(), F.struct(F.col("line_no"), F.col("problem")))
     )
-    per_delivery = checked.groupBy(*DELIVERY).agg(
+    return checked.groupBy(*DELIVERY).agg(
         F.bool_and("empty").alias("all_empty"),
         first_problem.alias("first"),
         F.count_if("sampled").alias("sampled_rows"),
         *[F.count_if(F.col("sampled") & F.col(f"m_{f}")).alias(f"missing_{f}") for f in PREFLIGHT_FIELDS],
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(F.octet_length(line) + 1).cast("bigint").alias("byte_size"),
+        F.sum(F.xxhash64(line).cast("decimal(20,0)")).alias("h1"),
+        F.sum(F.xxhash64(F.lit("manifest"), line).cast("decimal(20,0)")).alias("h2"),
     )
+
+
+def preflight_of(stats: DataFrame) -> DataFrame:
+    """Preflight rows from ``delivery_stats``."""
     reason = (
         F.when(F.col("all_empty"), F.lit("empty_file"))
         .when(~landable_name(F.col("file_name")), F.lit("bad_extension"))
@@ -92,7 +98,7 @@ def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
         ~F.col("all_empty") & landable_name(F.col("file_name")), F.col("first.line_no")
     )
     passed = reason.isNull()
-    return per_delivery.select(
+    return stats.select(
         *DELIVERY,
         F.when(passed, F.lit("passed")).otherwise(F.lit("failed")).alias("status"),
         reason.alias("failure_reason"),
@@ -102,27 +108,17 @@ def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     )
 
 
-def manifest(lines: DataFrame) -> DataFrame:
-    """One manifest entry per delivery: dataset, line count, byte size (UTF-8
-    bytes plus one newline per line) and an order-independent fingerprint.
+def manifest_of(stats: DataFrame) -> DataFrame:
+    """Manifest entries from ``delivery_stats``.
 
-    The fingerprint is the decimal sum of two independent 64-bit hashes of
-    each line, with the line count: equal multisets of lines give equal
-    fingerprints in any order, and a line added, removed, changed or
+    The fingerprint is the line count with the decimal sums of two
+    independent 64-bit hashes of each line: equal multisets of lines give
+    equal fingerprints in any order, and a line added, removed, changed or
     repeated changes it except with negligible probability."""
-    line = F.col("line")
-    h1 = F.xxhash64(line).cast("decimal(20,0)")
-    h2 = F.xxhash64(F.lit("manifest"), line).cast("decimal(20,0)")
-    per_delivery = lines.groupBy(*DELIVERY).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum(F.octet_length(line) + 1).cast("bigint").alias("byte_size"),
-        F.sum(h1).alias("h1"),
-        F.sum(h2).alias("h2"),
-    )
     fingerprint = F.concat_ws(
         "-", F.col("line_count").cast("string"), F.col("h1").cast("string"), F.col("h2").cast("string")
     )
-    return per_delivery.select(
+    return stats.select(
         *DELIVERY,
         dataset_name(F.col("file_name")).alias("dataset"),
         "line_count",
@@ -132,6 +128,24 @@ def manifest(lines: DataFrame) -> DataFrame:
     )
 
 
+def preflight(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """One row per delivery: status, failure_reason and failed_line, and for
+    passed deliveries the sampled line count and missing-field counts.
+
+    Checks in order: every line '' (empty_file); a name not ending in a
+    landable extension (bad_extension); then, over the first
+    ``sample_size`` lines, the first line that is not valid JSON
+    (invalid_json) or not an object (not_object).  Lines are taken as they
+    are: a blank line or a leading byte-order mark is invalid JSON."""
+    return preflight_of(delivery_stats(lines, sample_size))
+
+
+def manifest(lines: DataFrame) -> DataFrame:
+    """One manifest entry per delivery: dataset, line count, byte size (UTF-8
+    bytes plus one newline per line) and an order-independent fingerprint."""
+    return manifest_of(delivery_stats(lines, 0))
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The latest ``landed_at`` per file name among ``deliveries``."""
     return deliveries.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
@@ -167,13 +181,16 @@ def write_landed(landed: DataFrame, zone: str) -> None:
 def ingest_report(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Preflight every delivery and choose what lands.
 
-    Returns (report, landed_lines, landed_manifests).  For each name the
+    Returns (report, landed_lines, landed_manifests).  The per-delivery
+    statistics behind all three come from one pass over the lines and are
+    cached (one small row per delivery).  For each name the
     landed delivery is its latest passing one, so a failing later delivery
     leaves an earlier passing one in place."""
-    checks = preflight(lines, sample_size)
+    stats = delivery_stats(lines, sample_size).persist()
+    checks = preflight_of(stats)
     passing = checks.where(F.col("status") == "passed").select(*DELIVERY)
     chosen = latest_deliveries(passing)
-    entries = manifest(lines)
+    entries = manifest_of(stats)
     report = (
         checks.join(entries.select(*DELIVERY, "line_count", "byte_size"), DELIVERY)
         .join(chosen.withColumn("landed", F.lit(True)), DELIVERY, "left")
