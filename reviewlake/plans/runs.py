@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators import quality, refine, sampling, sentiment
+from reviewlake.operators import quality, refine, sentiment
 from reviewlake.plans import jobs
 from reviewlake.schemas import LAYER_SCHEMAS
 from reviewlake.session import work_dir
@@ -78,7 +78,7 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     back: one record per run."""
     base = work_dir(spark, "audit_log")
     history = f"{base}/job_history"
-    for run in range(2):
+    for _ in range(2):
         jobs.bronze_to_silver(
             spark, read_bronze(spark, folder), f"{base}/silver", f"{base}/quarantine", history
         )

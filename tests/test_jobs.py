@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import refine
 from reviewlake.plans import jobs, reports
-from reviewlake.schemas import BRONZE_COLUMNS
 from reviewlake.sources.tables import read_bronze
 from tests.test_refine import bronze
 
@@ -93,4 +92,3 @@ def test_category_table_is_kept_unless_refreshed(spark, small):
     assert spark.table("category_summary_test").count() == n
     jobs.category_summary_table(spark, silver.limit(0), "category_summary_test", f"{base}/t", refresh=True)
     assert spark.table("category_summary_test").count() == 0
-    assert BRONZE_COLUMNS

@@ -24,8 +24,6 @@ def test_split_is_complete_disjoint_and_within_bounds(spark):
     assert abs(train / 5000 - 0.8) <= bound
     again = sampling.train_test_split(df.repartition(5), 0.8, 42)
     assert bag(tagged) == bag(again)
-    sides = tagged.groupBy("text", "sentiment_label").agg({"side": "count"}).collect()
-    assert sides
 
 
 def test_identical_rows_share_a_side(spark):
