@@ -497,7 +497,7 @@ def full_run(
         return f"tables {catalog.DATABASE}.{catalog.RAW_TABLE}, {state['table']}"
 
     def transform():
-        landed = jsonl.read_jsonl(spark, zone).select(*BRONZE_COLUMNS)
+        landed = jsonl.parse_review_lines(landing.read_landed(spark, zone)).select(*BRONZE_COLUMNS)
         bronze = landed if base_bronze is None else base_bronze.select(*BRONZE_COLUMNS).unionByName(landed)
         state["bronze"] = bronze
         counts = bronze_to_silver(

@@ -252,9 +252,7 @@ def silver_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
         spark, read_bronze(spark, folder), f"{base}/silver", f"{base}/quarantine", state_path=f"{base}/state"
     )
     landing.write_landed(landing.lines_to_land(_lines(spark, folder)), f"{base}/bronze_zone")
-    new_rows = jsonl.read_jsonl(spark, f"{base}/bronze_zone").withColumn(
-        "file_name", F.regexp_extract("file_name", r"source_file=([^/]+)/", 1)
-    )
+    new_rows = jsonl.parse_review_lines(landing.read_landed(spark, f"{base}/bronze_zone"))
     jobs.refresh_silver(spark, new_rows, f"{base}/silver", f"{base}/state", f"{base}/quarantine_new")
     return jobs.read_silver(spark, f"{base}/silver")
 

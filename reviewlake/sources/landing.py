@@ -206,3 +206,10 @@ def ingest_report(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> tuple[Dat
     landed_lines = lines_to_land(lines, chosen)
     landed_manifests = entries.join(chosen, DELIVERY, "left_semi")
     return report, landed_lines, landed_manifests
+
+
+def read_landed(spark, zone: str) -> DataFrame:
+    """Landed lines as (file_name, line), the file name taken from its
+    folder (typed as text, so a name that looks like a number stays one)."""
+    raw = spark.read.schema("value STRING, source_file STRING").text(zone)
+    return raw.select(F.col("source_file").alias("file_name"), F.col("value").alias("line"))
