@@ -107,26 +107,31 @@ def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and class-weighted precision, recall and F1 on the test side."""
     _, result = _trained(spark, folder, "classification_metrics")
     return sentiment.classification_metrics(result.test_predictions)
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Area under the ROC curve of test-side scores."""
     _, result = _trained(spark, folder, "roc_auc")
     return spark.createDataFrame([(sentiment.roc_auc(result.test_predictions),)], "roc_auc DOUBLE")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows per observed (label, prediction)."""
     _, result = _trained(spark, folder, "confusion_matrix")
     return sentiment.confusion_matrix(result.test_predictions)
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save, reload and compare test-side scores of the model."""
     base, result = _trained(spark, folder, "model_roundtrip")
     return jobs.model_roundtrip(result.model, result.test_predictions, f"{base}/model")
 
 
 def prediction_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded sample of test predictions, exported as CSV and read back."""
     base, result = _trained(spark, folder, "prediction_sample")
     sample = jobs.prediction_sample(result.test_predictions)
     sinks.write_single_csv(sample, f"{base}/predictions_sample")
@@ -146,22 +151,27 @@ def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
 # Feature steps --------------------------------------------------------------------
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver text and its word tokens."""
     return sentiment.tokenize(refine.silver_reviews(read_bronze(spark, folder)))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens without English stop words."""
     return sentiment.remove_stop_words(tokenize(spark, folder))
 
 
 def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed term counts of the filtered tokens."""
     return sentiment.hashed_tf(remove_stop_words(spark, folder))
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """Term counts weighted by inverse document frequency."""
     return sentiment.tf_idf(remove_stop_words(spark, folder))
 
 
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment labels indexed by descending frequency."""
     return sentiment.label_index(refine.silver_reviews(read_bronze(spark, folder)))
 
 
@@ -172,6 +182,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_file_preflight(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: passed or the first failed check."""
     return landing.preflight(_lines(spark, folder))
 
 
@@ -204,6 +215,7 @@ def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jsonl_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered line parsed with the fixed review schema."""
     return jsonl.jsonl_scan(_lines(spark, folder))
 
 
