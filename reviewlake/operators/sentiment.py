@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -55,28 +55,36 @@ def remove_stop_words(tokenized: DataFrame) -> DataFrame:
     return stop_words().transform(tokenized).select("text", "tokens", "filtered")
 
 
-def _sparse_parts(df: DataFrame, counts_col: str, size: int, values_col: str | None = None) -> DataFrame:
-    """text, the ascending indices of non-zero entries of ``counts_col`` and
-    the aligned entries of ``values_col`` (default the same vector).  The
-    vectors are converted to arrays once per row and zipped with their
-    positions, so the per-entry lambdas only read struct fields."""
-    entries = F.arrays_zip(
-        F.sequence(F.lit(0), F.lit(size - 1)).alias("i"),
-        vector_to_array(F.col(counts_col)).alias("c"),
-        vector_to_array(F.col(values_col or counts_col)).alias("v"),
-    )
-    kept = F.filter(entries, lambda e: e["c"] != 0.0)
-    return df.select("text", kept.alias("_kept")).select(
+# The stored form of an MLlib vector (type 0 sparse, 1 dense).
+VECTOR_FIELDS = "type TINYINT, size INT, indices ARRAY<INT>, values ARRAY<DOUBLE>"
+
+
+def vector_parts(vector: str) -> Column:
+    """A vector column as its stored struct (type, size, indices, values),
+    read through its JSON form; dense vectors get every index listed."""
+    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), f"v STRUCT<{VECTOR_FIELDS}>")["v"]
+    indices = F.when(
+        parsed["type"] == 1, F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
+    ).otherwise(parsed["indices"])
+    return F.struct(indices.alias("indices"), parsed["values"].alias("values"))
+
+
+def _sparse_parts(df: DataFrame, counts_col: str, values_col: str | None = None) -> DataFrame:
+    """text, the indices stored in ``counts_col`` and the aligned values of
+    ``values_col`` (default the same vector), which keeps the same indices."""
+    counts = vector_parts(counts_col)
+    values = counts if values_col is None else vector_parts(values_col)
+    return df.select(
         "text",
-        F.transform("_kept", lambda e: e["i"]).alias("indices"),
-        F.transform("_kept", lambda e: e["v"]).alias("values"),
+        counts["indices"].alias("indices"),
+        values["values"].alias("values"),
     )
 
 
 def hashed_tf(filtered: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """text, bucket indices holding a term and the term counts there."""
     tf = hashing(num_features).transform(filtered)
-    return _sparse_parts(tf, "tf", num_features).withColumnRenamed("values", "counts")
+    return _sparse_parts(tf, "tf").withColumnRenamed("values", "counts")
 
 
 def tf_idf(filtered: DataFrame, fit_rows: DataFrame | None = None, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -85,7 +93,7 @@ def tf_idf(filtered: DataFrame, fit_rows: DataFrame | None = None, num_features:
     ht = hashing(num_features)
     tf = ht.transform(filtered)
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf if fit_rows is None else ht.transform(fit_rows))
-    return _sparse_parts(idf.transform(tf), "tf", num_features, "tfidf").withColumnRenamed("values", "weights")
+    return _sparse_parts(idf.transform(tf), "tf", "tfidf").withColumnRenamed("values", "weights")
 
 
 def label_index(rows: DataFrame, label_col: str = "sentiment_label") -> DataFrame:

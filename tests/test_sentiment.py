@@ -89,3 +89,51 @@ def test_label_index_by_frequency(spark):
     df = spark.createDataFrame([("a", 1), ("b", 1), ("c", 0), ("d", None)], "text string, sentiment_label int")
     got = {r.text: r.label for r in sentiment.label_index(df).collect()}
     assert got == {"a": 0.0, "b": 0.0, "c": 1.0}
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit, as a signed integer (a brute-force twin)."""
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+    h = seed & mask
+    full = len(data) // 4 * 4
+    for i in range(0, full, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (k * c1) & mask
+        k = ((k << 15) | (k >> 17)) & mask
+        k = (k * c2) & mask
+        h ^= k
+        h = ((h << 13) | (h >> 19)) & mask
+        h = (h * 5 + 0xE6546B64) & mask
+    k = 0
+    tail = data[full:]
+    for j, b in enumerate(tail):
+        k |= b << (8 * j)
+    if tail:
+        k = (k * c1) & mask
+        k = ((k << 15) | (k >> 17)) & mask
+        k = (k * c2) & mask
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def test_hashed_buckets_follow_murmur3(spark, small):
+    from collections import Counter
+
+    from reviewlake.operators import refine
+    from reviewlake.sources.tables import read_bronze
+
+    silver = refine.silver_reviews(read_bronze(spark, small))
+    filtered = sentiment.remove_stop_words(sentiment.tokenize(silver))
+    tokens = {r.text: r.filtered for r in filtered.collect()}
+    rows = sentiment.hashed_tf(filtered, 2048).collect()
+    assert len(rows) == len(silver.collect())
+    for row in rows:
+        buckets = Counter(((murmur3_32(t.encode("utf-8")) % 2048) + 2048) % 2048 for t in tokens[row.text])
+        assert row.indices == sorted(buckets)
+        assert row.counts == [float(buckets[i]) for i in sorted(buckets)]
