@@ -137,3 +137,25 @@ def test_hashed_buckets_follow_murmur3(spark, small):
         buckets = Counter(((murmur3_32(t.encode("utf-8")) % 2048) + 2048) % 2048 for t in tokens[row.text])
         assert row.indices == sorted(buckets)
         assert row.counts == [float(buckets[i]) for i in sorted(buckets)]
+
+
+def test_tokens_and_idf_weights_by_brute_force(spark, small):
+    import math
+    import re
+    from collections import Counter
+
+    from reviewlake.operators import refine
+    from reviewlake.sources.tables import read_bronze
+
+    silver = refine.silver_reviews(read_bronze(spark, small))
+    for row in sentiment.tokenize(silver).collect():
+        assert row.tokens == [t for t in re.split(r"[^A-Za-z0-9_]+", row.text.lower()) if t]
+    filtered = sentiment.remove_stop_words(sentiment.tokenize(silver))
+    tf = sentiment.hashed_tf(filtered).collect()
+    n = len(tf)
+    df = Counter(i for r in tf for i in set(r.indices))
+    counts = {r.text: dict(zip(r.indices, r.counts)) for r in tf}
+    for row in sentiment.tf_idf(filtered).collect():
+        expected = [counts[row.text][i] * math.log((n + 1) / (df[i] + 1)) for i in row.indices]
+        assert row.indices == sorted(counts[row.text])
+        assert all(abs(a - b) < 1e-9 for a, b in zip(row.weights, expected))
