@@ -99,7 +99,8 @@ def tf_idf(filtered: DataFrame, fit_rows: DataFrame | None = None, num_features:
 def label_index(rows: DataFrame, label_col: str = "sentiment_label") -> DataFrame:
     """text, the label and its index by descending frequency (ties by the
     label's text) as a double; rows without a label are dropped.  The
-    ranking runs over the few distinct labels only."""
+    ranking runs over the few distinct labels only; joining it back is left
+    to AQE, which broadcasts it once its measured size is known."""
     labelled = rows.where(F.col(label_col).isNotNull())
     freq = labelled.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
     ranked = freq.select(
@@ -108,7 +109,7 @@ def label_index(rows: DataFrame, label_col: str = "sentiment_label") -> DataFram
         .cast("double")
         .alias("label"),
     )
-    return labelled.join(F.broadcast(ranked), label_col).select("text", label_col, "label")
+    return labelled.join(ranked, label_col).select("text", label_col, "label")
 
 
 def classifier_pipeline(
