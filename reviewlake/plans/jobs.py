@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -123,6 +123,14 @@ def read_dedup_state(spark: SparkSession, path: str) -> DataFrame:
 MAX_TOUCHED_MONTHS = 100_000
 
 
+def month_filter(months) -> Column:
+    """A predicate on the partition columns selecting the given (year,
+    month) pairs; Spark applies it as a partition filter, so only those
+    months' files are listed and read."""
+    wanted = [F.struct(F.lit(y).cast("int"), F.lit(m).cast("int")) for y, m in months]
+    return F.struct(F.col("review_year"), F.col("review_month")).isin(*wanted)
+
+
 def refresh_silver(
     spark: SparkSession,
     new_reviews: DataFrame,
@@ -189,9 +197,7 @@ def _fold_in(
     if state is None:
         old = None
     elif len(months) <= MAX_TOUCHED_MONTHS:
-        wanted = [F.struct(F.lit(m[0]).cast("int"), F.lit(m[1]).cast("int")) for m in months]
-        month = F.struct(F.col("review_year"), F.col("review_month"))
-        old = state.where(month.isin(*wanted))
+        old = state.where(month_filter(months))
     else:
         old = state.join(valid_new.select(*SILVER_PARTITION_COLUMNS).distinct(), SILVER_PARTITION_COLUMNS, "left_semi")
     rows = valid_new.select(*BRONZE_COLUMNS)

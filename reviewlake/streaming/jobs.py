@@ -67,11 +67,10 @@ def stream_predict(lines: DataFrame, model_path: str, output: str, checkpoint: s
 def refresh_trends(spark: SparkSession, silver_path: str, trends_path: str, months: DataFrame) -> None:
     """Recompute the monthly trends of ``months`` from stored silver and
     replace those months in ``trends_path``."""
-    wanted = [F.struct(F.lit(r[0]).cast("int"), F.lit(r[1]).cast("int")) for r in months.collect()]
+    wanted = [(r[0], r[1]) for r in months.collect()]
     if not wanted:
         return
-    month = F.struct(F.col("review_year"), F.col("review_month"))
-    silver = jobs.read_silver(spark, silver_path).where(month.isin(*wanted))
+    silver = jobs.read_silver(spark, silver_path).where(jobs.month_filter(wanted))
     trends = marts.monthly_trends(silver).select(
         "review_count", "average_rating", *SILVER_PARTITION_COLUMNS
     )

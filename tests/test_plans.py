@@ -56,3 +56,11 @@ def test_duplicate_key_count_shuffles_digests_not_text(spark, small):
 def test_filters_reach_the_bronze_scan(spark, small):
     text = plan(marts.most_reviewed_products(read_bronze(spark, small)))
     assert re.search(r"PushedFilters: \[IsNotNull\(asin\), Not\(EqualTo\(asin,\)\)\]", text)
+
+
+def test_refresh_reads_only_touched_months(spark, small):
+    base = tempfile.mkdtemp(prefix="reviewlake-plans-")
+    jobs.bronze_to_silver(spark, read_bronze(spark, small), f"{base}/s", f"{base}/q", state_path=f"{base}/state")
+    state = jobs.read_dedup_state(spark, f"{base}/state")
+    text = plan(state.where(jobs.month_filter([(2020, 5), (2021, 1)])))
+    assert re.search(r"PartitionFilters: \[.*review_year.*review_month.* IN ", text)
