@@ -13,8 +13,8 @@ arrived, then stop.
   with dynamic partition overwrite, and a replayed batch rewrites the same
   partitions with the same content.  With a trends folder it also keeps the
   monthly trends of the touched months current.
-* ``stream_rejection_counts`` is a streaming aggregation whose state (one
-  entry per delivery and reason) lives in the checkpoint.
+* ``stream_rejection_counts`` writes each micro-batch's counts under its
+  batch id; readers sum them, so no aggregation state grows in the stream.
 """
 
 from __future__ import annotations
@@ -119,22 +119,37 @@ def stream_rejection_counts(lines: DataFrame, output: str, checkpoint: str) -> S
     """Rejected rows per (file_name, landed_at, invalid_reason) as deliveries
     arrive.  Each scanned row gets the validation rules (a broken line, all
     NULL, is ``missing_rating``); valid rows are not counted and nothing is
-    deduplicated.  The aggregation state lives in the checkpoint; after each
-    batch the current counts replace ``output``."""
-    tagged = refine.tag_reviews_keyed(jsonl.jsonl_scan(lines), ["file_name", "landed_at"])
-    counts = (
-        tagged.where(F.col("invalid_reason").isNotNull())
-        .groupBy("file_name", "landed_at", "invalid_reason")
-        .agg(F.count(F.lit(1)).alias("rejected_rows"))
-    )
+    deduplicated.
+
+    Each micro-batch writes its own counts into a partition named by the
+    batch id (replaced if the batch is replayed after a restart), so no
+    aggregation state accumulates in the stream and each delivery's counts
+    are written as soon as it has been read.  ``read_rejection_counts``
+    sums the batches, so a delivery split over several batches adds up."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet(batch, output)
+        tagged = refine.tag_reviews_keyed(jsonl.jsonl_scan(batch), ["file_name", "landed_at"])
+        counts = (
+            tagged.where(F.col("invalid_reason").isNotNull())
+            .groupBy("file_name", "landed_at", "invalid_reason")
+            .agg(F.count(F.lit(1)).alias("rejected_rows"))
+            .withColumn("batch_id", F.lit(batch_id))
+        )
+        sinks.write_parquet(counts, output, partition_by=["batch_id"], dynamic=True, rebalance=False)
 
     return _run(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        lines.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_rejection_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current rejection counts: the per-batch counts summed per delivery
+    and reason."""
+    return (
+        spark.read.parquet(output)
+        .groupBy("file_name", "landed_at", "invalid_reason")
+        .agg(F.sum("rejected_rows").cast("bigint").alias("rejected_rows"))
+    )
