@@ -67,8 +67,8 @@ def describe_columns(spark: SparkSession, tables: list[str]) -> DataFrame:
     column of the tables, from catalog metadata."""
     rows = []
     for qualified in tables:
-        database, _, table = qualified.rpartition(".")
-        for pos, col in enumerate(spark.catalog.listColumns(table, database or None), start=1):
+        table = qualified.rpartition(".")[2]
+        for pos, col in enumerate(spark.catalog.listColumns(qualified), start=1):
             rows.append((table, pos, col.name, col.dataType.lower(), bool(col.isPartition)))
     schema = "table_name STRING, position INT, column_name STRING, data_type STRING, is_partition BOOLEAN"
     return spark.createDataFrame(rows, schema)
