@@ -263,7 +263,7 @@ def user_engagement(silver: DataFrame) -> DataFrame:
         pos = len(ENGAGEMENT_TIERS) - i
         rank = F.when(cond, F.lit(pos)) if rank is None else rank.when(cond, F.lit(pos))
     total = silver.select(F.count(F.lit(1))).scalar()
-    return (
+    tiers = (
         per_user.groupBy(tier.alias("engagement_tier"), rank.alias("tier_rank"))
         .agg(
             F.count(F.lit(1)).alias("reviewers"),
@@ -283,9 +283,8 @@ def user_engagement(silver: DataFrame) -> DataFrame:
             half_up(F.lit(100.0) * F.col("reviews") / total, 2).alias("review_share_pct"),
             "tier_rank",
         )
-        .orderBy("tier_rank")
-        .drop("tier_rank")
     )
+    return order_small(tiers, "tier_rank").drop("tier_rank")
 
 
 def approx_distinct_reviewers(silver: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -271,7 +271,7 @@ def summary_stats_report(spark: SparkSession, silver: DataFrame, out_dir: str) -
     """Write overall statistics as JSON and the rating histogram as a single
     CSV file ascending by rating; return the statistics read back."""
     base = out_dir.rstrip("/")
-    sinks.write_json(marts.summary_stats(silver), f"{base}/summary_stats")
+    sinks.write_json(marts.summary_stats(silver), f"{base}/summary_stats", single_file=True)
     sinks.write_single_csv(marts.rating_distribution(silver), f"{base}/rating_distribution")
     return spark.read.schema(
         "total_reviews BIGINT, average_rating DOUBLE, negative_reviews BIGINT, positive_reviews BIGINT, neutral_reviews BIGINT"
@@ -290,7 +290,7 @@ QUALITY_REPORT_SCHEMA = (
 def quality_gate(spark: SparkSession, bronze: DataFrame, silver: DataFrame, report_path: str, fail: bool = True) -> DataFrame:
     """Write the quality report as JSON, then raise ``QualityGateError`` if
     it failed (and ``fail``).  Returns the written report."""
-    sinks.write_json(quality.quality_report(bronze, silver), report_path)
+    sinks.write_json(quality.quality_report(bronze, silver), report_path, single_file=True)
     report = spark.read.schema(QUALITY_REPORT_SCHEMA).json(report_path)
     status = report.first()["status"]
     if fail and status != "passed":
@@ -427,8 +427,8 @@ def training_run(spark: SparkSession, silver: DataFrame, out_dir: str, settings:
     result = train_sentiment(spark, silver, s)
     sentiment.save_model(result.model, f"{base}/model")
     sinks.write_single_csv(prediction_sample(result.test_predictions, s.sample_size, s.seed), f"{base}/predictions_sample")
-    sinks.write_json(result.summary, f"{base}/metrics")
-    sinks.write_json(sentiment.confusion_matrix(result.test_predictions), f"{base}/confusion_matrix")
+    sinks.write_json(result.summary, f"{base}/metrics", single_file=True)
+    sinks.write_json(sentiment.confusion_matrix(result.test_predictions), f"{base}/confusion_matrix", single_file=True)
     return result
 
 
@@ -517,7 +517,7 @@ def full_run(
 
     def analysis():
         answers = business_insights(spark, state["table"], show=False)
-        sinks.write_json(answers, f"{base}/business_insights")
+        sinks.write_json(answers, f"{base}/business_insights", single_file=True)
         return f"answers={answers.count()}"
 
     def train():

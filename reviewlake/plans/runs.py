@@ -222,7 +222,7 @@ def jsonl_scan(spark: SparkSession, folder: str) -> DataFrame:
 def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Inferred field types and row count, saved as JSON and read back."""
     base = work_dir(spark, "schema_profile")
-    sinks.write_json(jsonl.schema_profile(_lines(spark, folder)), f"{base}/schema")
+    sinks.write_json(jsonl.schema_profile(_lines(spark, folder)), f"{base}/schema", single_file=True)
     return spark.read.schema("field STRING, data_type STRING, row_count BIGINT").json(f"{base}/schema")
 
 

@@ -39,9 +39,11 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Records as JSON Lines (one file for the small report rows)."""
-    df.coalesce(1).write.mode(mode).json(path)
+def write_json(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
+    """Records as JSON Lines.  ``single_file`` is for reports bounded to a
+    few rows (a metrics row, a confusion matrix); record sets that grow with
+    the data (manifests, per-delivery reports) keep their partitioning."""
+    (df.coalesce(1) if single_file else df).write.mode(mode).json(path)
 
 
 # A job record: one per run of a job.
