@@ -69,6 +69,17 @@ def review_length(text: Column | str) -> Column:
     return F.char_length(_col(text)).cast("int")
 
 
+# Text that is nothing but markup and ASCII white space: exactly the text
+# that silver cleaning turns into ''.
+ONLY_MARKUP_AND_SPACE = r"^(?:\s|<[^>]+>)*$"
+
+
+def cleans_to_empty(text: Column | str) -> Column:
+    """True when ``clean_text`` would give '' (one anchored match instead of
+    the full cleaning); NULL for NULL."""
+    return _col(text).rlike(ONLY_MARKUP_AND_SPACE)
+
+
 def is_blank_spaces(text: Column | str) -> Column:
     """True for NULL, '' or text made only of U+0020 spaces."""
     c = _col(text)

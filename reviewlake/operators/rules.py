@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.text import clean_text, is_blank_spaces
+from reviewlake.functions.text import cleans_to_empty, is_blank_spaces
 
 RATING_MIN = 1.0
 RATING_MAX = 5.0
@@ -22,7 +22,7 @@ def rating_out_of_range(rating: Column) -> Column:
     return F.isnan(rating) | (rating < RATING_MIN) | (rating > RATING_MAX)
 
 
-def _rules(cleaned_text: Column) -> list[tuple[str, Column]]:
+def _rules(empty_after_cleaning: Column) -> list[tuple[str, Column]]:
     c = F.col
     predicates = [
         c("rating").isNull(),
@@ -34,7 +34,7 @@ def _rules(cleaned_text: Column) -> list[tuple[str, Column]]:
         c("helpful_vote") < 0,
         c("verified_purchase").isNull(),
         c("helpful_vote").isNull(),
-        cleaned_text == F.lit(""),
+        empty_after_cleaning,
     ]
     return list(zip(REJECTION_REASONS, predicates))
 
@@ -54,13 +54,9 @@ REJECTION_REASONS = [
 ]
 
 
-def invalid_reason(cleaned_text: Column | None = None) -> Column:
-    """Name of the first broken rule, NULL for a valid row.
-
-    ``cleaned_text`` lets a caller that already cleaned the text reuse it.
-    """
-    ct = clean_text(F.col("text")) if cleaned_text is None else cleaned_text
-    (first_name, first_rule), *rest = _rules(ct)
+def invalid_reason() -> Column:
+    """Name of the first broken rule, NULL for a valid row."""
+    (first_name, first_rule), *rest = _rules(cleans_to_empty(F.col("text")))
     expr = F.when(F.coalesce(first_rule, F.lit(False)), F.lit(first_name))
     for name, predicate in rest:
         expr = expr.when(F.coalesce(predicate, F.lit(False)), F.lit(name))

@@ -82,3 +82,16 @@ def test_review_date_is_utc_day_arithmetic(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [dt.date(2023, 9, 1), dt.date(2023, 8, 31), dt.date(1969, 12, 31), dt.date(1970, 1, 1), None]
+
+
+def test_empty_after_cleaning_shortcut_agrees_with_cleaning(spark):
+    import random
+
+    from reviewlake.functions.text import cleans_to_empty
+
+    rng = random.Random(7)
+    alphabet = ["<", ">", "a", "B", " ", "\t", "\n", "\x0b", "\x0c", "\r", "/", " ", "<br />", "<p>", "</p>"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    rows = df.select(cleans_to_empty(F.col("x")).alias("short"), (clean_text(F.col("x")) == "").alias("full")).collect()
+    assert all(r.short == r.full for r in rows)
