@@ -10,6 +10,7 @@ written, never accumulators updated inside shuffle stages.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,6 +33,17 @@ from reviewlake.sources import sinks
 from reviewlake.sources.tables import parquet_exists
 
 
+def run_together(*steps):
+    """Run independent Spark actions from separate driver threads, so their
+    jobs share the cluster instead of queueing one after another; returns
+    their results in order and raises the first failure."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class QualityGateError(RuntimeError):
     """Raised after the quality report is written when the run fails it."""
 
@@ -62,7 +74,8 @@ def bronze_to_silver(
     deduplicating aggregate, so each month is written by few tasks.  Every
     count is exact under task retries: input rows are counted on bronze,
     rejected and output rows from the written files (Parquet footers), and
-    duplicate keys by their own aggregate.
+    duplicate keys by their own aggregate.  These four independent actions
+    are submitted together, so their jobs overlap on the cluster.
 
     With ``state_path`` the deduplicated raw reviews are kept there too,
     partitioned like silver: silver text is cleaned, so later incremental
@@ -71,22 +84,29 @@ def bronze_to_silver(
     started = _now()
     record = {"job_name": "bronze_to_silver", "started_at": started}
     try:
-        rejected_df = refine.quarantine_reviews(bronze)
-        sinks.write_parquet(rejected_df, quarantine_path)
-        if state_path:
-            write_dedup_state(refine.dedup_reviews(refine.valid_reviews(bronze)), state_path)
-            silver = refine.enrich(read_dedup_state(spark, state_path))
-            sinks.write_parquet(silver, silver_path, partition_by=SILVER_PARTITION_COLUMNS, rebalance=False)
-        else:
-            silver = refine.silver_reviews(bronze)
-            sinks.write_parquet(silver, silver_path, partition_by=SILVER_PARTITION_COLUMNS)
+        def write_quarantine():
+            sinks.write_parquet(refine.quarantine_reviews(bronze), quarantine_path)
+            return spark.read.parquet(quarantine_path).count()
+
+        def write_silver():
+            if state_path:
+                write_dedup_state(refine.dedup_reviews(refine.valid_reviews(bronze)), state_path)
+                silver = refine.enrich(read_dedup_state(spark, state_path))
+                sinks.write_parquet(silver, silver_path, partition_by=SILVER_PARTITION_COLUMNS, rebalance=False)
+            else:
+                sinks.write_parquet(refine.silver_reviews(bronze), silver_path, partition_by=SILVER_PARTITION_COLUMNS)
+            return spark.read.parquet(silver_path).count()
+
+        rejected, output_rows, input_rows, dup_keys = run_together(
+            write_quarantine,
+            write_silver,
+            bronze.count,
+            lambda: quality.duplicate_key_count(bronze).first()[0],
+        )
+        rejected, input_rows = int(rejected), int(input_rows)
         if table:
             spark.catalog.recoverPartitions(table)
             spark.catalog.refreshTable(table)
-        input_rows = int(bronze.count())
-        rejected = int(spark.read.parquet(quarantine_path).count())
-        output_rows = spark.read.parquet(silver_path).count()
-        dup_keys = quality.duplicate_key_count(bronze).first()[0]
         result = {
             "input_rows": input_rows,
             "output_rows": int(output_rows),
@@ -246,13 +266,18 @@ def gold_datasets(silver: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
 
 def gold_marts(spark: SparkSession, silver: DataFrame, gold_dir: str) -> DataFrame:
     """Write each gold dataset as Parquet under ``gold_dir`` (replacing its
-    previous content) and return (dataset, row_count) read back from disk."""
-    counts = []
-    for name, (df, partitions) in gold_datasets(silver).items():
-        path = f"{gold_dir.rstrip('/')}/{name}"
-        sinks.write_parquet(df, path, partition_by=partitions or None)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "dataset STRING, row_count BIGINT")
+    previous content) and return (dataset, row_count) read back from disk.
+    The six writes are independent and submitted together."""
+    def writer(name: str, df: DataFrame, partitions: list[str]):
+        def write() -> tuple[str, int]:
+            path = f"{gold_dir.rstrip('/')}/{name}"
+            sinks.write_parquet(df, path, partition_by=partitions or None)
+            return name, spark.read.parquet(path).count()
+
+        return write
+
+    steps = [writer(name, df, parts) for name, (df, parts) in gold_datasets(silver).items()]
+    return spark.createDataFrame(run_together(*steps), "dataset STRING, row_count BIGINT")
 
 
 def category_summary_table(
