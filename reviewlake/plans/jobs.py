@@ -446,14 +446,21 @@ def prediction_sample(predictions: DataFrame, n: int = 1000, seed: int = 42) ->
 
 def training_run(spark: SparkSession, silver: DataFrame, out_dir: str, settings: TrainingSettings | None = None) -> TrainingResult:
     """Train, then save the model (replacing the previous one), export the
-    prediction sample as CSV and write metrics and confusion matrix as JSON."""
+    prediction sample as CSV and write metrics and confusion matrix as JSON;
+    the four outputs are independent and written together."""
     s = settings or TrainingSettings()
     base = out_dir.rstrip("/")
     result = train_sentiment(spark, silver, s)
-    sentiment.save_model(result.model, f"{base}/model")
-    sinks.write_single_csv(prediction_sample(result.test_predictions, s.sample_size, s.seed), f"{base}/predictions_sample")
-    sinks.write_json(result.summary, f"{base}/metrics", single_file=True)
-    sinks.write_json(sentiment.confusion_matrix(result.test_predictions), f"{base}/confusion_matrix", single_file=True)
+    run_together(
+        lambda: sentiment.save_model(result.model, f"{base}/model"),
+        lambda: sinks.write_single_csv(
+            prediction_sample(result.test_predictions, s.sample_size, s.seed), f"{base}/predictions_sample"
+        ),
+        lambda: sinks.write_json(result.summary, f"{base}/metrics", single_file=True),
+        lambda: sinks.write_json(
+            sentiment.confusion_matrix(result.test_predictions), f"{base}/confusion_matrix", single_file=True
+        ),
+    )
     return result
 
 
