@@ -18,20 +18,6 @@ from reviewlake.operators.marts import scalar_row
 from reviewlake.operators.rules import rating_out_of_range
 from reviewlake.schemas import REQUIRED_RAW_FIELDS, REVIEW_KEY
 
-QUALITY_REPORT_COLUMNS = [
-    "total_records",
-    "valid_records",
-    "invalid_records",
-    "null_review_text",
-    "invalid_rating",
-    "clean_invalid_rating",
-    "duplicate_records",
-    "invalid_timestamp",
-    "negative_helpful_vote",
-    "status",
-]
-
-
 def _raw_defects() -> dict[str, Column]:
     c = F.col
     return {

@@ -490,9 +490,6 @@ def batch_predict(model_path: str, reviews: DataFrame, out_path: str | None = No
     return scored
 
 
-def bronze_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BRONZE_COLUMNS)
-
 
 # The whole run ----------------------------------------------------------------------
 

@@ -30,17 +30,6 @@ NON_FINITE_NUMBERS = ["NaN", "Infinity", "-Infinity"]
 LINE_COLUMNS = ["file_name", "landed_at", "line_no"]
 
 
-def parse_json_value(text: Column) -> tuple[Column, Column]:
-    """(value, ok): the single JSON value of ``text`` as a variant, and
-    whether ``text`` is exactly one JSON value (white space around it
-    allowed).  For use inside one projection; ``parse_lines`` stages the
-    work so each line is parsed once."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    ok = F.coalesce(F.size(items) == 1, F.lit(False))
-    return F.when(ok, items[0]), ok
-
-
 def is_object(value: Column, text: Column) -> Column:
     """The parsed value is a JSON object and nothing follows it."""
     return F.coalesce(

@@ -163,3 +163,35 @@ def test_has_duplicates(spark):
 
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v int")
     assert quality.has_duplicates(df, ["k", "v"]) and not quality.has_duplicates(df.distinct(), ["k", "v"])
+
+
+def test_read_jsonl_reads_plain_and_gzip_files(spark):
+    import gzip
+
+    folder = tempfile.mkdtemp(prefix="reviewlake-files-")
+    # Review lines made up for the test.
+    with open(f"{folder}/a.jsonl", "w") as f:
+        f.write('{"rating": 5, "text": "good"}\n\n{"rating": "bad"}')
+    with gzip.open(f"{folder}/b.jsonl.gz", "wt") as f:
+        f.write('{"rating": 1, "asin": "B9"}\nnot json\n')
+    rows = jsonl.read_jsonl(spark, folder).collect()
+    assert len(rows) == 4
+    assert sorted((r.rating or 0.0, r.corrupt_record is not None) for r in rows) == [
+        (0.0, True), (0.0, True), (1.0, False), (5.0, False),
+    ]
+    assert all(r.file_name.endswith((".jsonl", ".jsonl.gz")) for r in rows)
+
+
+def test_require_columns_and_list_tables(spark):
+    import pytest
+
+    from reviewlake.schemas import BRONZE_SCHEMA, require_columns
+
+    require_columns(spark.createDataFrame([], BRONZE_SCHEMA), BRONZE_SCHEMA, "bronze")
+    with pytest.raises(ValueError, match="text, asin"):
+        require_columns(spark.createDataFrame([], "rating double"), ["rating", "text", "asin"], "bronze")
+    base = tempfile.mkdtemp(prefix="reviewlake-catalog-")
+    catalog.create_database(spark, "listing_reviews", f"{base}/db")
+    catalog.create_raw_table(spark, f"{base}/zone", database="listing_reviews")
+    tables = catalog.list_tables(spark, "listing_reviews").collect()
+    assert [r.table_name for r in tables if not r.is_temporary] == ["raw_reviews"]
