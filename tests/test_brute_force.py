@@ -5,6 +5,7 @@ approximate aggregates against their stated error bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import tempfile
@@ -22,6 +23,7 @@ FIELDS = {
     "user_id": "string", "timestamp": "bigint", "helpful_vote": "bigint", "verified_purchase": "boolean",
     "category": "string",
 }
+T_GEN = dt.datetime(2023, 5, 1, 8, 0, 0)
 NON_FINITE = {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float("-inf")}
 
 
@@ -172,3 +174,46 @@ def test_review_sample_is_reproducible_and_from_silver(spark, odd):
         42,
     ).collect()
     assert len(a) == 20 and sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_scan_matches_python_json_on_generated_lines(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [
+        "1", "-0", "4.5", "1e3", "12345678901234567890", '"NaN"', '"Infinity"', '"4.0"', '"x"', '""',
+        "true", "false", "null", "[]", "[1,2]", '{"a":1}', '"caf\\u00e9"', '"tab\\tquote\\""', "NaN",
+    ]
+    names = list(FIELDS) + ["images", "Rating", "extra"]
+
+    def obj():
+        keys = rng.sample(names, rng.randint(0, 6))
+        return "{" + ", ".join(f'"{k}": {rng.choice(values)}' for k in keys) + "}"
+
+    # Lines generated for the test: objects, then some damaged on purpose.
+    damages = [
+        lambda s: s,
+        lambda s: s + ",",
+        lambda s: s + " x",
+        lambda s: s[:-1],
+        lambda s: "[" + s + "]",
+        lambda s: s.replace('"', "'"),
+        lambda s: "﻿" + s,
+        lambda s: "  " + s + " \r",
+        lambda s: s + s,
+    ]
+    lines = [rng.choice(damages)(obj()) for _ in range(3000)] + ["", " ", "null", "7", '"s"']
+    df = spark.createDataFrame(
+        [("gen.jsonl", T_GEN, i + 1, line) for i, line in enumerate(lines)],
+        "file_name string, landed_at timestamp, line_no bigint, line string",
+    )
+    got = {r.line_no: r for r in jsonl.jsonl_scan(df).collect()}
+    for i, line in enumerate(lines, start=1):
+        parsed = python_parse(line)
+        if parsed is None:
+            assert i not in got
+            continue
+        fields, corrupt = parsed
+        row = got[i]
+        assert {k: norm(row[k]) for k in FIELDS} == {k: norm(v) for k, v in fields.items()}, line
+        assert row.corrupt_record == corrupt, line
