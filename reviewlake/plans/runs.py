@@ -27,11 +27,26 @@ def _silver_on_disk(spark: SparkSession, folder: str, base: str) -> DataFrame:
 
 # Transform and marts -----------------------------------------------------------
 
+def _silver_table(spark: SparkSession, base: str) -> str:
+    """Register this run's silver folder as the catalog's silver table
+    (partitions are discovered after each write)."""
+    catalog.create_database(spark, catalog.DATABASE, f"{base}/{catalog.DATABASE}.db")
+    spark.sql(f"DROP TABLE IF EXISTS {catalog.DATABASE}.{catalog.SILVER_TABLE}")
+    return catalog.create_silver_table(spark, f"{base}/silver", discover=False)
+
+
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate, quarantine, deduplicate and write silver; run counts."""
+    """Validate, quarantine, deduplicate and write silver, make its
+    partitions visible in the catalog; run counts."""
     base = work_dir(spark, "bronze_to_silver")
+    table = _silver_table(spark, base)
     return jobs.bronze_to_silver(
-        spark, read_bronze(spark, folder), f"{base}/silver", f"{base}/quarantine", f"{base}/job_history"
+        spark,
+        read_bronze(spark, folder),
+        f"{base}/silver",
+        f"{base}/quarantine",
+        f"{base}/job_history",
+        table=table,
     )
 
 
@@ -260,13 +275,19 @@ def silver_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver from bronze, land the delivered files, then fold the
     landed reviews into silver month by month; the whole silver after."""
     base = work_dir(spark, "silver_partition_refresh")
+    table = _silver_table(spark, base)
     jobs.bronze_to_silver(
-        spark, read_bronze(spark, folder), f"{base}/silver", f"{base}/quarantine", state_path=f"{base}/state"
+        spark,
+        read_bronze(spark, folder),
+        f"{base}/silver",
+        f"{base}/quarantine",
+        table=table,
+        state_path=f"{base}/state",
     )
     landing.write_landed(landing.lines_to_land(_lines(spark, folder)), f"{base}/bronze_zone")
     new_rows = jsonl.parse_review_lines(landing.read_landed(spark, f"{base}/bronze_zone"))
-    jobs.refresh_silver(spark, new_rows, f"{base}/silver", f"{base}/state", f"{base}/quarantine_new")
-    return jobs.read_silver(spark, f"{base}/silver")
+    jobs.refresh_silver(spark, new_rows, f"{base}/silver", f"{base}/state", f"{base}/quarantine_new", table=table)
+    return spark.table(table).select(*jobs.SILVER_SCHEMA.fieldNames())
 
 
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
