@@ -1,5 +1,7 @@
 """Run a stage from the command line.
 
+    python -m reviewlake ingest    --lines PATH --out DIR
+    python -m reviewlake run       --lines PATH [--bronze PATH] --out DIR
     python -m reviewlake transform --bronze PATH --out DIR [--json]
     python -m reviewlake gold      --silver DIR --out DIR
     python -m reviewlake quality   --bronze PATH --silver DIR --out DIR
@@ -8,8 +10,9 @@
     python -m reviewlake train     --silver DIR --out DIR [--min-year N] [--max-rows N]
     python -m reviewlake predict   --model DIR --input PATH --out DIR
 
-``--bronze`` is Parquet in the bronze schema, or JSON Lines files with
-``--json``.  The session is taken from the environment (``spark-submit`` or
+``--lines`` is Parquet of delivered lines (file_name, landed_at, line_no,
+line).  ``--bronze`` is Parquet in the bronze schema, or JSON Lines files
+with ``--json``.  The session is taken from the environment (``spark-submit`` or
 ``getOrCreate``); ``spark.checkpoint.dir`` should name a shared folder.
 """
 
@@ -21,7 +24,7 @@ import sys
 from reviewlake import session
 from reviewlake.plans import jobs
 from reviewlake.schemas import BRONZE_SCHEMA, conform
-from reviewlake.sources import catalog, jsonl
+from reviewlake.sources import catalog, jsonl, landing, sinks
 
 
 def _bronze(spark, path: str, is_json: bool):
@@ -33,10 +36,12 @@ def _bronze(spark, path: str, is_json: bool):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m reviewlake", description=__doc__.split("\n\n")[0])
     stages = parser.add_subparsers(dest="stage", required=True)
-    for name in ["transform", "gold", "quality", "analysis", "summary", "train", "predict"]:
+    for name in ["ingest", "run", "transform", "gold", "quality", "analysis", "summary", "train", "predict"]:
         p = stages.add_parser(name)
-        if name in ("transform", "quality"):
-            p.add_argument("--bronze", required=True)
+        if name in ("ingest", "run"):
+            p.add_argument("--lines", required=True)
+        if name in ("transform", "quality", "run"):
+            p.add_argument("--bronze", required=(name != "run"))
             p.add_argument("--json", action="store_true")
         if name in ("gold", "quality", "analysis", "summary", "train"):
             p.add_argument("--silver", required=True)
@@ -52,7 +57,16 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = session.builder(f"reviewlake-{args.stage}").getOrCreate()
     session.checkpoint_root(spark)
-    if args.stage == "transform":
+    if args.stage == "ingest":
+        out = args.out.rstrip("/")
+        report, landed, manifests = landing.ingest_report(spark.read.parquet(args.lines))
+        landing.write_landed(landed, f"{out}/bronze_zone")
+        sinks.write_json(manifests, f"{out}/manifests", mode="append")
+        result = report
+    elif args.stage == "run":
+        bronze = _bronze(spark, args.bronze, args.json) if args.bronze else None
+        result = jobs.full_run(spark, spark.read.parquet(args.lines), bronze, args.out)
+    elif args.stage == "transform":
         out = args.out.rstrip("/")
         result = jobs.bronze_to_silver(
             spark, _bronze(spark, args.bronze, args.json), f"{out}/silver", f"{out}/quarantine", f"{out}/job_history"
@@ -75,6 +89,8 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.batch_predict(args.model, conform(spark.read.parquet(args.input), BRONZE_SCHEMA), args.out)
         result = result.groupBy("prediction").count()
     result.show(truncate=False)
+    if args.stage == "run" and result.where("status = 'failed'").count() > 0:
+        return 1
     return 0
 
 

@@ -19,3 +19,12 @@ def test_stages_run_in_order(spark, small, capsys):
     assert main(["predict", "--model", f"{out}/train/model", "--input", bronze, "--out", f"{out}/pred"]) == 0
     assert spark.read.parquet(f"{out}/pred").count() == spark.read.parquet(bronze).count()
     assert "passed" in capsys.readouterr().out
+
+
+def test_ingest_and_whole_run(spark, small, capsys):
+    out = tempfile.mkdtemp(prefix="reviewlake-cli-")
+    lines = f"{small}/landing_lines.parquet"
+    assert main(["ingest", "--lines", lines, "--out", f"{out}/ingest"]) == 0
+    assert main(["run", "--lines", lines, "--bronze", f"{small}/bronze_reviews.parquet", "--out", f"{out}/run"]) == 0
+    printed = capsys.readouterr().out
+    assert "train" in printed and "failed" not in printed.split("train")[-1].splitlines()[0]
