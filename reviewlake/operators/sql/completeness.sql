@@ -1,9 +1,17 @@
-WITH t AS (SELECT count(*) AS n,
-  count(rating) AS rating, count(title) AS title, count(text) AS text, count(asin) AS asin,
-  count(parent_asin) AS parent_asin, count(user_id) AS user_id, count("timestamp") AS ts,
-  count(helpful_vote) AS helpful_vote, count(verified_purchase) AS verified_purchase,
-  count(category) AS category, (SELECT count(*) FROM silver_reviews) AS silver FROM bronze_reviews)
-SELECT metric, CASE WHEN n = 0 THEN 0.0 ELSE ((20000 * part + n) // (2 * n)) / 100.0 END AS percent
-FROM t, LATERAL (VALUES ('rating', rating), ('title', title), ('text', text), ('asin', asin),
-  ('parent_asin', parent_asin), ('user_id', user_id), ('timestamp', ts), ('helpful_vote', helpful_vote),
-  ('verified_purchase', verified_purchase), ('category', category), ('quality_score', silver)) AS v(metric, part)
+WITH n AS (SELECT count(*) AS rows FROM bronze_reviews),
+parts AS (
+  SELECT 1 AS pos, 'rating' AS metric, count(rating) AS part FROM bronze_reviews
+  UNION ALL SELECT 2, 'title', count(title) FROM bronze_reviews
+  UNION ALL SELECT 3, 'text', count(text) FROM bronze_reviews
+  UNION ALL SELECT 4, 'asin', count(asin) FROM bronze_reviews
+  UNION ALL SELECT 5, 'parent_asin', count(parent_asin) FROM bronze_reviews
+  UNION ALL SELECT 6, 'user_id', count(user_id) FROM bronze_reviews
+  UNION ALL SELECT 7, 'timestamp', count("timestamp") FROM bronze_reviews
+  UNION ALL SELECT 8, 'helpful_vote', count(helpful_vote) FROM bronze_reviews
+  UNION ALL SELECT 9, 'verified_purchase', count(verified_purchase) FROM bronze_reviews
+  UNION ALL SELECT 10, 'category', count(category) FROM bronze_reviews
+  UNION ALL SELECT 11, 'quality_score', count(*) FROM silver_reviews)
+SELECT metric,
+       CASE WHEN (SELECT rows FROM n) = 0 THEN 0.0
+            ELSE ((20000 * part + (SELECT rows FROM n)) // (2 * (SELECT rows FROM n))) / 100.0 END AS percent
+FROM parts

@@ -11,8 +11,14 @@ s AS (SELECT count(*) AS valid,
 d AS (SELECT count(*) AS dup FROM (SELECT 1 FROM bronze_reviews
       WHERE user_id IS NOT NULL AND asin IS NOT NULL AND "timestamp" IS NOT NULL AND text IS NOT NULL
       GROUP BY user_id, asin, "timestamp", text HAVING count(*) > 1))
-SELECT total AS total_records, valid AS valid_records, greatest(total - valid, 0) AS invalid_records,
-       null_review_text, invalid_rating, clean_invalid_rating, dup AS duplicate_records, invalid_timestamp,
-       negative_helpful_vote,
-       CASE WHEN total = 0 OR valid = 0 OR defects > 0 THEN 'failed' ELSE 'passed' END AS status
-FROM b, s, d
+SELECT (SELECT total FROM b) AS total_records,
+       (SELECT valid FROM s) AS valid_records,
+       greatest((SELECT total FROM b) - (SELECT valid FROM s), 0) AS invalid_records,
+       (SELECT null_review_text FROM b) AS null_review_text,
+       (SELECT invalid_rating FROM b) AS invalid_rating,
+       (SELECT clean_invalid_rating FROM s) AS clean_invalid_rating,
+       (SELECT dup FROM d) AS duplicate_records,
+       (SELECT invalid_timestamp FROM b) AS invalid_timestamp,
+       (SELECT negative_helpful_vote FROM b) AS negative_helpful_vote,
+       CASE WHEN (SELECT total FROM b) = 0 OR (SELECT valid FROM s) = 0 OR (SELECT defects FROM s) > 0
+            THEN 'failed' ELSE 'passed' END AS status

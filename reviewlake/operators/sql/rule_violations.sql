@@ -1,21 +1,23 @@
-WITH rules AS (SELECT * FROM quality_rules WHERE enabled),
-cells AS (
-  SELECT r.rule_name, r.column_name, r.check_kind, r.min_value, r.max_value,
-         CASE r.column_name WHEN 'rating' THEN b.rating WHEN 'timestamp' THEN CAST(b."timestamp" AS DOUBLE)
-              WHEN 'helpful_vote' THEN CAST(b.helpful_vote AS DOUBLE) END AS num,
-         CASE r.column_name WHEN 'title' THEN b.title WHEN 'text' THEN b.text WHEN 'asin' THEN b.asin
-              WHEN 'parent_asin' THEN b.parent_asin WHEN 'user_id' THEN b.user_id WHEN 'category' THEN b.category END AS str,
-         CASE r.column_name WHEN 'rating' THEN b.rating IS NULL WHEN 'title' THEN b.title IS NULL
-              WHEN 'text' THEN b.text IS NULL WHEN 'asin' THEN b.asin IS NULL WHEN 'parent_asin' THEN b.parent_asin IS NULL
-              WHEN 'user_id' THEN b.user_id IS NULL WHEN 'timestamp' THEN b."timestamp" IS NULL
-              WHEN 'helpful_vote' THEN b.helpful_vote IS NULL WHEN 'verified_purchase' THEN b.verified_purchase IS NULL
-              WHEN 'category' THEN b.category IS NULL END AS is_null
-  FROM rules r, bronze_reviews b)
-SELECT rule_name, column_name, check_kind,
-  count(*) FILTER (WHERE CASE check_kind
-    WHEN 'required' THEN is_null
-    WHEN 'range' THEN NOT is_null AND (isnan(num) OR num < coalesce(min_value, '-inf'::DOUBLE)
-                                       OR num > coalesce(max_value, 'inf'::DOUBLE))
-    WHEN 'min_length' THEN NOT is_null AND length(str) < min_value
-    WHEN 'min_words' THEN NOT is_null AND len(regexp_extract_all(str, '[^ \t\n\r\f\v]+')) < min_value END) AS violations
-FROM cells GROUP BY rule_name, column_name, check_kind
+WITH cells AS (
+  SELECT 'rating' AS column_name, rating AS num, CAST(NULL AS VARCHAR) AS str, rating IS NULL AS is_null FROM bronze_reviews
+  UNION ALL SELECT 'title', NULL, title, title IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'text', NULL, text, text IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'asin', NULL, asin, asin IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'parent_asin', NULL, parent_asin, parent_asin IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'user_id', NULL, user_id, user_id IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'timestamp', CAST("timestamp" AS DOUBLE), NULL, "timestamp" IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'helpful_vote', CAST(helpful_vote AS DOUBLE), NULL, helpful_vote IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'verified_purchase', NULL, NULL, verified_purchase IS NULL FROM bronze_reviews
+  UNION ALL SELECT 'category', NULL, category, category IS NULL FROM bronze_reviews
+)
+SELECT r.rule_name, r.column_name, r.check_kind,
+  count(*) FILTER (WHERE CASE r.check_kind
+    WHEN 'required' THEN c.is_null
+    WHEN 'range' THEN NOT c.is_null AND (isnan(c.num) OR c.num < coalesce(r.min_value, '-inf'::DOUBLE)
+                                         OR c.num > coalesce(r.max_value, 'inf'::DOUBLE))
+    WHEN 'min_length' THEN NOT c.is_null AND length(c.str) < r.min_value
+    WHEN 'min_words' THEN NOT c.is_null AND len(regexp_extract_all(c.str, '[^ \t\n\r\f\v]+')) < r.min_value
+  END) AS violations
+FROM quality_rules r JOIN cells c ON c.column_name = r.column_name
+WHERE r.enabled
+GROUP BY r.rule_name, r.column_name, r.check_kind
