@@ -51,13 +51,18 @@ RECOMMENDED_CONF = {
 }
 
 
+def settings(**conf: str) -> dict[str, str]:
+    """The recommended settings with overrides given as keyword arguments,
+    dots written as double underscores (``spark__sql__shuffle__partitions``)."""
+    return {**RECOMMENDED_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}
+
+
 def builder(app_name: str = "reviewlake", master: str | None = None, **conf: str):
-    """A ``SparkSession.Builder`` with the recommended settings; keyword
-    arguments (dots written as double underscores) override them, e.g.
+    """A ``SparkSession.Builder`` with ``settings(**conf)``, e.g.
     ``builder(spark__sql__shuffle__partitions="2000")``."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    for key, value in {**RECOMMENDED_CONF, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
+    for key, value in settings(**conf).items():
         b = b.config(key, value)
     return b
