@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reviewlake.functions.features import review_date
 from reviewlake.operators import marts, quality, refine, sampling, sentiment
@@ -326,50 +325,55 @@ def quality_gate(spark: SparkSession, bronze: DataFrame, silver: DataFrame, repo
 # Analysis ---------------------------------------------------------------------
 
 # The four business questions, asked in SQL of the registered silver table.
+# Each ranks its rows by its own ordering.
 BUSINESS_QUESTIONS = {
     "sentiment_distribution": """
-        SELECT CAST(sentiment_label AS STRING) AS key, COUNT(*) AS review_count,
+        SELECT ROW_NUMBER() OVER (ORDER BY sentiment_label) AS rank,
+               CAST(sentiment_label AS STRING) AS key, COUNT(*) AS review_count,
                CAST(NULL AS DOUBLE) AS average_rating, CAST(NULL AS BIGINT) AS helpful_votes
-        FROM {table} GROUP BY sentiment_label ORDER BY sentiment_label""",
+        FROM {table} GROUP BY sentiment_label""",
     "verified_purchase_impact": """
-        SELECT CAST(verified_purchase AS STRING) AS key, COUNT(*) AS review_count,
+        SELECT ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, verified_purchase) AS rank,
+               CAST(verified_purchase AS STRING) AS key, COUNT(*) AS review_count,
                ROUND(AVG(rating), 2) AS average_rating, CAST(NULL AS BIGINT) AS helpful_votes
-        FROM {table} GROUP BY verified_purchase ORDER BY review_count DESC, key""",
+        FROM {table} GROUP BY verified_purchase""",
     "top_categories": """
-        SELECT category AS key, COUNT(*) AS review_count, ROUND(AVG(rating), 2) AS average_rating,
-               SUM(helpful_vote) AS helpful_votes
-        FROM {table} GROUP BY category ORDER BY review_count DESC, key NULLS FIRST LIMIT 10""",
+        SELECT * FROM (
+          SELECT ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, category ASC NULLS FIRST) AS rank,
+                 category AS key, COUNT(*) AS review_count, ROUND(AVG(rating), 2) AS average_rating,
+                 SUM(helpful_vote) AS helpful_votes
+          FROM {table} GROUP BY category) WHERE rank <= 10""",
     "top_products": """
-        SELECT asin AS key, COUNT(*) AS review_count, ROUND(AVG(rating), 2) AS average_rating,
-               SUM(helpful_vote) AS helpful_votes
-        FROM {table} GROUP BY asin ORDER BY review_count DESC, helpful_votes DESC, key LIMIT 10""",
+        SELECT * FROM (
+          SELECT ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, SUM(helpful_vote) DESC, asin) AS rank,
+                 asin AS key, COUNT(*) AS review_count, ROUND(AVG(rating), 2) AS average_rating,
+                 SUM(helpful_vote) AS helpful_votes
+          FROM {table} GROUP BY asin) WHERE rank <= 10""",
 }
 
 
-def _answer_order():
-    """Answers are ranked within themselves (each has at most ten rows)."""
-    return Window.orderBy(F.desc("review_count"), F.asc_nulls_first("key"))
-
-
 def business_insights(spark: SparkSession, table: str, show: bool = True) -> DataFrame:
     """Ask the four business questions of ``table`` in SQL, print each
     answer, and return them together as (question, rank, key, review_count,
-    average_rating, helpful_votes)."""
+    average_rating, helpful_votes).  For the top-10 questions Spark plans
+    the ranking as a top-k (each partition keeps its best ten) and numbers
+    only the ten rows left; the other two rank a handful of groups."""
     answers = []
     for question, sql in BUSINESS_QUESTIONS.items():
-        answer = spark.sql(sql.format(table=table))
+        answer = spark.sql(sql.format(table=table)).orderBy("rank")
         if show:
             print(f"-- {question}")
             answer.show(truncate=False)
-        ranked = answer.select(
-            F.lit(question).alias("question"),
-            F.row_number().over(_answer_order()).alias("rank"),
-            "key",
-            "review_count",
-            "average_rating",
-            F.col("helpful_votes").cast("bigint").alias("helpful_votes"),
+        answers.append(
+            answer.select(
+                F.lit(question).alias("question"),
+                F.col("rank").cast("int").alias("rank"),
+                "key",
+                "review_count",
+                "average_rating",
+                F.col("helpful_votes").cast("bigint").alias("helpful_votes"),
+            )
         )
-        answers.append(ranked)
     result = answers[0]
     for a in answers[1:]:
         result = result.unionByName(a)

@@ -217,3 +217,54 @@ def test_scan_matches_python_json_on_generated_lines(spark):
         row = got[i]
         assert {k: norm(row[k]) for k in FIELDS} == {k: norm(v) for k, v in fields.items()}, line
         assert row.corrupt_record == corrupt, line
+
+
+def test_user_engagement_matches_brute_force(spark, odd):
+    from collections import Counter as Count
+
+    silver = refine.silver_reviews(read_bronze(spark, odd))
+    rows = silver.select("user_id", "rating", "helpful_vote", "verified_purchase").collect()
+    per_user = Count(r.user_id for r in rows)
+    tiers = [("power", 20), ("regular", 5), ("occasional", 2), ("one-time", 1)]
+
+    def tier(n):
+        return next(name for name, minimum in tiers if n >= minimum)
+
+    expected = {}
+    for r in rows:
+        t = tier(per_user[r.user_id])
+        e = expected.setdefault(t, {"users": set(), "reviews": 0, "rating": 0.0, "votes": 0, "verified": 0})
+        e["users"].add(r.user_id)
+        e["reviews"] += 1
+        e["rating"] += r.rating
+        e["votes"] += r.helpful_vote
+        e["verified"] += int(r.verified_purchase)
+    got = marts.user_engagement(silver).collect()
+    assert [g.engagement_tier for g in got] == [t for t, _ in reversed(tiers) if t in expected]
+    for g in got:
+        e = expected[g.engagement_tier]
+        assert (g.reviewers, g.reviews) == (len(e["users"]), e["reviews"])
+        assert abs(g.average_rating - e["rating"] / e["reviews"]) <= 0.005 + 1e-9
+        assert abs(g.verified_pct - 100 * e["verified"] / e["reviews"]) <= 0.005 + 1e-9
+    assert sum(g.reviews for g in got) == len(rows)
+
+
+def test_business_answers_match_dataframe_marts(spark, small):
+    from reviewlake.plans import jobs
+    from reviewlake.sources import catalog
+
+    silver = refine.silver_reviews(read_bronze(spark, small))
+    catalog.register_views(spark, business_silver=silver)
+    answers = jobs.business_insights(spark, "business_silver", show=False)
+    top = [
+        (r.key, r.review_count, r.average_rating, r.helpful_votes)
+        for r in answers.where("question = 'top_products'").orderBy("rank").collect()
+    ]
+    expected = [
+        (r.asin, r.review_count, r.average_rating, r.helpful_votes) for r in marts.top_products(silver).collect()
+    ]
+    assert top == expected
+    verified = {
+        r.key: r.review_count for r in answers.where("question = 'verified_purchase_impact'").collect()
+    }
+    assert verified == {str(r.verified_purchase).lower(): r.review_count for r in marts.verified_summary(silver).collect()}
