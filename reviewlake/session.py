@@ -48,6 +48,9 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints taken by incremental refreshes are removed once unused,
+    # so a long-running stream does not accumulate them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
