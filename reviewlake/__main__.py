@@ -36,8 +36,19 @@ def _bronze(spark, path: str, is_json: bool):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m reviewlake", description=__doc__.split("\n\n")[0])
     stages = parser.add_subparsers(dest="stage", required=True)
-    for name in ["ingest", "run", "transform", "gold", "quality", "analysis", "summary", "train", "predict"]:
-        p = stages.add_parser(name)
+    helps = {
+        "ingest": "preflight delivered files, land those that pass, record manifests",
+        "run": "ingest, register, transform, gate, analyse and train, stopping at a failure",
+        "transform": "validate, quarantine, deduplicate and write partitioned silver",
+        "gold": "write the six gold datasets from silver",
+        "quality": "write the quality report; exit with an error if it fails",
+        "analysis": "answer the four business questions in SQL",
+        "summary": "write summary statistics and the rating histogram",
+        "train": "train, evaluate and save the sentiment model",
+        "predict": "score a Parquet dataset with a saved model",
+    }
+    for name, text in helps.items():
+        p = stages.add_parser(name, help=text, description=text)
         if name in ("ingest", "run"):
             p.add_argument("--lines", required=True)
         if name in ("transform", "quality", "run"):
