@@ -1,0 +1,46 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlake.llm.tables import stored
+
+
+def connected_components(links: DataFrame, path: str) -> DataFrame:
+    """(node, component) for each node of the undirected ``links`` (a, b);
+    a component is named by its smallest node.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014)
+    until every node points at its component's smallest node.  Each step is a
+    minimum per node and a join, and its edges are written below ``path``.
+    """
+    edges = stored(
+        links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        f"{path}/edges-0",
+    )
+    before, step = None, 0
+    while (now := _summary(edges)) != before:
+        before, step = now, step + 1
+        edges = stored(_small_star(_large_star(edges)), f"{path}/edges-{step}")
+    nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.union(edges.select("b", "b").distinct())
+
+
+def _summary(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect each node's larger neighbours to its smallest one."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
