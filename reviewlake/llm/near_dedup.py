@@ -9,10 +9,9 @@
    bucket.  At a similarity of 0.85 two documents miss each other in all
    bands with a probability below 1e-8.
 3. A bucket yields stars instead of all pairs: each member is a candidate
-   partner of the bucket's few centres, so candidates grow with the number of
-   members and small buckets are covered completely.  Passes with new centres
-   follow in the buckets that still span several components, until a pass
-   finds no further link.
+   partner of the bucket's centre, so candidates grow with the number of
+   members.  Further turns with other centres look for links between the
+   components found so far, until a turn finds none.
 4. A candidate pair is linked only if the full shingle sets agree enough.
 
 Texts with equal sets are one class from the start, so any number of copies
@@ -37,7 +36,6 @@ SHINGLE_WORDS = 5
 BAND_ROWS = 6
 BANDS = 40
 BINS = BAND_ROWS * BANDS
-CENTRES = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,30 +139,25 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidates(members: DataFrame, seed: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of a bucket's members and its centres.
+def candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of a bucket's members and its centres, as
+    far as they belong to different components.
 
-    ``members`` has bucket and node.  The centres are the smallest members
-    under ``CENTRES`` orders that flip different bits of the node; a single
-    minimum per order is combined before the shuffle whatever the bucket's
-    size.
+    ``members`` has bucket, node and component.  The first turn's centre is the
+    bucket's smallest node; later turns draw two, in an order of the bucket's
+    own.  Minima are combined before the shuffle, whatever the bucket's size.
     """
-    masks = [0 if not seed and not k else _mask(seed * CENTRES + k) for k in range(CENTRES)]
-    least = [F.min(F.col("node").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
+    orders = [F.xxhash64("bucket", "node", F.lit(2 * turn + k)) for k in range(2)] if turn else [F.col("node")]
+    least = [F.min(F.struct(order.alias("order"), "node", "component")) for order in orders]
     centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*least)).alias("centres"))
     return (
         members.join(centres, "bucket")
-        .select("node", F.explode("centres").alias("centre"))
-        .filter("node <> centre")
-        .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+        .select("node", "component", F.explode(F.filter("centres", lambda c: c["component"] != F.col("component"))).alias("c"))
+        .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"))
         .distinct()
     )
 
 
-def _mask(k: int) -> int:
-    return xxhash.xxh3_64_intdigest(b"centre %d" % k) >> 1
-
-
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -198,14 +191,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     links, components, turn = None, None, 0
     while True:
-        pairs = candidates(members, turn)
+        placed = members.withColumn("component", F.col("node"))
         if components is not None:
-            own = components.withColumnRenamed("component", "c")
-            pairs = (
-                pairs.join(own.toDF("a", "ca"), "a", "left").join(own.toDF("b", "cb"), "b", "left")
-                .filter("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b")
-            )
-        found = stored(confirmed(pairs, classes, sets, percent), f"{path}/links-{turn}")
+            placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        found = stored(confirmed(candidates(placed, turn), classes, sets, percent), f"{path}/links-{turn}")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
