@@ -139,20 +139,22 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of a bucket's members and its centres, as
-    far as they belong to different components.
-
-    ``members`` has bucket, node and component.  The first turn's centre is the
-    bucket's smallest node; later turns draw two, in an order of the bucket's
-    own.  Minima are combined before the shuffle, whatever the bucket's size.
+def candidates(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of a bucket's members and its centre, as
+    far as they belong to different components and their sizes allow a link.
+
+    ``members`` has bucket, node, size and component.  The first turn's centre
+    is the bucket's smallest node; later turns draw one in an order of the
+    bucket's own.  Minima are combined before the shuffle, whatever the
+    bucket's size.
     """
-    orders = [F.xxhash64("bucket", "node", F.lit(2 * turn + k)) for k in range(2)] if turn else [F.col("node")]
-    least = [F.min(F.struct(order.alias("order"), "node", "component")) for order in orders]
-    centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*least)).alias("centres"))
+    order = F.xxhash64("bucket", "node", F.lit(turn)) if turn else F.col("node")
+    member = F.struct("node", "size", "component")
+    centres = members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), member.alias("c")))["c"].alias("c"))
     return (
         members.join(centres, "bucket")
-        .select("node", "component", F.explode(F.filter("centres", lambda c: c["component"] != F.col("component"))).alias("c"))
+        .filter("component <> c.component")
+        .filter(100 * F.least("size", "c.size") >= percent * F.greatest("size", "c.size"))
         .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"))
         .distinct()
     )
@@ -180,7 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     slots = (
         signed.select(F.col("doc_id").alias("node"), "set_key", "bands")
         .join(classes, ["node", "set_key"])
-        .select("node", F.explode("bands").alias("bucket")).distinct()
+        .select("node", "size", F.explode("bands").alias("bucket")).distinct()
     )
     shared = slots.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = stored(slots.join(shared, "bucket"), f"{path}/members")
@@ -194,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         placed = members.withColumn("component", F.col("node"))
         if components is not None:
             placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        found = stored(confirmed(candidates(placed, turn), classes, sets, percent), f"{path}/links-{turn}")
+        found = stored(confirmed(candidates(placed, turn, percent), sets, percent), f"{path}/links-{turn}")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -217,18 +219,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough.  Pairs whose
-    sizes alone rule that out are dropped before their sets are fetched."""
-    size = classes.select("node", "size")
-    near = (
-        pairs.join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b")
-        .filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    )
-    both = F.size(F.array_intersect("set_a", "set_b"))
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    both = F.col("both")
     return (
-        near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        .withColumn("both", both)
-        .filter(100 * F.col("both") >= percent * (F.col("size_a") + F.col("size_b") - F.col("both")))
+        pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        .withColumn("both", F.size(F.array_intersect("set_a", "set_b")))
+        .filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both))
         .select("a", "b")
     )
