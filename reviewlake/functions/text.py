@@ -70,8 +70,9 @@ def review_length(text: Column | str) -> Column:
 
 
 # Text that is nothing but markup and ASCII white space: exactly the text
-# that silver cleaning turns into ''.
-ONLY_MARKUP_AND_SPACE = r"^(?:\s|<[^>]+>)*$"
+# that silver cleaning turns into ''.  The repetition is possessive, so the
+# match needs no stack however long the run is.
+ONLY_MARKUP_AND_SPACE = r"\A(?:\s|<[^>]+>)*+\z"
 
 
 def cleans_to_empty(text: Column | str) -> Column:

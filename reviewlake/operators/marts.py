@@ -10,7 +10,7 @@ resolve the same way on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.features import half_up
@@ -170,7 +170,8 @@ def sentiment_profile(silver: DataFrame) -> DataFrame:
 
 def rating_share(silver: DataFrame) -> DataFrame:
     """Each rating's percentage of all reviews, highest rating first."""
-    total = silver.select(F.count(F.lit(1))).scalar()
+    # One row per rating meets here.
+    total = F.sum("review_count").over(Window.partitionBy())
     shares = silver.groupBy("rating").agg(F.count(F.lit(1)).alias("review_count")).select(
         "rating",
         "review_count",
@@ -262,7 +263,8 @@ def user_engagement(silver: DataFrame) -> DataFrame:
         tier = F.when(cond, F.lit(name)) if tier is None else tier.when(cond, F.lit(name))
         pos = len(ENGAGEMENT_TIERS) - i
         rank = F.when(cond, F.lit(pos)) if rank is None else rank.when(cond, F.lit(pos))
-    total = silver.select(F.count(F.lit(1))).scalar()
+    # One row per tier meets here.
+    total = F.sum("reviews").over(Window.partitionBy())
     tiers = (
         per_user.groupBy(tier.alias("engagement_tier"), rank.alias("tier_rank"))
         .agg(
@@ -319,14 +321,11 @@ def approx_top_products(silver: DataFrame, share: float = 0.01) -> DataFrame:
     skipped).
 
     Counts are exact: one partial-then-final count per product is as cheap
-    as a sketch here, and the threshold is a scalar subquery."""
-    total = silver.select(F.count(F.lit(1))).scalar()
-    return (
-        silver.where(F.col("asin") != "")
-        .groupBy("asin")
-        .agg(F.count(F.lit(1)).alias("approx_reviews"))
-        .where(F.col("approx_reviews") >= F.lit(share) * total)
-    )
+    as a sketch here, and the threshold is a scalar subquery over the same
+    counts, whose shuffle it shares."""
+    counts = silver.groupBy("asin").agg(F.count(F.lit(1)).alias("approx_reviews"))
+    total = counts.agg(F.sum("approx_reviews")).scalar()
+    return counts.where((F.col("asin") != "") & (F.col("approx_reviews") >= F.lit(share) * total))
 
 
 def reviewer_helpfulness(silver: DataFrame, k: int = 20) -> DataFrame:

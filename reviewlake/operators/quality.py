@@ -203,9 +203,6 @@ def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 # Kinds of declared data-quality rule.
 RULE_KINDS = ("required", "range", "min_length", "min_words")
 
-# A rules table is configuration; refuse one that is not.
-MAX_RULES = 10_000
-
 
 def rule_predicate(column: str, kind: str, min_value: float | None, max_value: float | None) -> Column:
     """Column predicate that is true for a row breaking the rule."""
@@ -230,14 +227,12 @@ def rule_violations(reviews: DataFrame, rules: DataFrame, include_disabled: bool
     """Rows breaking each applied rule, one aggregate over ``reviews``.
 
     The rules table is configuration: its rows are compiled on the driver
-    into column predicates (refusing more than ``MAX_RULES``), and all rules
+    into column predicates, and all rules
     are counted in a single pass over the reviews."""
     applied = rules if include_disabled else rules.where(F.col("enabled"))
     specs = applied.select(
         "rule_name", "column_name", "check_kind", "min_value", "max_value"
-    ).orderBy("rule_name").limit(MAX_RULES + 1).collect()
-    if len(specs) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; a rules table is configuration")
+    ).orderBy("rule_name").collect()
     if not specs:
         schema = "rule_name STRING, column_name STRING, check_kind STRING, violations BIGINT"
         return reviews.sparkSession.createDataFrame([], schema)
@@ -290,7 +285,7 @@ def require_contract(contract: DataFrame, layers: list[str] | None = None) -> No
     missing = contract.where(~F.col("present"))
     if layers is not None:
         missing = missing.where(F.col("layer").isin(*layers))
-    rows = missing.orderBy("layer", "position").select("layer", "column_name").limit(10_000).collect()
+    rows = missing.orderBy("layer", "position").select("layer", "column_name").collect()
     if rows:
         by_layer: dict[str, list[str]] = {}
         for r in rows:

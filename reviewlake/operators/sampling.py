@@ -100,21 +100,21 @@ def capped_sample(
         return rows
     cols = rows.columns
     checkpoint_root(rows.sparkSession)
-    distinct = (
-        rows.groupBy(*[F.col(f"`{c}`") for c in cols])
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_draw", unit_draw(seed, cols))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    drawn = rows.withColumn("_draw", unit_draw(seed, cols))
+    target = min(1.0, max_rows / total * (1.0 + slack) + 50.0 / total)
+    while True:
+        admitted = (
+            drawn.where(F.col("_draw") < target)
+            .groupBy("_draw", *[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        copies = admitted.agg(F.sum("_copies")).first()[0] or 0
+        if copies >= max_rows or target >= 1.0:
+            break
+        admitted.unpersist()
+        grow = max(1.0 + 4 * slack, max_rows / max(copies, 1) * (1.0 + slack))
+        target = min(1.0, target * grow + 100.0 / total)
     try:
-        target = min(1.0, max_rows / total * (1.0 + slack) + 50.0 / total)
-        while True:
-            admitted = distinct.where(F.col("_draw") < target)
-            copies = admitted.agg(F.sum("_copies")).first()[0] or 0
-            if copies >= max_rows or target >= 1.0:
-                break
-            grow = max(1.0 + 4 * slack, max_rows / max(copies, 1) * (1.0 + slack))
-            target = min(1.0, target * grow + 100.0 / total)
         order = Window.orderBy("_draw", *[F.col(f"`{c}`") for c in cols])
         before = F.coalesce(F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         take = F.least(F.col("_copies"), F.lit(max_rows) - before)
@@ -122,4 +122,4 @@ def capped_sample(
         result = chosen.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_take").cast("int"))).alias("_copy"))
         return result.drop("_copy").checkpoint(eager=True)
     finally:
-        distinct.unpersist()
+        admitted.unpersist()

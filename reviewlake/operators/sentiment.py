@@ -55,14 +55,10 @@ def remove_stop_words(tokenized: DataFrame) -> DataFrame:
     return stop_words().transform(tokenized).select("text", "tokens", "filtered")
 
 
-# The stored form of an MLlib vector (type 0 sparse, 1 dense).
-VECTOR_FIELDS = "type TINYINT, size INT, indices ARRAY<INT>, values ARRAY<DOUBLE>"
-
-
 def vector_parts(vector: str) -> Column:
-    """A vector column as its stored struct (type, size, indices, values),
-    read through its JSON form; dense vectors get every index listed."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), f"v STRUCT<{VECTOR_FIELDS}>")["v"]
+    """The indices and values that a vector column stores; dense vectors
+    (type 1) get every index listed."""
+    parsed = F.unwrap_udt(vector)
     indices = F.when(
         parsed["type"] == 1, F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
     ).otherwise(parsed["indices"])
@@ -98,18 +94,13 @@ def tf_idf(filtered: DataFrame, fit_rows: DataFrame | None = None, num_features:
 
 def label_index(rows: DataFrame, label_col: str = "sentiment_label") -> DataFrame:
     """text, the label and its index by descending frequency (ties by the
-    label's text) as a double; rows without a label are dropped.  The
-    ranking runs over the few distinct labels only; joining it back is left
-    to AQE, which broadcasts it once its measured size is known."""
+    label's text) as a double; rows without a label are dropped.  The ranked
+    labels, a handful, are one scalar value, so the texts are not moved."""
     labelled = rows.where(F.col(label_col).isNotNull())
-    freq = labelled.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-    ranked = freq.select(
-        label_col,
-        (F.row_number().over(Window.orderBy(F.desc("n"), F.col(label_col).cast("string"))) - 1)
-        .cast("double")
-        .alias("label"),
-    )
-    return labelled.join(ranked, label_col).select("text", label_col, "label")
+    name = F.col(label_col).cast("string")
+    counts = labelled.groupBy(name.alias("name")).agg((-F.count(F.lit(1))).alias("n"))
+    ranked = counts.agg(F.array_sort(F.collect_list(F.struct("n", "name")))["name"].alias("names")).scalar()
+    return labelled.select("text", label_col, (F.array_position(ranked, name) - 1).cast("double").alias("label"))
 
 
 def classifier_pipeline(

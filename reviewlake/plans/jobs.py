@@ -113,9 +113,9 @@ def bronze_to_silver(
             "duplicates_removed": input_rows - rejected - int(output_rows),
             "duplicate_keys": int(dup_keys),
         }
-        record.update(status="succeeded", input_rows=input_rows, output_rows=int(output_rows), rejected_rows=rejected)
+        record.update(status="succeeded", **result)
     except Exception as exc:
-        record.update(status="failed", error_message=str(exc)[:2000])
+        record.update(status="failed", error_message=str(exc))
         raise
     finally:
         record["finished_at"] = _now()
@@ -139,9 +139,6 @@ def read_dedup_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*BRONZE_COLUMNS, *SILVER_PARTITION_COLUMNS)
 
 
-MAX_TOUCHED_MONTHS = 100_000
-
-
 def month_filter(months) -> Column:
     """A predicate on the partition columns selecting the given (year,
     month) pairs; Spark applies it as a partition filter, so only those
@@ -168,8 +165,7 @@ def refresh_silver(
     when the rows carry ``file_name``, else they are appended.  A missing
     state is an empty one.  The touched months, a set bounded by the
     calendar, become a static partition filter on the state, so only their
-    files are read; beyond ``MAX_TOUCHED_MONTHS`` a semi-join is used
-    instead.  The state is merged with the new valid rows under the same
+    files are read.  The state is merged with the new valid rows under the same
     survivor rule, checkpointed to the shared checkpoint folder to cut the
     lineage to the files about to be replaced, and written back to state
     and silver with dynamic partition overwrite.  Returns the touched
@@ -209,18 +205,12 @@ def _fold_in(
     else:
         sinks.write_parquet(rejected, quarantine_path, mode="append")
     valid_new = with_month(tagged.where(F.col("invalid_reason").isNull()))
-    months = valid_new.select(*SILVER_PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
+    months = valid_new.select(*SILVER_PARTITION_COLUMNS).distinct().collect()
     if not months:
         return spark.createDataFrame([], "review_year INT, review_month INT")
-    state = read_dedup_state(spark, state_path) if parquet_exists(spark, state_path) else None
-    if state is None:
-        old = None
-    elif len(months) <= MAX_TOUCHED_MONTHS:
-        old = state.where(month_filter(months))
-    else:
-        old = state.join(valid_new.select(*SILVER_PARTITION_COLUMNS).distinct(), SILVER_PARTITION_COLUMNS, "left_semi")
     rows = valid_new.select(*BRONZE_COLUMNS)
-    if old is not None:
+    if parquet_exists(spark, state_path):
+        old = read_dedup_state(spark, state_path).where(month_filter(months))
         rows = old.select(*BRONZE_COLUMNS).unionByName(rows)
     merged = refine.dedup_reviews(rows)
     merged = merged.checkpoint(eager=True)
@@ -568,7 +558,7 @@ def full_run(
         try:
             detail, status = step(), "ok"
         except Exception as exc:
-            detail, status, failed = f"{type(exc).__name__}: {str(exc)[:500]}", "failed", True
+            detail, status, failed = f"{type(exc).__name__}: {exc}", "failed", True
         seconds = (dt.datetime.now(dt.timezone.utc) - t0).total_seconds()
         report.append((name, position, status, seconds, detail))
     return spark.createDataFrame(report, RUN_REPORT)

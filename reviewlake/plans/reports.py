@@ -157,7 +157,7 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
 def review_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 42) -> DataFrame:
     """A seeded, partition-independent preview of silver."""
     cols = ["asin", "rating", "rating_class", "verified_purchase", "review_year", "review_month"]
-    return sampling.seeded_sample(silver(spark, folder).select(*cols), n, seed)
+    return sampling.seeded_sample(silver(spark, folder), n, seed).select(*cols)
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:

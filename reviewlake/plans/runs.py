@@ -102,10 +102,10 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 # Training ----------------------------------------------------------------------
 
-def _trained(spark: SparkSession, folder: str, job: str):
+def _trained(spark: SparkSession, folder: str, job: str, settings: jobs.TrainingSettings | None = None):
     base = work_dir(spark, job)
     silver = _silver_on_disk(spark, folder, base)
-    return base, jobs.train_sentiment(spark, silver)
+    return base, jobs.train_sentiment(spark, silver, settings)
 
 
 def training_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,8 @@ def training_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the fitted classifier (-1 is the intercept)."""
-    _, result = _trained(spark, folder, "fit_classifier")
+    every_review = jobs.TrainingSettings(min_year=0, max_rows=0)
+    _, result = _trained(spark, folder, "fit_classifier", every_review)
     return sentiment.coefficients(result.model, spark)
 
 
@@ -152,7 +153,7 @@ def prediction_sample(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_single_csv(sample, f"{base}/predictions_sample")
     return spark.read.schema(
         "text STRING, sentiment_label INT, label DOUBLE, prediction DOUBLE, probability DOUBLE"
-    ).option("header", True).option("multiLine", True).csv(f"{base}/predictions_sample")
+    ).options(header=True, multiLine=True, **sinks.KEEP_SPACE).csv(f"{base}/predictions_sample")
 
 
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reading raw review JSON Lines.
 
 Lines are parsed with Spark's variant type (``try_parse_json``), which is
-strict JSON: single quotes, trailing commas, bare ``NaN`` and duplicate keys
-are refused.  Because the parser stops after the first complete value, each
+strict JSON: single quotes, trailing commas and bare ``NaN`` are refused; of a
+repeated field name the last value counts.  Because the parser stops after the first complete value, each
 line is parsed wrapped as a one-element array, so trailing text after the
 object also makes the line invalid.  Field types are then checked one by
 one: a field of the wrong JSON type is NULL and the row keeps the line in
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from reviewlake.schemas import BRONZE_SCHEMA
 
+# The session setting by which an object that repeats a field name keeps the
+# last one's value.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 BOM = "﻿"
 # A blank line: empty or only white space; it yields no row.
 BLANK_LINE = r"^\s*$"
@@ -41,18 +45,24 @@ def parse_lines(lines: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``_ok`` (one JSON value), ``_value`` and
     ``_obj`` (the value when it is an object).  The parse is a projection
     of its own, so later projections reuse it instead of repeating it."""
+    lines.sparkSession.conf.set(REPEATED_NAMES, "true")
+
+    def items(end: str) -> Column:
+        return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(end))), "$", "array<variant>")
+
     wrapped = lines.select(
         *keep,
         text.alias("_text"),
-        F.try_variant_get(
-            F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>"
-        ).alias("_items"),
+        items("]").alias("_items"),
+        # A line that closes the bracket itself does not hold this second item.
+        F.when(text.contains("]"), F.coalesce(F.size(items(",0]")) == 2, F.lit(False))).otherwise(True).alias("_closed"),
     )
+    single = F.col("_closed") & (F.size("_items") == 1)
     one = wrapped.select(
         *keep,
         "_text",
-        F.coalesce(F.size("_items") == 1, F.lit(False)).alias("_ok"),
-        F.when(F.size("_items") == 1, F.col("_items")[0]).alias("_value"),
+        F.coalesce(single, F.lit(False)).alias("_ok"),
+        F.when(single, F.col("_items")[0]).alias("_value"),
     )
     return one.select(
         *keep,
@@ -148,6 +158,15 @@ _TYPE_REWRITES = [
 _TYPE_NAMES = ["BIGINT", "DOUBLE", "FLOAT", "STRING", "BOOLEAN", "ARRAY", "STRUCT", "DATE", "BINARY"]
 
 
+# Up to the next number with a fraction or an exponent: strings, whole numbers
+# and all else.  Variants store 5.0 as the whole number 5, so for typing such
+# numbers are replaced by one that stays fractional.
+FRACTION = (
+    r"""\G(?<before>(?:[^"0-9-]|"(?:[^"\\]|\\.)*+"|-?+[0-9]++(?![.eE]))*+)"""
+    r"""-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"""
+)
+
+
 def _json_type_text(variant_schema: Column) -> Column:
     t = variant_schema
     for pattern, replacement in _TYPE_REWRITES:
@@ -166,7 +185,8 @@ def schema_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     aggregate, so a hot field or file does not concentrate in one task)."""
     line = F.col(line_col)
     rows = lines.where(~line.rlike(BLANK_LINE))
-    parsed = parse_lines(rows, F.regexp_replace(line, f"^{BOM}", ""), [])
+    marked = F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), FRACTION, "${before}0.5")
+    parsed = parse_lines(rows, marked, [])
     objects = parsed.where(F.col("_obj").isNotNull())
     members = F.variant_get(F.col("_obj"), "$", "map<string, variant>")
     fields = objects.select(F.explode(members)).groupBy("key").agg(

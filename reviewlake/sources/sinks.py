@@ -33,10 +33,15 @@ def write_parquet(
     writer.parquet(path)
 
 
+# CSV readers and writers otherwise trim white space and control characters.
+KEEP_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_single_csv(df: DataFrame, path: str) -> None:
     """A small result (a histogram, a capped sample) as one CSV file with a
-    header, keeping the DataFrame's order.  Not for large tables."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    header, keeping the DataFrame's order and the values as they are.  Not for
+    large tables."""
+    df.coalesce(1).write.mode("overwrite").options(header=True, **KEEP_SPACE).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
@@ -56,6 +61,8 @@ JOB_RECORD_SCHEMA = T.StructType(
         T.StructField("input_rows", T.LongType()),
         T.StructField("output_rows", T.LongType()),
         T.StructField("rejected_rows", T.LongType()),
+        T.StructField("duplicates_removed", T.LongType()),
+        T.StructField("duplicate_keys", T.LongType()),
         T.StructField("error_message", T.StringType()),
     ]
 )
