@@ -29,7 +29,7 @@ from reviewlake.llm.tables import text_or_empty
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 ID = np.dtype("<u4")
 
 
@@ -42,26 +42,55 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.made_of: dict[int, tuple[int, int] | None] = {}
 
-    def merged(self, data: bytes) -> list[int]:
-        """The encoding of a short string by merging its lowest-ranked pairs."""
+    def merged(self, data: bytes, before: int = 1 << 32) -> list[int]:
+        """The encoding of a short string by merging its lowest-ranked pairs,
+        as far as their rank is below ``before``."""
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
             rank, i = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 32), i) for i in range(len(parts) - 1))
-            if rank == 1 << 32:
+            if rank >= before:
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one; None for a byte."""
+        if token not in self.made_of:
+            data = self.tokens[token]
+            self.made_of[token] = tuple(self.merged(data, token)) if len(data) > 1 else None
+        return self.made_of[token]
+
     def may_follow(self, left: int, right: int) -> bool:
         known = self.pairs.get((left, right))
         if known is None:
             if len(self.pairs) >= 2 * REMEMBERED:
                 self.pairs.clear()
-            known = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.pairs[left, right] = known
+            known = self.pairs[left, right] = self.stay_apart(left, right)
         return known
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge ever joins the two tokens.
+
+        Merges happen in the order of rank, equal ones from the left.  Going
+        back in time, the parts that touch at the border are undone one by one;
+        each two that touched must not have merged before one of them was
+        merged away from the border.
+        """
+        left_until = right_until = 1 << 32
+        while True:
+            rank = self.ranks.get(self.tokens[left] + self.tokens[right], 1 << 32)
+            if rank < left_until and rank <= right_until and rank < 1 << 32:
+                return False
+            left_parts, right_parts = self.halves(left), self.halves(right)
+            if left_parts and (not right_parts or left > right):
+                left_until, left = left, left_parts[1]
+            elif right_parts:
+                right_until, right = right, right_parts[0]
+            else:
+                return True
+
 
 class Prefixes:
     """A byte string and the last token of each of its prefixes."""
@@ -72,11 +101,14 @@ class Prefixes:
 
     def append(self, more: bytes) -> None:
         first, self.data = len(self.data) + 1, self.data + more
-        ranks, longest, last = self.vocabulary.ranks, self.vocabulary.longest, self.last
-        for end in range(first, len(self.data) + 1):
+        data, last, longest = self.data, self.last, self.vocabulary.longest
+        rank, known, may_follow = self.vocabulary.ranks.get, self.vocabulary.pairs.get, self.vocabulary.may_follow
+        for end in range(first, len(data) + 1):
             for start in range(max(0, end - longest), end):
-                token = ranks.get(self.data[start:end])
-                if token is not None and (not start or self.vocabulary.may_follow(last[start], token)):
+                token = rank(data[start:end])
+                if token is None:
+                    continue
+                if not start or known((last[start], token)) or may_follow(last[start], token):
                     last.append(token)
                     break
             else:
