@@ -62,7 +62,8 @@ def _with_kind(docs: DataFrame, kind: str, pattern: Column, reach: int) -> DataF
     """Adds ``_<kind>``: array<struct<kind, start, end, value, digits, around>>.
 
     The text between matches gives their positions as running sums of lengths;
-    sums per block keep that fast for texts with very many matches.
+    sums per block keep that fast for texts with very many matches.  The inner
+    function gets them as one value, so they are computed once for each text.
     """
     text = F.col("_text")
     return (
@@ -72,14 +73,14 @@ def _with_kind(docs: DataFrame, kind: str, pattern: Column, reach: int) -> DataF
         .withColumn("_sum", F.expr(f"""transform(sequence(0, size(_hit) div {BLOCK}),
             b -> aggregate(slice(_width, b * {BLOCK} + 1, {BLOCK}), 0, (s, w) -> s + w))"""))
         .withColumn(f"_{kind}", F.expr(f"""
-            filter(transform(_hit, (m, i) -> named_struct(
+            filter(transform(array(struct(_gap, _width, _sum)), v -> transform(_hit, (m, i) -> named_struct(
                 'kind', '{kind}',
-                'start', aggregate(slice(_sum, 1, i div {BLOCK}), length(_gap[i]), (s, w) -> s + w)
-                    + aggregate(slice(_width, i div {BLOCK} * {BLOCK} + 1, i % {BLOCK}), 0, (s, w) -> s + w),
+                'start', aggregate(slice(v._sum, 1, i div {BLOCK}), length(v._gap[i]), (s, w) -> s + w)
+                    + aggregate(slice(v._width, i div {BLOCK} * {BLOCK} + 1, i % {BLOCK}), 0, (s, w) -> s + w),
                 'end', length(m),
                 'value', m,
                 'digits', regexp_replace(m, '[^0-9]', ''),
-                'around', concat(right(_gap[i], {reach}), ' ', left(_gap[i + 1], {reach})))),
+                'around', concat(right(v._gap[i], {reach}), ' ', left(v._gap[i + 1], {reach})))))[0],
                 x -> {CHECKS.get(kind, 'true')})"""))
         .withColumn(f"_{kind}", F.expr(f"""transform(_{kind}, x -> named_struct('kind', x.kind, 'start', x.start,
             'end', x.start + x.end, 'value', x.value, 'around', x.around))"""))
