@@ -316,6 +316,25 @@ def word_count_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
+def rating_text_length(silver: DataFrame) -> DataFrame:
+    """Mean and exact quartiles of review length in words per star rating.
+
+    Reviews are first counted per rating and length, so a rating that most
+    reviews share costs one row for each length that occurs."""
+    lengths = silver.groupBy("rating", "word_count").agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("rating").orderBy("word_count")
+    placed = lengths.select(
+        "*", F.sum("n").over(in_order).alias("upto"), F.sum("n").over(Window.partitionBy("rating")).alias("total")
+    )
+    quartiles = [
+        F.min(F.when(4 * F.col("upto") >= k * F.col("total"), F.col("word_count"))).cast("int").alias(f"p{25 * k}")
+        for k in (1, 2, 3)
+    ]
+    mean = F.sum(F.col("n") * F.col("word_count")) / F.sum("n")
+    stats = placed.groupBy("rating").agg(F.sum("n").alias("review_count"), mean.alias("mean_words"), *quartiles)
+    return order_small(stats, "rating")
+
+
 def approx_top_products(silver: DataFrame, share: float = 0.01) -> DataFrame:
     """Products drawing at least ``share`` of all silver reviews ('' asin
     skipped).

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import text as text_fns
 from reviewlake.operators import drift, marts, quality, refine, sampling
+from reviewlake.sources import landing
 from reviewlake.sources.tables import read_bronze, read_table
 
 
@@ -160,6 +161,16 @@ def review_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 42)
     return sampling.seeded_sample(silver(spark, folder), n, seed).select(*cols)
 
 
+def rating_text_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether unhappy reviewers write longer: words per review by rating."""
+    return marts.rating_text_length(silver(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, how many reviews are dated long before it landed."""
+    return landing.late_arrivals(read_table(spark, folder, "landing_lines"))
+
+
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """Exact reviews and estimated distinct reviewers per category and year."""
     return marts.approx_distinct_reviewers(silver(spark, folder))

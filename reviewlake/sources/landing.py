@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.sources.jsonl import parse_lines
+from reviewlake.sources.jsonl import jsonl_scan, parse_lines
 
 DELIVERY = ["file_name", "landed_at"]
 # Extensions the bronze zone accepts (gzip content arrives decompressed).
@@ -213,3 +213,25 @@ def read_landed(spark, zone: str) -> DataFrame:
     folder (typed as text, so a name that looks like a number stays one)."""
     raw = spark.read.schema("value STRING, source_file STRING").text(zone)
     return raw.select(F.col("source_file").alias("file_name"), F.col("value").alias("line"))
+
+
+DAY_MILLIS = 86_400_000
+FIRST_DATED = 788_918_400_000  # 1995-01-01 UTC; earlier times are defects
+
+
+def late_arrivals(lines: DataFrame) -> DataFrame:
+    """Per delivery: reviews with and without a usable date, those dated 60 to
+    364 days and 365 days or more before landing, and the greatest age in days
+    (NULL if none is dated).  Deliveries without reviews are listed too."""
+    when = F.col("timestamp")
+    landed = F.floor(F.unix_millis("landed_at") / DAY_MILLIS)
+    age = F.when(when >= FIRST_DATED, landed - F.floor(when / DAY_MILLIS)).cast("bigint")
+    reviews = jsonl_scan(lines).select(*DELIVERY, F.lit(1).alias("review"), age.alias("age"))
+    deliveries = lines.select(*DELIVERY, F.lit(None).cast("int").alias("review"), F.lit(None).cast("bigint").alias("age"))
+    return reviews.union(deliveries).groupBy(*DELIVERY).agg(
+        F.count("age").alias("dated_reviews"),
+        (F.count("review") - F.count("age")).alias("undated_reviews"),
+        F.count_if(F.col("age").between(60, 364)).alias("months_late"),
+        F.count_if(F.col("age") >= 365).alias("years_late"),
+        F.max("age").alias("oldest_days"),
+    )
