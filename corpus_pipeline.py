@@ -25,24 +25,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with the same text; one row of each that is
-    repeated."""
+    repeated.  Rows that share a doc_id but not the text are judged apart."""
     dropped = stored(
-        exact_dedup.exact_duplicates(docs).filter("not kept and doc_id is not null").select("doc_id", "keep_id"),
+        exact_dedup.exact_duplicates(docs).filter("not kept and doc_id is not null")
+        .select("doc_id", "keep_id", F.col("text_sha256").alias("_text_key")),
         work_dir(spark, "exact-copies"),
     )
-    others = docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = dropped.filter("doc_id = keep_id").select("doc_id")
+    keyed, key = docs.withColumn("_text_key", exact_dedup.text_key()), ["doc_id", "_text_key"]
+    others = keyed.join(dropped.select(*key), key, "left_anti").select(*docs.columns)
+    repeated = dropped.filter("doc_id = keep_id").select(*key)
     if repeated.isEmpty():
         return others
-    return others.union(
-        docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    )
+    return others.union(keyed.join(repeated, key, "left_semi").dropDuplicates(key).select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each component of near duplicates."""
-    dropped = near_dedup.near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each component of near duplicates.  A doc_id goes only
+    if none of its rows is to stay."""
+    judged = near_dedup.near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return docs.join(judged.filter("not kept"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

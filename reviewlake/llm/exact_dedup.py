@@ -36,10 +36,14 @@ def normalised(name: str = "text") -> Column:
     return F.regexp_replace(text_or_empty(name), WHITE_SPACE, " ")
 
 
+def text_key(name: str = "text") -> Column:
+    """SHA-256 of the normalised text in lowercase hex: equal for equal texts."""
+    return F.sha2(F.encode(normalised(name), "UTF-8"), 256)
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id, text_sha256 and the hash bits that address the directory."""
-    digest = F.sha2(F.encode(normalised(), "UTF-8"), 256)
-    return docs.select("doc_id", digest.alias("text_sha256")).withColumn(
+    return docs.select("doc_id", text_key().alias("text_sha256")).withColumn(
         "hash", F.conv(F.substring("text_sha256", 1, KEY_BITS // 4), 16, 10).cast("long")
     )
 

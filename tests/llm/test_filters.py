@@ -149,3 +149,12 @@ def test_copies_leave_the_pipeline(spark, small):
     once = corpus_pipeline.drop_exact_copies(spark, rows, small)
     assert sorted(r.doc_id for r in once.collect()) == [0, 2, 3, 4]
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, once, small).collect()) == [0, 3, 4]
+
+
+def test_rows_that_share_an_id_leave_only_by_their_own_text(spark, small):
+    long = [" ".join(f"{w}{i}" for i in range(60)) for w in ("first", "second")]
+    rows = spark.createDataFrame([(3, long[0]), (5, long[0]), (5, long[1]), (5, long[1].replace(" ", "\n"))], "doc_id long, text string")
+    once = corpus_pipeline.drop_exact_copies(spark, rows, small)
+    assert sorted((r.doc_id, r.text.split()[0]) for r in once.collect()) == [(3, "first0"), (5, "second0")]
+    near = corpus_pipeline.drop_near_copies(spark, rows, small)
+    assert near.filter(F.col("text").startswith("second")).count() > 0
