@@ -102,9 +102,12 @@ def _words(text: Column) -> Column:
 def revealing_terms(docs: DataFrame, path: str, limits: Disclosure) -> DataFrame | None:
     """(doc_id, terms): the revealing terms that each document holds, or None
     if there are none.  Counts cover all of ``docs``."""
+    # An outer explode: for a plain one, Spark adds a filter on the array's size,
+    # which would run all patterns once more.
     mentions = stored(
         _with_values(docs.select("doc_id", "text"), limits.reach)
-        .select("doc_id", F.explode("_spans").alias("s")).select("doc_id", "s.value", "s.around"),
+        .select("doc_id", F.explode_outer("_spans").alias("s")).filter("s is not null")
+        .select("doc_id", "s.value", "s.around"),
         f"{path}/mentions",
     )
     values = (
@@ -123,7 +126,7 @@ def revealing_terms(docs: DataFrame, path: str, limits: Disclosure) -> DataFrame
     if near.isEmpty():
         return None
     total = docs.count()
-    held = docs.select("doc_id", F.explode(_words(text_or_empty())).alias("term"))
+    held = docs.select("doc_id", F.explode_outer(_words(text_or_empty())).alias("term"))
     counts = held.join(near.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
     together = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_value") * F.col("n_term")))
     terms = stored(
