@@ -167,10 +167,15 @@ def write_landed(landed: DataFrame, zone: str) -> None:
     """Write landed lines as text, one folder per source file.  Only the
     folders of files in this batch are replaced (dynamic partition
     overwrite); other landed files stay.  A large file may be written by
-    several tasks: the rebalance splits it rather than funnel it to one."""
+    several tasks: the rebalance splits it rather than funnel it to one.
+    Each written part holds its lines in the order of the source file."""
+    # With a name that can't be null, the writer keeps this order as it is.
+    name = F.coalesce("file_name", F.lit(""))
     (
-        landed.select(F.col("line").alias("value"), F.col("file_name").alias("source_file"))
+        landed.select(F.col("line").alias("value"), "line_no", name.alias("source_file"))
         .hint("rebalance", "source_file")
+        .sortWithinPartitions("source_file", "line_no")
+        .select("value", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")

@@ -124,6 +124,16 @@ def test_land_latest_delivery_and_replace_only_its_folder(spark):
     assert not any(d.startswith("source_file=z") for d in os.listdir(zone))
 
 
+def test_landed_parts_keep_the_order_of_lines(spark):
+    zone = tempfile.mkdtemp(prefix="reviewlake-zone-")
+    texts = [str(i) for i in range(3000)]
+    both = lines_df(spark, texts, "x.jsonl", T0).unionByName(lines_df(spark, texts, "y.jsonl", T0))
+    landing.write_landed(both.orderBy(F.xxhash64("line", "file_name")), zone)
+    parts = [os.path.join(d, f) for d, _, files in os.walk(zone) for f in files if f.startswith("part-")]
+    found = [[int(line) for line in open(part)] for part in parts]
+    assert sum(map(len, found)) == 6000 and all(lines == sorted(lines) for lines in found)
+
+
 def test_ingest_keeps_earlier_passing_delivery(spark):
     good = lines_df(spark, ['{"rating": 1}'], "x.jsonl", T0)
     bad = lines_df(spark, ["{"], "x.jsonl", T1)
