@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.features import half_up
+from reviewlake.operators.sentiment import tokenizer
 
 
 def _avg2(col: str = "rating") -> Column:
@@ -370,3 +371,56 @@ def category_monthly_trends(silver: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("review_count"), _avg2().alias("average_rating"))
         .orderBy(F.asc_nulls_first("category"), "review_year", "review_month")
     )
+
+
+def verified_by_category(silver: DataFrame) -> DataFrame:
+    """Share of verified purchases and mean rating per category and year."""
+    reviews = F.count(F.lit(1))
+    return silver.groupBy("category", "review_year").agg(
+        reviews.alias("review_count"),
+        (F.count_if("verified_purchase") / reviews).alias("verified_share"),
+        F.avg("rating").alias("average_rating"),
+    )
+
+
+def complaint_terms(silver: DataFrame, k: int = 20) -> DataFrame:
+    """Per category, the k terms whose share among negative reviews exceeds
+    their share among positive ones the most; ties go by term.
+
+    Each review also counts once without a term, which gives the category's
+    totals in the same aggregation.  Gaps are ranked as whole numbers: within a
+    category all shares have the same two denominators."""
+    judged = silver.where(F.col("sentiment_label").isin(0, 1))
+    tokens = tokenizer().transform(judged.select("category", "sentiment_label", F.col("text").alias("text_in")))
+    terms = F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))
+    counts = (
+        tokens.select("category", "sentiment_label", F.explode(terms).alias("term"))
+        .groupBy("category", "term")
+        .agg(
+            F.count_if(F.col("sentiment_label") == 0).alias("negative_reviews"),
+            F.count_if(F.col("sentiment_label") == 1).alias("positive_reviews"),
+            F.bool_or(F.col("term").isNull()).alias("is_total"),
+        )
+    )
+    totals = counts.where("is_total").select(
+        F.col("category").alias("of"), F.col("negative_reviews").alias("n"), F.col("positive_reviews").alias("p")
+    )
+    whole = {c: F.col(c).cast("decimal(18,0)") for c in ("negative_reviews", "positive_reviews", "n", "p")}
+    gap = whole["negative_reviews"] * whole["p"] - whole["positive_reviews"] * whole["n"]
+    best_first = Window.partitionBy("category").orderBy(F.desc("gap"), "term")
+    return (
+        counts.where("not is_total")
+        .join(totals.where("n > 0 and p > 0"), F.col("category").eqNullSafe(F.col("of")))
+        .withColumn("gap", gap)
+        .where("gap > 0")
+        .withColumn("term_rank", F.row_number().over(best_first))
+        .where(F.col("term_rank") <= k)
+        .select(
+            "category",
+            "term_rank",
+            "term",
+            "negative_reviews",
+            "positive_reviews",
+            (F.col("negative_reviews") / F.col("n") - F.col("positive_reviews") / F.col("p")).alias("share_gap"),
+        )
+    )

@@ -171,6 +171,16 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return landing.late_arrivals(read_table(spark, folder, "landing_lines"))
 
 
+def verified_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Verified-purchase share and mean rating per category and year."""
+    return marts.verified_by_category(silver(spark, folder))
+
+
+def complaint_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """What unhappy customers write about: terms typical of negative reviews."""
+    return marts.complaint_terms(silver(spark, folder), k)
+
+
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """Exact reviews and estimated distinct reviewers per category and year."""
     return marts.approx_distinct_reviewers(silver(spark, folder))

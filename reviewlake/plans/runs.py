@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import quality, refine, sentiment
-from reviewlake.plans import jobs
+from reviewlake.plans import jobs, maintenance
 from reviewlake.schemas import LAYER_SCHEMAS
 from reviewlake.session import work_dir
 from reviewlake.sources import catalog, jsonl, landing, sinks
@@ -296,3 +296,43 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
     landed reviews, gate, analyse and train; one row per stage."""
     base = work_dir(spark, "full_run")
     return jobs.full_run(spark, _lines(spark, folder), read_bronze(spark, folder), base)
+
+
+# Maintenance -----------------------------------------------------------------------
+
+def delivery_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered files in order of arrival; what each one added."""
+    base = work_dir(spark, "delivery_load")
+    return maintenance.load_deliveries(spark, read_table(spark, folder, "review_deliveries"), base)
+
+
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected reviews whose only fault was a value of the wrong JSON type."""
+    return maintenance.repair_quarantine(spark, _lines(spark, folder), work_dir(spark, "quarantine_repair"))
+
+
+def schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields in which later deliveries differ from the first one's schema."""
+    return maintenance.schema_changes(spark, _lines(spark, folder), work_dir(spark, "schema_changes"))
+
+
+def erase_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all layers, then delete the reviewers who asked for erasure."""
+    base = work_dir(spark, "erase_reviewers")
+    sinks.write_parquet(read_bronze(spark, folder), f"{base}/bronze")
+    stored = spark.read.parquet(f"{base}/bronze")
+    jobs.bronze_to_silver(spark, stored, f"{base}/silver", f"{base}/quarantine")
+    return maintenance.erase_reviewers(
+        spark,
+        read_table(spark, folder, "erasure_requests"),
+        f"{base}/bronze",
+        f"{base}/quarantine",
+        f"{base}/silver",
+        f"{base}/gold",
+    )
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Two versions of the sentiment model on the same held-out reviews."""
+    base = work_dir(spark, "model_comparison")
+    return maintenance.compare_models(spark, _silver_on_disk(spark, folder, base), base)

@@ -12,8 +12,11 @@ the line.  Everything runs in the JVM, one pass, no Python.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.schemas import BRONZE_SCHEMA
 
@@ -176,6 +179,13 @@ def _json_type_text(variant_schema: Column) -> Column:
     return t
 
 
+def _typed_objects(rows: DataFrame, line: Column, keep: list[str]) -> DataFrame:
+    """The lines that hold one JSON object, as a map from field to value."""
+    marked = F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), FRACTION, "${before}0.5")
+    objects = parse_lines(rows, marked, keep).where(F.col("_obj").isNotNull())
+    return objects.select(*keep, F.variant_get(F.col("_obj"), "$", "map<string, variant>").alias("members"))
+
+
 def schema_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Each top-level field of the JSON objects among ``lines`` with the type
     inferred over all its non-null values, and the number of rows a scan of
@@ -185,11 +195,7 @@ def schema_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     aggregate, so a hot field or file does not concentrate in one task)."""
     line = F.col(line_col)
     rows = lines.where(~line.rlike(BLANK_LINE))
-    marked = F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), FRACTION, "${before}0.5")
-    parsed = parse_lines(rows, marked, [])
-    objects = parsed.where(F.col("_obj").isNotNull())
-    members = F.variant_get(F.col("_obj"), "$", "map<string, variant>")
-    fields = objects.select(F.explode(members)).groupBy("key").agg(
+    fields = _typed_objects(rows, line, []).select(F.explode("members")).groupBy("key").agg(
         F.schema_of_variant_agg("value").alias("vtype")
     )
     row_count = rows.select(F.count(F.lit(1))).scalar()
@@ -198,3 +204,34 @@ def schema_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
         _json_type_text(F.col("vtype")).alias("data_type"),
         row_count.alias("row_count"),
     )
+
+
+def delivery_fields(lines: DataFrame, delivery: list[str]) -> DataFrame:
+    """The fields of each delivery with their types, as ``schema_profile`` infers
+    them from its lines alone.  A row without a field stands for empty objects;
+    a delivery without objects has no row."""
+    members = _typed_objects(lines, F.col("line"), delivery).select(*delivery, F.explode_outer("members"))
+    types = members.groupBy(*delivery, "key").agg(F.schema_of_variant_agg("value").alias("vtype"))
+    return types.select(*delivery, F.col("key").alias("field"), _json_type_text(F.col("vtype")).alias("data_type"))
+
+
+# Metadata of a saved field: its type as SQL text.
+TYPE_TEXT = "type_text"
+
+
+def save_schema(fields: DataFrame, path: str) -> None:
+    """Write (field, data_type) rows as one schema, nested fields included, in
+    the JSON form that Spark reads."""
+    schema = T.StructType(
+        [
+            T.StructField(r.field, T.DataType.fromDDL(r.data_type), metadata={TYPE_TEXT: r.data_type})
+            for r in fields.orderBy("field").collect()
+        ]
+    )
+    spark = fields.sparkSession
+    spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_schema(spark: SparkSession, path: str) -> T.StructType:
+    """A saved schema, ready for ``spark.read.schema``."""
+    return T.StructType.fromJson(json.loads(spark.read.text(path).first().value))
