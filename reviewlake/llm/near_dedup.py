@@ -12,7 +12,10 @@
    partner of the bucket's centre, so candidates grow with the number of
    members.  Further turns with other centres look for links between the
    components found so far, until a turn finds none.
-4. A candidate pair is linked only if the full shingle sets agree enough.
+4. Centres may all be unlike the members that are alike.  So the documents
+   whose buckets still hold several components are joined by the rarest
+   shingles of their full sets, which finds every link that is left.
+5. A candidate pair is linked only if the full shingle sets agree enough.
 
 Texts with equal sets are one class from the start, so any number of copies
 costs one member.
@@ -36,6 +39,7 @@ SHINGLE_WORDS = 5
 BAND_ROWS = 6
 BANDS = 40
 BINS = BAND_ROWS * BANDS
+POSTINGS = 1000  # holders of one shingle that a join task gets at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -160,6 +164,55 @@ def candidates(members: DataFrame, turn: int, percent: int) -> DataFrame:
     )
 
 
+def prefixes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """node, size, component, shingle and rest: the first shingles of each
+    document that shares a bucket with another component.
+
+    All sets are put in one order: shingles held by a single component, then
+    the others from rare to common.  Two sets that are similar enough share one
+    of their first ``size - least overlap + 1`` shingles.  Those of a single
+    component can't link two, so they are counted but not returned.  ``rest``
+    is how many of the set's shingles come no earlier than this one.
+    """
+    span = (F.min("component") < F.max("component")).alias("several")
+    mixed = members.groupBy("bucket").agg(span).filter("several").select("bucket")
+    open_sets = (
+        members.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+        .join(sets.toDF("node", "shingles"), "node")
+        .select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    )
+    common = open_sets.groupBy("shingle").agg(F.count("*").alias("n"), span).filter("several").select("shingle", "n")
+    return (
+        open_sets.join(common, "shingle")
+        .groupBy("node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("order"))
+        .withColumn("held", F.size("order"))
+        .withColumn("length", F.expr(f"held - ({percent} * size + 99) div 100 + 1"))
+        .filter("length > 0")
+        .select("node", "component", "size", "held", F.posexplode(F.expr("slice(order, 1, int(length))")).alias("at", "s"))
+        .select("node", "component", "size", "s.shingle", (F.col("held") - F.col("at")).alias("rest"))
+    )
+
+
+def remaining(first: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of different components that share one of
+    their ``prefixes`` and may be similar enough.  The holders of a common
+    shingle are dealt to several tasks."""
+    shared = (
+        first.groupBy("shingle")
+        .agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("several"))
+        .filter("several").select("shingle", F.expr(f"int(n div {POSTINGS} + 1)").alias("parts"))
+    )
+    held = first.join(shared, "shingle")
+    one = held.withColumn("part", F.expr("int(pmod(xxhash64(node), parts))")).alias("x")
+    other = held.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).alias("y")
+    return (
+        one.join(other, ["shingle", "part"])
+        .filter("x.node < y.node and x.component <> y.component")
+        .filter(f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size)")
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -191,16 +244,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .dropDuplicates(["doc_id"]),
         f"{path}/sets",
     )
-    links, components, turn = None, None, 0
+    links, components, turn, last = None, None, 0, False
     while True:
         placed = members.withColumn("component", F.col("node"))
         if components is not None:
             placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        found = stored(confirmed(candidates(placed, turn, percent), sets, percent), f"{path}/links-{turn}")
-        if found.isEmpty():
+        if last:
+            pairs = remaining(stored(prefixes(placed, sets, percent), f"{path}/prefixes"), percent)
+        else:
+            pairs = candidates(placed, turn, percent)
+        found = stored(confirmed(pairs, sets, percent), f"{path}/links-{turn}")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links, f"{path}/components-{turn}")
+        elif not last:
+            last, turn = True, turn + 1
+            continue
+        if last:
             break
-        links = found if links is None else links.union(found)
-        components = connected_components(links, f"{path}/components-{turn}")
         turn += 1
     named = classes.select("set_key", "node")
     if components is None:

@@ -68,8 +68,16 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(spark):
-    rows = corpus()
+def family():
+    """Made-up texts around one long passage: most add much of their own, and
+    only those that add little are near duplicates of each other."""
+    passage = " ".join(f"common{i}" for i in range(84))
+    return [(i, f"{passage} " + " ".join(f"own{i}x{k}" for k in range(16 if i < 175 else 5))) for i in range(200)]
+
+
+@pytest.mark.parametrize("make", [corpus, family])
+def test_near_duplicates(spark, make):
+    rows = make()
     sets = {i: shingles(t) for i, t in rows}
     parent = {i: i for i in sets}
     def find(i):
