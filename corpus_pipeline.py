@@ -40,9 +40,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each component of near duplicates.  A doc_id goes only
-    if none of its rows is to stay."""
-    judged = near_dedup.near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    """One document of each component of texts that agree by 80 percent or
+    more.  A doc_id goes only if none of its rows is to stay."""
+    judged = near_dedup.near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.max("kept").alias("kept"))
     return docs.join(judged.filter("not kept"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -151,6 +151,12 @@ def test_copies_leave_the_pipeline(spark, small):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, once, small).collect()) == [0, 3, 4]
 
 
+def test_texts_that_agree_by_four_fifths_are_near_copies(spark, small):
+    words = [f"word{i}" for i in range(104)]
+    rows = docs(spark, [" ".join(words), " ".join(words[:94] + [f"new{i}" for i in range(10)])])  # 90 of 110 shingles
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, rows, small).collect()] == [0]
+
+
 def test_rows_that_share_an_id_leave_only_by_their_own_text(spark, small):
     long = [" ".join(f"{w}{i}" for i in range(60)) for w in ("first", "second")]
     rows = spark.createDataFrame([(3, long[0]), (5, long[0]), (5, long[1]), (5, long[1].replace(" ", "\n"))], "doc_id long, text string")
