@@ -63,27 +63,36 @@ def tokens() -> Column:
     return F.array_distinct(F.filter(words, lambda w: (F.length(w) > 1) & ~w.rlike("^[0-9]+$")))
 
 
-def mined_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8, min_urls: int = 30
-) -> DataFrame:
-    """(tokens, confidence, support) of the combinations that mean "blocked".
-
-    ``labelled`` has host, path and blocked.  ``min_support`` is the share of
-    labelled URLs that must hold the combination and be blocked, which also
-    bounds how many frequent tokens there can be; in a small table it is at
-    least ``min_urls`` of them, since a few cases prove nothing.  A rule is pruned if a part
-    of its tokens makes an as reliable rule.
+def mined_rules(labelled: DataFrame, min_confidence: float = 0.8, min_urls: int = 30) -> DataFrame:
+    """(tokens, confidence) of the combinations that mean "blocked".
+
+    ``labelled`` has host, path and blocked.  At least ``min_urls`` blocked URLs
+    must hold the combination, however large the table is.  Single tokens are
+    counted first.  FP-growth then combines only those that are frequent enough
+    and not reliable alone: no combination with another token could block a
+    further URL.  A rule is pruned if a part of its tokens makes an as reliable
+    rule.
     """
-    items = F.when(F.col("blocked"), F.array_append(tokens(), F.lit(BLOCKED))).otherwise(tokens())
-    baskets = labelled.filter("blocked is not null").select(items.alias("items"))
-    count = baskets.count()
-    if count < min_urls:
-        return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / count), minConfidence=min_confidence).fit(baskets)
-    found = (
-        model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCKED)))
-        .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+    known = labelled.filter("blocked is not null").select(F.monotonically_increasing_id().alias("id"), "blocked", tokens().alias("own"))
+    held = known.select("id", "blocked", F.explode("own").alias("token"))
+    frequent = (
+        held.groupBy("token").agg(F.count_if("blocked").alias("n"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
+        .filter(F.col("n") >= min_urls)
+    )
+    found = frequent.filter(F.col("confidence") >= min_confidence).select(F.array("token").alias("tokens"), "confidence")
+    baskets = (
+        held.join(frequent.filter(F.col("confidence") < min_confidence).select("token"), "token")
+        .groupBy("id", "blocked").agg(F.collect_list("token").alias("items"))
+        .select(F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items"))
     )
+    count = baskets.count()
+    if count >= min_urls:
+        # Half a URL less, so that rounding can't ask for one more.
+        model = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / count, minConfidence=min_confidence).fit(baskets)
+        found = found.union(
+            model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCKED)))
+            .select(F.array_sort("antecedent"), "confidence")
+        )
     # A shorter rule shares its first token with every rule that contains it.
     shorter = found.select(F.col("tokens")[0].alias("token"), F.col("tokens").alias("part"), F.col("confidence").alias("c"))
     needless = (

@@ -110,6 +110,12 @@ def test_mined_url_rules(spark):
     assert [r.tokens for r in mined.collect()] == [["pills"]]
 
 
+def test_few_bad_pages_make_a_rule_in_a_large_table(spark):
+    host = "case when id < 35 then 'bad.org' when id < 75 then 'odd.mix.org' when id < 200 then 'odd.org' when id < 300 then 'mix.org' else 'fine.org' end"
+    labelled = spark.range(30_000).selectExpr(f"{host} as host", "'/' as path", "id < 75 as blocked")
+    assert sorted(r.tokens for r in url_rules.mined_rules(labelled).collect()) == [["bad"], ["mix", "odd"]]
+
+
 def test_bad_host_takes_its_documents(spark):
     good = " ".join(f"word{i}" for i in range(80))
     rows = [(i, good if i % 10 == 0 else "same line\n" * 60, "bad") for i in range(40)]
