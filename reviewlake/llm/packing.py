@@ -25,6 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructType
 
 from reviewlake.llm.byte_bpe import ID, SPLIT_PATTERN, SpacedChunks
 from reviewlake.llm.tables import text_or_empty
@@ -179,3 +180,36 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, limits
         packed,
         f"doc_id {kind}, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long",
     )
+
+
+def pack_examples(examples: DataFrame, limits: Limits | None = None) -> DataFrame:
+    """``examples`` with sequence_id and offset, each example's place.
+
+    Takes ``token_ids`` and ``loss_mask`` (arrays of one length; null counts as
+    empty), as chat formatting gives them, and keeps all columns.  Examples are
+    never cut: one that breaks a limit by itself stays, with a null place.
+    """
+    limits = limits or Limits()
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() * TASK_SEQUENCES
+        for batch in batches:
+            for first in range(0, batch.num_rows, BLOCK_EXAMPLES):
+                block = batch.slice(first, BLOCK_EXAMPLES)
+                tokens = np.array([len(t.values) if t.is_valid else 0 for t in block.column("token_ids")])
+                loss = np.array([m.values.true_count if m.is_valid else 0 for m in block.column("loss_mask")])
+                fits = np.flatnonzero((tokens <= limits.tokens) & (loss <= limits.loss_tokens))
+                ids, offsets = [None] * len(tokens), [None] * len(tokens)
+                for sequence in pack(tokens[fits], loss[fits], limits):
+                    offset = 0
+                    for p in sequence:
+                        ids[fits[p.example]], offsets[fits[p.example]] = next_id, offset
+                        offset += p.length
+                    next_id += 1
+                yield pa.RecordBatch.from_arrays(
+                    [*block.columns, pa.array(ids, pa.int64()), pa.array(offsets, pa.int64())],
+                    [*block.schema.names, "sequence_id", "offset"],
+                )
+
+    schema = StructType([*examples.schema.fields]).add("sequence_id", LongType()).add("offset", LongType())
+    return examples.mapInArrow(packed, schema)

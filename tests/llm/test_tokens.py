@@ -129,3 +129,17 @@ def test_conversations_read_back(spark, monkeypatch):
         assert found[conv].turns_sha256 == hashlib.sha256(turns_text.encode()).hexdigest()
         assert (found[conv].loss_chars, found[conv].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
     assert queries.formatted_conversations(turns.limit(0)).count() == 0
+
+
+def test_examples_are_packed_by_their_own_loss_counts(spark):
+    sizes = [(10, 6), (10, 6), (10, 1), (10, 1), (21, 1), (12, 11), (0, 0)]  # tokens, tokens that bear loss
+    rows = [(i, list(range(n)), [k < loss for k in range(n)]) for i, (n, loss) in enumerate(sizes)] + [(7, None, None)]
+    frame = spark.createDataFrame(rows, "conv_id long, token_ids array<int>, loss_mask array<boolean>").coalesce(1)
+    found = packing.pack_examples(frame, packing.Limits(tokens=20, segments=3, loss_tokens=10)).collect()
+    assert [(r.conv_id, r.token_ids, r.loss_mask) for r in found] == rows
+    assert [r.conv_id for r in found if r.sequence_id is None] == [4, 5]
+    for sequence in {r.sequence_id for r in found} - {None}:
+        held = sorted((r for r in found if r.sequence_id == sequence), key=lambda r: (r.offset, len(r.token_ids or [])))
+        assert len(held) <= 3 and sum(sum(r.loss_mask or []) for r in held) <= 10
+        assert sum(len(r.token_ids or []) for r in held) <= 20
+        assert all(a.offset + len(a.token_ids or []) == b.offset for a, b in zip(held, held[1:]))
