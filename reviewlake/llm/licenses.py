@@ -1,7 +1,9 @@
 """Which licence applies to each file of a source tree.
 
-Licence files, and each line of all other files, are compared with licence
-templates by the cosine of their sparse TF-IDF vectors.  Document frequencies
+An SPDX tag states a file's licence outright.  Otherwise each line of a file,
+and each passage as long as a template, across line breaks and comment signs,
+is compared with licence templates by the cosine of their sparse TF-IDF
+vectors.  Document frequencies
 are counted over the whole corpus, for the templates' terms only, so what is
 kept of them is bounded by the templates.  A file without a licence of its own
 takes that of the licence file in the nearest directory above it, found by
@@ -15,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,10 @@ from pyspark.sql import functions as F
 from reviewlake.llm.tables import stored, text_or_empty
 from reviewlake.session import work_dir
 
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License"
+    " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+)
 # Statements as they stand in file headers and licence files.
 TEMPLATES = {
     "Apache-2.0": [
@@ -36,7 +43,12 @@ TEMPLATES = {
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3",
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        GNU_HEADER.format("General Public", "3"),
     ],
+    "GPL-2.0": [GNU_HEADER.format("General Public", "2")],
+    "LGPL-3.0": [GNU_HEADER.format("Lesser General Public", "3")],
+    "LGPL-2.1": [GNU_HEADER.format("Lesser General Public", "2.1")],
+    "AGPL-3.0": [GNU_HEADER.format("Affero General Public", "3")],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
@@ -47,6 +59,8 @@ TEMPLATES = {
 }
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)?")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
+SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({SPDX_ID}(?: (?:AND|OR|WITH) {SPDX_ID})*)")
 SIMILAR = 0.75
 
 
@@ -60,7 +74,7 @@ class Templates:
     def __init__(self, templates: dict[str, list[str]], found: dict[str, int], documents: int) -> None:
         self.rare = math.log(documents + 1) + 1
         self.idf = {t: math.log((documents + 1) / (found.get(t, 0) + 1)) + 1 for t in vocabulary(templates)}
-        self.names, self.by_term = [], {}
+        self.names, self.by_term, self.passages = [], {}, []
         for name, texts in templates.items():
             for text in texts:
                 vector = {t: n * self.idf[t] for t, n in Counter(terms(text)).items()}
@@ -68,6 +82,7 @@ class Templates:
                 for term, weight in vector.items():
                     self.by_term.setdefault(term, []).append((len(self.names), weight / length))
                 self.names.append(name)
+                self.passages.append(({t: w / length for t, w in vector.items()}, len(terms(text))))
 
     def nearest(self, text: str) -> tuple[float, str | None]:
         """The highest cosine and its licence; terms that no template has
@@ -82,6 +97,28 @@ class Templates:
         best = max(dots, default=0.0)
         return (best / math.sqrt(square), self.names[dots.index(best)]) if best else (0.0, None)
 
+    def nearest_passage(self, text: str, least: float) -> tuple[float, str | None]:
+        """The highest cosine, from ``least`` on, of a passage as long as some
+        template, and its licence.
+
+        Running sums bound the cosines of all passages from above: they count a
+        repeated term's square too low.  Only passages whose bound is high
+        enough get a vector.
+        """
+        found, best = terms(text), (0.0, None)
+        weights = np.array([self.idf.get(t, self.rare) for t in found])
+        squares = np.concatenate([[0.0], np.cumsum(weights**2)])
+        for shares, size in self.passages:
+            size = min(size, len(found))
+            sums = np.concatenate([[0.0], np.cumsum(weights * np.array([shares.get(t, 0.0) for t in found]))])
+            bounds = (sums[size:] - sums[:-size]) / np.sqrt(squares[size:] - squares[:-size]) + 1e-9
+            high = np.flatnonzero(bounds >= least)
+            for at in high[np.argsort(-bounds[high], kind="stable")]:
+                if bounds[at] < max(least, best[0]):
+                    break
+                best = max(best, self.nearest(" ".join(found[at : at + size])), key=lambda x: x[0])
+        return best
+
 
 def vocabulary(templates: dict[str, list[str]]) -> set[str]:
     return {t for texts in templates.values() for text in texts for t in terms(text)}
@@ -125,9 +162,7 @@ def own_licences(files: DataFrame, templates: dict[str, list[str]], similar: flo
         for batch in batches:
             found = []
             for text, whole in zip(batch.column("text"), batch.column("is_licence_file"), strict=True):
-                lines = text.as_py().split("\n")
-                passages = [text.as_py(), *lines] if whole.as_py() else lines
-                found.append(max((model.nearest(p) for p in passages if _promising(p)), default=(0.0, None), key=lambda x: x[0]))
+                found.append(_statement(text.as_py(), whole.as_py(), model, similar))
             names = [name if cosine >= similar else None for cosine, name in found]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "path", "is_licence_file")), pa.array(names, pa.string()),
@@ -142,6 +177,18 @@ def own_licences(files: DataFrame, templates: dict[str, list[str]], similar: flo
     ).mapInArrow(scan, f"doc_id {kind}, path string, is_licence_file boolean, own string, similarity double")
 
 
+def _statement(text: str, whole: bool, model: Templates, similar: float) -> tuple[float, str | None]:
+    """The similarity and licence of the text's clearest statement; ``whole``
+    also compares the text as one."""
+    if not _promising(text):
+        return 0.0, None
+    if tag := SPDX.search(text):
+        return 1.0, re.sub(r"(-only|-or-later|\+)(?![\w.-])", "", tag[1])
+    lines = [text, *text.split("\n")] if whole else text.split("\n")
+    best = max((model.nearest(p) for p in lines if _promising(p)), default=(0.0, None), key=lambda x: x[0])
+    return max(best, model.nearest_passage(text, max(similar, best[0])), key=lambda x: x[0])
+
+
 def _promising(passage: str) -> bool:
     """Whether the passage can be a statement: it names a licence, or grants
     permission or redistribution.  Saves a vector for each line of prose."""

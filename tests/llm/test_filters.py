@@ -140,6 +140,26 @@ def test_licences_are_inherited(spark):
     }
 
 
+def test_licence_notices_may_run_over_lines(spark):
+    gnu = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    texts = {
+        "MIT": """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights""",
+        "BSD-3-Clause": """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are met:""",
+        "GPL-3.0": gnu, "GPL-2.0": gnu.replace("version 3", "version 2"),
+        "LGPL-3.0": "/* SPDX-License-Identifier: LGPL-3.0-or-later */", "MIT OR ISC": "# SPDX-License-Identifier: MIT OR ISC\ncode",
+    }
+    files = [(name, "a.c", f"/* Some program\n{text}\n */\nint main() {{}}") for name, text in texts.items()]
+    files += [(f"none{i}", "b.c", "these words are about a river\n" * 9) for i in range(20)]
+    found = licenses.scan_licences(spark.createDataFrame(files, "doc_id string, path string, text string"))
+    assert {r.doc_id: r.licence for r in found.collect() if r.licence} == {name: name for name in texts}
+
+
 @pytest.mark.parametrize("name", ["small", "odd"])
 def test_pipeline(spark, request, name):
     packed = corpus_pipeline.run(spark, request.getfixturevalue(name))
