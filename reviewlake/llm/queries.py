@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from reviewlake.llm import (
     byte_bpe,
     chat_format,
+    conversation_repair,
     exact_dedup,
+    filter_audit,
     host_rules,
     near_dedup,
     packing,
     private_data,
     quality_classifier,
     url_rules,
+    vector_search,
 )
 
 QUALITY_THRESHOLD = 0.7
@@ -132,3 +135,33 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Each conversation's template text and loss mask, read back as digests."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
     return chat_format.read_back(chat_format.format_conversations(conversations, vocabulary), vocabulary)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language in every order."""
+    return filter_audit.filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def conversation_repairs(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation named in ``ids`` (conv_id),
+    those without any turn included, with a digest of the repaired turns."""
+    report, turns = conversation_repair.repaired(conversations)
+    digests = conversation_repair.conversation_digests(turns)
+    same = "{0}.conv_id <=> {1}.conv_id"
+    counts = ["gaps", *conversation_repair.FAULTS, "illegal", "cost"]
+    return (
+        ids.distinct().alias("i")
+        .join(report.alias("r"), F.expr(same.format("i", "r")), "left")
+        .join(digests.alias("d"), F.expr(same.format("i", "d")), "left")
+        .select(
+            "i.conv_id", *[F.coalesce(f"r.{c}", F.lit(0)).cast("long").alias(c) for c in counts],
+            F.coalesce("r.audit", F.lit("")).alias("audit"),
+            F.coalesce("d.repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+        )
+    )
