@@ -69,9 +69,11 @@ def verified_flag(verified_purchase: Column | str) -> Column:
 
 def review_date(timestamp_ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond time, by day arithmetic
-    (independent of the session time zone).  NULL in, NULL out."""
-    ts = _col(timestamp_ms)
-    days = (ts - F.pmod(ts, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)
+    (independent of the session time zone).  NULL for NULL and for times whose
+    day is beyond the range of an INT."""
+    ts, day = _col(timestamp_ms), F.lit(MS_PER_DAY)
+    # Whole division rounds towards zero, so a time before 1970 may need a day less.
+    days = F.call_function("div", ts, day) - F.when(ts % day < 0, 1).otherwise(0)
     return F.date_from_unix_date(days.try_cast("int"))
 
 

@@ -9,6 +9,7 @@ UDF, and then applies the same built-in regular expressions.
 from __future__ import annotations
 
 import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -36,10 +37,30 @@ def clean_text(text: Column | str) -> Column:
     return F.lower(F.trim(t))
 
 
+NUMERIC_REFERENCE = re.compile(r"&#(?:[xX]0*([0-9a-fA-F]+)|0*([0-9]+));?")
+
+
+def _plain_number(reference: re.Match) -> str:
+    """The character of a reference that ``html.unescape`` drops although HTML5
+    decodes it (a control or non-character), or that it can't read for its length."""
+    digits = reference[1] or reference[2]
+    if len(digits) > 7:
+        return "\ufffd"
+    number = int(digits, 16 if reference[1] else 10)
+    control = 0 < number < 0x20 and number != 0x0D or number == 0x7F
+    unassigned = 0xFDD0 <= number <= 0xFDEF or (number & 0xFFFE == 0xFFFE and number <= 0x10FFFF)
+    return chr(number) if control or unassigned else reference[0]
+
+
+def decoded(text: str) -> str:
+    """``text`` with its character references decoded as HTML5 does in text."""
+    return html.unescape(NUMERIC_REFERENCE.sub(_plain_number, text))
+
+
 @F.pandas_udf(T.StringType())
 def decode_html_entities(text: pd.Series) -> pd.Series:
     """Decode named, decimal and hex character references as HTML5 does."""
-    return text.map(lambda s: html.unescape(s) if isinstance(s, str) and "&" in s else s)
+    return text.map(lambda s: decoded(s) if isinstance(s, str) and "&" in s else s)
 
 
 def clean_text_entities(text: Column | str, lowercase: bool = True) -> Column:

@@ -65,3 +65,52 @@ def max_drift(drift: DataFrame, baseline: DataFrame) -> DataFrame:
         .join(worst, "histogram", "left")
         .select("histogram", F.coalesce("max_abs_delta", F.lit(0)).cast("bigint").alias("max_abs_delta"))
     )
+
+
+# Lengths and votes over time -----------------------------------------------------------
+
+SKETCHED = ["word_count", "helpful_vote"]
+SKETCH_SIZE = 4096  # rank error well below 0.5 percent; smaller months are exact
+BASE_MONTHS = 12
+
+
+def month_sketches(silver: DataFrame) -> DataFrame:
+    """Per month: its reviews and a quantile sketch of each measure.  Sketches of
+    further reviews of the same month may be kept beside these; readers merge them."""
+    return silver.groupBy("review_year", "review_month").agg(
+        F.count("*").alias("review_count"),
+        *[F.kll_sketch_agg_bigint(F.col(m).cast("bigint"), F.lit(SKETCH_SIZE)).alias(m) for m in SKETCHED],
+    )
+
+
+def length_vote_drift(sketches: DataFrame) -> DataFrame:
+    """Each month's median and 95th percentile of review length and helpful votes,
+    beside those of the twelve months before it, from stored ``month_sketches``."""
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("month").agg(
+            F.sum("review_count").alias("review_count"), *[F.kll_merge_agg_bigint(m).alias(m) for m in SKETCHED]
+        )
+
+    def quantile(side: str, measure: str, share: float, name: str) -> Column:
+        return F.kll_sketch_get_quantile_bigint(F.col(f"{side}.{measure}"), F.lit(share)).alias(name)
+
+    month = F.col("review_year") * 12 + F.col("review_month") - 1
+    months = merged(sketches.withColumn("month", month))
+    later = F.explode(F.sequence(F.col("month") + 1, F.col("month") + BASE_MONTHS))
+    base = merged(months.select(later.alias("month"), "review_count", *SKETCHED))
+    both = months.alias("m").join(base.alias("b"), "month", "left")
+    rows = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.floor(F.col("month") / 12).cast("int").alias("review_year"),
+            (F.pmod(F.col("month"), F.lit(12)) + 1).cast("int").alias("review_month"),
+            F.col("m.review_count").alias("review_count"),
+            quantile("m", measure, 0.5, "p50"),
+            quantile("m", measure, 0.95, "p95"),
+            F.coalesce("b.review_count", F.lit(0)).alias("base_count"),
+            quantile("b", measure, 0.5, "base_p50"),
+            quantile("b", measure, 0.95, "base_p95"),
+        )
+        for measure in SKETCHED
+    ]
+    return both.select(F.inline(F.array(*rows)))

@@ -10,11 +10,14 @@ resolve the same way on every run.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.features import half_up
 from reviewlake.operators.sentiment import tokenizer
+from reviewlake.sources.landing import FIRST_DATED
 
 
 def _avg2(col: str = "rating") -> Column:
@@ -424,3 +427,55 @@ def complaint_terms(silver: DataFrame, k: int = 20) -> DataFrame:
             (F.col("negative_reviews") / F.col("n") - F.col("positive_reviews") / F.col("p")).alias("share_gap"),
         )
     )
+
+
+# Subtotals and cohorts --------------------------------------------------------------
+
+CUBE_DIMENSIONS = ["category", "review_year", "verified_purchase", "rating_class"]
+
+
+def review_cube(silver: DataFrame) -> DataFrame:
+    """Reviews, ratings, votes and reviewers for every combination of the dimensions,
+    with all subtotals; ``grouped_by`` names the dimensions of a row.
+
+    Silver is read and totalled per reviewer once.  The subtotals are made of these
+    totals, so distinct reviewers need no expansion of the reviews themselves."""
+    dims = CUBE_DIMENSIONS
+    per_reviewer = silver.groupBy(*dims, "user_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("rating"), F.sum("helpful_vote").alias("votes")
+    )
+    # Bit i, from the left, is set where dimension i is not grouped by.
+    bits = [F.when(F.shiftright(F.col("_set"), len(dims) - 1 - i).bitwiseAND(1) == 0, name) for i, name in enumerate(dims)]
+    subtotals = [s for n in range(len(dims) + 1) for s in combinations(dims, n)]
+    return (
+        per_reviewer.groupingSets([(*[F.col(d) for d in s], F.col("user_id")) for s in subtotals], *dims, "user_id")
+        .agg(F.grouping_id().alias("_id"), F.sum("n").alias("n"), F.sum("rating").alias("rating"), F.sum("votes").alias("votes"))
+        .withColumn("_set", F.shiftright("_id", 1))
+        .groupBy("_set", *dims)
+        .agg(
+            F.sum("n").alias("review_count"),
+            (F.sum("rating") / F.sum("n")).alias("average_rating"),
+            F.sum("votes").alias("helpful_votes"),
+            F.count("*").alias("reviewers"),
+        )
+        .select(
+            F.concat_ws(",", *bits).alias("grouped_by"), *dims, "review_count", "average_rating", "helpful_votes", "reviewers"
+        )
+    )
+
+
+def reviewer_retention(silver: DataFrame) -> DataFrame:
+    """Per year of first review and year since: the reviewers who wrote again.
+    Reviews without a reviewer, or dated before 1995 by a defect, are left out."""
+    active = silver.where((F.col("user_id") != "") & (F.col("review_ts") >= FIRST_DATED)).select("user_id", "review_year").distinct()
+    first = active.groupBy("user_id").agg(F.min("review_year").alias("cohort_year"))
+    years = (
+        active.join(first, "user_id")
+        .groupBy("cohort_year", (F.col("review_year") - F.col("cohort_year")).alias("years_since"))
+        .agg(F.count("*").alias("active_reviewers"))
+    )
+    cohorts = years.where("years_since = 0").select("cohort_year", F.col("active_reviewers").alias("cohort_reviewers"))
+    return years.join(cohorts, "cohort_year").select(
+        "cohort_year", "years_since", "cohort_reviewers", "active_reviewers",
+        (F.col("active_reviewers") / F.col("cohort_reviewers")).alias("retention"),
+    )

@@ -158,9 +158,38 @@ def completeness(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def failed_checks(bronze_rows: Column, silver_rows: Column, defects: dict[str, Column]) -> Column:
+    """The checks that fail the quality gate, as an array of (check_name,
+    failing_rows, message): an empty layer, or any silver defect."""
+    def check(name: str, failed: Column, rows: Column, message: Column) -> Column:
+        found = F.struct(
+            F.lit(name).alias("check_name"), rows.cast("bigint").alias("failing_rows"), message.alias("message")
+        )
+        return F.when(failed, found)
+
+    none = F.lit(0)
+    checks = [
+        check("empty_bronze", bronze_rows == 0, none, F.lit("raw_reviews table is empty")),
+        check("empty_silver", silver_rows == 0, none, F.lit("cleaned_reviews table is empty")),
+    ]
+    for name, rows in defects.items():
+        what = "invalid ratings" if name == "invalid_rating" else f"rows for {name}"
+        checks.append(check(name, rows > 0, rows, F.concat(F.lit("cleaned_reviews contains "), rows, F.lit(f" {what}"))))
+    return F.array_compact(F.array(*checks))
+
+
+def gate_failures(bronze: DataFrame, candidate: DataFrame) -> DataFrame:
+    """One row per check that ``candidate`` fails as silver of ``bronze``."""
+    defects = _silver_defects()
+    counts = candidate.agg(F.count(F.lit(1)).alias("_rows"), *[count.alias(name) for name, count in defects.items()])
+    bronze_rows = bronze.select(F.count(F.lit(1))).scalar()
+    return counts.select(F.inline(failed_checks(bronze_rows, F.col("_rows"), {name: F.col(name) for name in defects})))
+
+
 def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The quality gate's one-row report.  Only silver defects or an empty
-    layer fail it; bronze defects are reported, never fatal."""
+    layer fail it, each named in ``failed_checks``; bronze defects are
+    reported, never fatal."""
     raw = _raw_defects()
     b = bronze.select(
         F.struct(
@@ -175,28 +204,26 @@ def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     s = silver.select(
         F.struct(
             F.count(F.lit(1)).alias("valid"),
-            silver_checks["invalid_rating"].alias("clean_invalid_rating"),
-            sum((v for v in silver_checks.values()), F.lit(0)).alias("defects"),
+            *[count.alias(name) for name, count in silver_checks.items()],
         )
     ).scalar()
     dup = duplicate_key_count_column(bronze)
     report = scalar_row(bronze, b=b, s=s, d=dup)
     total = F.col("b.total")
     valid = F.col("s.valid")
-    status = F.when(
-        (total == 0) | (valid == 0) | (F.col("s.defects") > 0), F.lit("failed")
-    ).otherwise(F.lit("passed"))
+    failed = failed_checks(total, valid, {name: F.col(f"s.{name}") for name in silver_checks})
     return report.select(
         total.alias("total_records"),
         valid.alias("valid_records"),
         F.greatest(total - valid, F.lit(0)).alias("invalid_records"),
         F.col("b.null_review_text").alias("null_review_text"),
         F.col("b.invalid_rating").alias("invalid_rating"),
-        F.col("s.clean_invalid_rating").alias("clean_invalid_rating"),
+        F.col("s.invalid_rating").alias("clean_invalid_rating"),
         F.col("d").alias("duplicate_records"),
         F.col("b.invalid_timestamp").alias("invalid_timestamp"),
         F.col("b.negative_helpful_vote").alias("negative_helpful_vote"),
-        status.alias("status"),
+        F.when(F.size(failed) > 0, "failed").otherwise("passed").alias("status"),
+        failed.alias("failed_checks"),
     )
 
 

@@ -18,14 +18,16 @@ UNIT = float(2**53)
 MIN_SPLIT_ROWS = 20
 
 
-def content_hash(seed: int, columns: list[str]) -> Column:
-    """Seeded 64-bit hash of the named columns."""
-    return F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in columns])
+def content_hash(seed: int, columns: list[str], purpose: str | None = None) -> Column:
+    """Seeded 64-bit hash of the named columns; another ``purpose`` gives an
+    independent one."""
+    named = [F.lit(purpose)] if purpose else []
+    return F.xxhash64(*named, F.lit(seed), *[F.col(f"`{c}`") for c in columns])
 
 
-def unit_draw(seed: int, columns: list[str]) -> Column:
-    """A uniform draw in [0, 1) determined by the seed and the row."""
-    return F.pmod(content_hash(seed, columns), F.lit(2**53)).cast("double") / F.lit(UNIT)
+def unit_draw(seed: int, columns: list[str], purpose: str | None = None) -> Column:
+    """A uniform draw in [0, 1) determined by the seed, the row and the purpose."""
+    return F.pmod(content_hash(seed, columns, purpose), F.lit(2**53)).cast("double") / F.lit(UNIT)
 
 
 def training_frame(silver: DataFrame, include_neutral: bool = False) -> DataFrame:
@@ -100,7 +102,8 @@ def capped_sample(
         return rows
     cols = rows.columns
     checkpoint_root(rows.sparkSession)
-    drawn = rows.withColumn("_draw", unit_draw(seed, cols))
+    # A draw of its own: rows chosen by the split's would all fall on its train side.
+    drawn = rows.withColumn("_draw", unit_draw(seed, cols, "sample"))
     target = min(1.0, max_rows / total * (1.0 + slack) + 50.0 / total)
     while True:
         admitted = (

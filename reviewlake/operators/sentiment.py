@@ -19,9 +19,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from reviewlake.operators.running import running
 
 TOKEN_GAPS = r"\W+"
 NUM_FEATURES = 2048
@@ -141,6 +143,11 @@ def coefficients(model: PipelineModel, spark) -> DataFrame:
     return spark.createDataFrame(values, "feature INT, coefficient DOUBLE")
 
 
+def positive_probability() -> Column:
+    """The positive class's part of a model's ``probability`` vector."""
+    return vector_to_array(F.col("probability"))[1]
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with ``prediction`` and the positive-class ``probability`` as a
     double; every row is scored, NULL text as no tokens."""
@@ -149,7 +156,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(
         *keep,
         F.col("prediction"),
-        vector_to_array(F.col("probability"))[1].alias("probability"),
+        positive_probability().alias("probability"),
     )
 
 
@@ -199,6 +206,49 @@ def roc_auc(predictions: DataFrame) -> float:
     return float(evaluator.evaluate(scores))
 
 
+def roc_curve(predictions: DataFrame) -> DataFrame:
+    """One point of the ROC curve per distinct score: a review counts as predicted
+    positive if its score is at least ``threshold``.
+
+    Scores are totalled in ranges from the greatest down, so no task sorts them all."""
+    positive, negative = F.col("label") == 1, F.col("label") == 0
+    scored = predictions.select("label", (-F.col("probability")).alias("falling"))
+    steps = running(
+        scored, [], "falling", {"p": F.when(positive, 1).otherwise(0), "n": F.when(negative, 1).otherwise(0)}
+    )
+    totals = predictions.select(F.struct(F.count_if(positive).alias("p"), F.count_if(negative).alias("n"))).scalar()
+    points = steps.select(
+        (F.lit(0.0) - F.col("falling")).alias("threshold"),
+        (F.col("p") + F.col("p_before")).cast("bigint").alias("true_positives"),
+        (F.col("n") + F.col("n_before")).cast("bigint").alias("false_positives"),
+    )
+    return points.select(
+        "*",
+        F.try_divide("true_positives", totals["p"]).alias("true_positive_rate"),
+        F.try_divide("false_positives", totals["n"]).alias("false_positive_rate"),
+    )
+
+
+CALIBRATED = "calibrated_probability"
+
+
+def calibrated(model: PipelineModel, held_back: DataFrame) -> PipelineModel:
+    """``model`` with one more stage that corrects its positive-class probability, by
+    isotonic regression on rows (text, sentiment_label) that it was not fitted on."""
+    correction = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", predictionCol=CALIBRATED)
+    return PipelineModel([*model.stages, correction.fit(model.transform(with_label(held_back)))])
+
+
+def calibration_error(scored: DataFrame, column: str) -> Column:
+    """How far sums of probabilities are from the positive rows (``sentiment_label``)
+    in ten equal ranges of ``column``, as a share of all rows."""
+    bucket = F.least(F.floor(F.col(column) * 10), F.lit(9))
+    ranges = scored.groupBy(bucket.alias("bucket")).agg(
+        F.abs(F.sum(column) - F.count_if(F.col("sentiment_label") == 1)).alias("gap"), F.count("*").alias("n")
+    )
+    return ranges.select(F.sum("gap") / F.sum("n")).scalar()
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -22,6 +22,7 @@ from reviewlake.operators import marts, quality, refine, sampling, sentiment
 from reviewlake.operators.rules import invalid_reason
 from reviewlake.schemas import (
     BRONZE_COLUMNS,
+    BRONZE_SCHEMA,
     QUARANTINE_SCHEMA,
     SILVER_PARTITION_COLUMNS,
     SILVER_SCHEMA,
@@ -297,18 +298,20 @@ def summary_stats_report(spark: SparkSession, silver: DataFrame, out_dir: str) -
 QUALITY_REPORT_SCHEMA = (
     "total_records BIGINT, valid_records BIGINT, invalid_records BIGINT, null_review_text BIGINT, "
     "invalid_rating BIGINT, clean_invalid_rating BIGINT, duplicate_records BIGINT, invalid_timestamp BIGINT, "
-    "negative_helpful_vote BIGINT, status STRING"
+    "negative_helpful_vote BIGINT, status STRING, "
+    "failed_checks ARRAY<STRUCT<check_name: STRING, failing_rows: BIGINT, message: STRING>>"
 )
 
 
 def quality_gate(spark: SparkSession, bronze: DataFrame, silver: DataFrame, report_path: str, fail: bool = True) -> DataFrame:
-    """Write the quality report as JSON, then raise ``QualityGateError`` if
-    it failed (and ``fail``).  Returns the written report."""
+    """Write the quality report as JSON, then raise ``QualityGateError`` with
+    every failed check if it failed (and ``fail``).  Returns the written report."""
     sinks.write_json(quality.quality_report(bronze, silver), report_path, single_file=True)
     report = spark.read.schema(QUALITY_REPORT_SCHEMA).json(report_path)
-    status = report.first()["status"]
-    if fail and status != "passed":
-        raise QualityGateError(f"quality gate failed; report at {report_path}")
+    found = report.first()
+    if fail and found.status != "passed":
+        reasons = "; ".join(check.message for check in found.failed_checks)
+        raise QualityGateError(f"quality gate failed: {reasons}; report at {report_path}")
     return report
 
 
@@ -526,7 +529,10 @@ def full_run(
         return f"tables {catalog.DATABASE}.{catalog.RAW_TABLE}, {state['table']}"
 
     def transform():
+        # Written once, since the transform and the quality gate read them several times.
         landed = jsonl.parse_review_lines(landing.read_landed(spark, zone)).select(*BRONZE_COLUMNS)
+        sinks.write_parquet(landed, f"{base}/landed_reviews")
+        landed = spark.read.schema(BRONZE_SCHEMA).parquet(f"{base}/landed_reviews")
         bronze = landed if base_bronze is None else base_bronze.select(*BRONZE_COLUMNS).unionByName(landed)
         state["bronze"] = bronze
         counts = bronze_to_silver(

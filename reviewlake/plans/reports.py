@@ -286,3 +286,22 @@ def training_frame(spark: SparkSession, folder: str, include_neutral: bool = Fal
 def train_test_split(spark: SparkSession, folder: str, fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """Training rows tagged train or test by a seeded draw."""
     return sampling.train_test_split(sampling.training_frame(silver(spark, folder)), fraction, seed)
+
+
+def review_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews by category, year, purchase flag and rating class with all subtotals."""
+    return marts.review_cube(silver(spark, folder))
+
+
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reviewers of each year come back in later ones."""
+    return marts.reviewer_retention(silver(spark, folder))
+
+
+def gate_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check of the quality gate that silver fails, and that bronze would fail
+    if it were taken for silver uncleaned."""
+    raw = bronze(spark, folder)
+    candidates = {"silver": refine.silver_reviews(raw), "uncleaned": raw.withColumnRenamed("timestamp", "review_ts")}
+    failures = [quality.gate_failures(raw, rows).select(F.lit(name).alias("candidate"), "*") for name, rows in candidates.items()]
+    return failures[0].union(failures[1])

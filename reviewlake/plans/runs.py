@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators import quality, refine, sentiment
-from reviewlake.plans import jobs, maintenance
-from reviewlake.schemas import LAYER_SCHEMAS
+from reviewlake.operators import copies, drift, history, quality, refine, sentiment
+from reviewlake.plans import jobs, maintenance, models, storage
+from reviewlake.schemas import BRONZE_COLUMNS, LAYER_SCHEMAS
 from reviewlake.session import work_dir
 from reviewlake.sources import catalog, jsonl, landing, sinks
 from reviewlake.sources.tables import read_bronze, read_table
@@ -75,7 +75,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "quality_gate")
     bronze = read_bronze(spark, folder)
     silver = _silver_on_disk(spark, folder, base)
-    return jobs.quality_gate(spark, bronze, silver, f"{base}/quality_report")
+    return jobs.quality_gate(spark, bronze, silver, f"{base}/quality_report").drop("failed_checks")
 
 
 def business_insights_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,3 +336,59 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Two versions of the sentiment model on the same held-out reviews."""
     base = work_dir(spark, "model_comparison")
     return maintenance.compare_models(spark, _silver_on_disk(spark, folder, base), base)
+
+
+def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the model, then evaluate the saved one on the held-out reviews;
+    the points of its ROC curve."""
+    base = work_dir(spark, "model_evaluation")
+    result = jobs.training_run(spark, _silver_on_disk(spark, folder, base), f"{base}/training")
+    return models.evaluate_model(spark, f"{base}/training/model", result.test_predictions, f"{base}/evaluation")
+
+
+def calibrate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out reviews with the model's probability and the corrected one."""
+    base = work_dir(spark, "calibrate_model")
+    return models.calibrate_model(spark, _silver_on_disk(spark, folder, base), f"{base}/calibrated")
+
+
+def review_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of product and reviewer before each review, stored as a
+    feature table."""
+    base = work_dir(spark, "review_history")
+    sinks.write_parquet(history.review_history(_silver_on_disk(spark, folder, base)), f"{base}/review_history")
+    return spark.read.parquet(f"{base}/review_history")
+
+
+def length_vote_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Review lengths and votes of each month beside the year before it, from one
+    stored summary per month."""
+    base = work_dir(spark, "length_vote_drift")
+    sinks.write_parquet(drift.month_sketches(_silver_on_disk(spark, folder, base)), f"{base}/month_sketches")
+    return drift.length_vote_drift(spark.read.parquet(f"{base}/month_sketches"))
+
+
+def copied_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Long texts that several reviewers posted, over bronze and the deliveries."""
+    delivered = jsonl.jsonl_scan(read_table(spark, folder, "review_deliveries")).select(*BRONZE_COLUMNS)
+    return copies.copied_reviews(refine.silver_reviews(read_bronze(spark, folder).unionByName(delivered)))
+
+
+def linked_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reviewers who reviewed many of the same products."""
+    return copies.linked_reviewers(refine.silver_reviews(read_bronze(spark, folder)))
+
+
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that drew many reviews in quick succession."""
+    return history.review_bursts(_silver_on_disk(spark, folder, work_dir(spark, "review_bursts")))
+
+
+def quarantine_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rejected rows of all delivered lines, then expire old ones as of the
+    latest delivery."""
+    path, lines = f"{work_dir(spark, 'quarantine_retention')}/quarantine", _lines(spark, folder)
+    rejected = refine.tag_reviews_keyed(jsonl.jsonl_scan(lines), landing.DELIVERY).where("invalid_reason is not null")
+    storage.write_dated_quarantine(rejected, path)
+    as_of = lines.agg(F.max("landed_at")).first()[0]
+    return storage.expire_quarantine(spark, path, as_of)

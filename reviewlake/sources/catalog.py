@@ -35,7 +35,7 @@ def create_raw_table(spark: SparkSession, landed_dir: str, database: str = DATAB
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({ddl(BRONZE_SCHEMA)}) USING json "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quote(landed_dir)}"
+        f"OPTIONS (recursiveFileLookup 'true', lineSep '\\n') LOCATION {_quote(landed_dir)}"
     )
     return name
 

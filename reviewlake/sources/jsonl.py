@@ -140,7 +140,7 @@ def jsonl_scan(lines: DataFrame) -> DataFrame:
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines files (plain or gzip) under ``path`` as bronze rows with
     ``file_name`` and ``corrupt_record``."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     lines = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     return parse_review_lines(lines)
 

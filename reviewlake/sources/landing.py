@@ -216,7 +216,8 @@ def ingest_report(lines: DataFrame, sample_size: int = SAMPLE_SIZE) -> tuple[Dat
 def read_landed(spark, zone: str) -> DataFrame:
     """Landed lines as (file_name, line), the file name taken from its
     folder (typed as text, so a name that looks like a number stays one)."""
-    raw = spark.read.schema("value STRING, source_file STRING").text(zone)
+    # Only a newline ends a line: a carriage return may stand inside one.
+    raw = spark.read.schema("value STRING, source_file STRING").text(zone, lineSep="\n")
     return raw.select(F.col("source_file").alias("file_name"), F.col("value").alias("line"))
 
 

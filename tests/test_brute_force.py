@@ -166,13 +166,11 @@ def test_heavy_hitters_within_bound(spark, odd):
 
 def test_review_sample_is_reproducible_and_from_silver(spark, odd):
     a = reports.review_sample(spark, odd).collect()
-    b = sampling.seeded_sample(
-        refine.silver_reviews(read_bronze(spark, odd).repartition(3)).select(
-            "asin", "rating", "rating_class", "verified_purchase", "review_year", "review_month"
-        ),
-        20,
-        42,
-    ).collect()
+    b = (
+        sampling.seeded_sample(refine.silver_reviews(read_bronze(spark, odd).repartition(3)), 20, 42)
+        .select("asin", "rating", "rating_class", "verified_purchase", "review_year", "review_month")
+        .collect()
+    )
     assert len(a) == 20 and sorted(map(repr, a)) == sorted(map(repr, b))
 
 

@@ -45,6 +45,10 @@ def test_clean_text_entities_decodes_first(spark):
         "string",
     )
     assert got == ["a & b", "big deal", "x", "'quoted'", "", "", "mixed case"]
+    controls = ["a&#11;b", "a&#x1;b", "a&#0;b", "a&#128;b", "a&#xFFFF;b", f"a&#{'9' * 5000};b", "a&#0065;b", "&amp;#11;"]
+    assert apply(spark, clean_text_entities, controls, "string") == [
+        "a b", "a\x01b", "a\ufffdb", "a€b", "a\uffffb", "a\ufffdb", "aab", "&#11;"
+    ]
 
 
 def test_usable_text(spark):
@@ -78,10 +82,10 @@ def test_verified_flag(spark):
 def test_review_date_is_utc_day_arithmetic(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        got = apply(spark, review_date, [1693526400000, 1693526399999, -1, 0, None], "bigint")
+        got = apply(spark, review_date, [1693526400000, 1693526399999, -1, 0, None, -(2**63), 2**63 - 1], "bigint")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == [dt.date(2023, 9, 1), dt.date(2023, 8, 31), dt.date(1969, 12, 31), dt.date(1970, 1, 1), None]
+    assert got == [dt.date(2023, 9, 1), dt.date(2023, 8, 31), dt.date(1969, 12, 31), dt.date(1970, 1, 1), None, None, None]
 
 
 def test_empty_after_cleaning_shortcut_agrees_with_cleaning(spark):

@@ -124,6 +124,14 @@ def test_land_latest_delivery_and_replace_only_its_folder(spark):
     assert not any(d.startswith("source_file=z") for d in os.listdir(zone))
 
 
+def test_landed_lines_may_hold_a_carriage_return(spark, tmp_path):
+    lines = ['{"rating": 5,\r "asin": "A"}', '{"rating": 4}\r']
+    landing.write_landed(lines_df(spark, lines), str(tmp_path / "zone"))
+    landed = landing.read_landed(spark, str(tmp_path / "zone"))
+    assert sorted(r.line for r in landed.collect()) == sorted(lines)
+    assert {(r.rating, r.asin) for r in jsonl.parse_review_lines(landed).collect()} == {(5.0, "A"), (4.0, None)}
+
+
 def test_landed_parts_keep_the_order_of_lines(spark):
     zone = tempfile.mkdtemp(prefix="reviewlake-zone-")
     texts = [str(i) for i in range(3000)]
