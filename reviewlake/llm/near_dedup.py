@@ -9,9 +9,7 @@
    bucket.  At a similarity of 0.85 two documents miss each other in all
    bands with a probability below 1e-8.
 3. A bucket yields stars instead of all pairs: each member is a candidate
-   partner of the bucket's centre, so candidates grow with the number of
-   members.  Further turns with other centres look for links between the
-   components found so far, until a turn finds none.
+   partner of ``CENTRES`` members only, so candidates grow with their number.
 4. Centres may all be unlike the members that are alike.  So the documents
    whose buckets still hold several components are joined by the rarest
    shingles of their full sets, which finds every link that is left.
@@ -24,6 +22,7 @@ costs one member.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +30,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.components import connected_components
 from reviewlake.llm.tables import stored, text_or_empty
+from reviewlake.operators.components import connected_components
 from reviewlake.session import work_dir
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 6
 BANDS = 40
 BINS = BAND_ROWS * BANDS
+CENTRES = 2
 POSTINGS = 1000  # holders of one shingle that a join task gets at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,23 +143,27 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidates(members: DataFrame, turn: int, percent: int) -> DataFrame:
+def candidates(members: DataFrame, draw: int, percent: int) -> DataFrame:
     """Distinct pairs (a, b), a < b, of a bucket's members and its centre, as
-    far as they belong to different components and their sizes allow a link.
+    far as they belong to different components (``x`` and ``y``) and their sizes
+    allow a link.
 
-    ``members`` has bucket, node, size and component.  The first turn's centre
-    is the bucket's smallest node; later turns draw one in an order of the
+    ``members`` has bucket, node, size and component.  The first centre
+    is the bucket's smallest node; others are drawn in an order of the
     bucket's own.  Minima are combined before the shuffle, whatever the
     bucket's size.
     """
-    order = F.xxhash64("bucket", "node", F.lit(turn)) if turn else F.col("node")
+    order = F.xxhash64("bucket", "node", F.lit(draw)) if draw else F.col("node")
     member = F.struct("node", "size", "component")
     centres = members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), member.alias("c")))["c"].alias("c"))
     return (
         members.join(centres, "bucket")
         .filter("component <> c.component")
         .filter(100 * F.least("size", "c.size") >= percent * F.greatest("size", "c.size"))
-        .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"))
+        .select(
+            F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"),
+            F.least("component", "c.component").alias("x"), F.greatest("component", "c.component").alias("y"),
+        )
         .distinct()
     )
 
@@ -194,8 +198,8 @@ def prefixes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def remaining(first: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of different components that share one of
-    their ``prefixes`` and may be similar enough.  The holders of a common
+    """Distinct pairs (a, b), a < b, of different components (``x`` and ``y``) that
+    share one of their ``prefixes`` and may be similar enough.  The holders of a common
     shingle are dealt to several tasks."""
     shared = (
         first.groupBy("shingle")
@@ -209,7 +213,10 @@ def remaining(first: DataFrame, percent: int) -> DataFrame:
         one.join(other, ["shingle", "part"])
         .filter("x.node < y.node and x.component <> y.component")
         .filter(f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size)")
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        .select(
+            F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("x"), F.col("y.component").alias("y")
+        )
+        .distinct()
     )
 
 
@@ -244,30 +251,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .dropDuplicates(["doc_id"]),
         f"{path}/sets",
     )
-    links, components, turn, last = None, None, 0, False
-    while True:
-        placed = members.withColumn("component", F.col("node"))
-        if components is not None:
-            placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if last:
-            pairs = remaining(stored(prefixes(placed, sets, percent), f"{path}/prefixes"), percent)
-        else:
-            pairs = candidates(placed, turn, percent)
-        found = stored(confirmed(pairs, sets, percent), f"{path}/links-{turn}")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links, f"{path}/components-{turn}")
-        elif not last:
-            last, turn = True, turn + 1
-            continue
-        if last:
-            break
-        turn += 1
-    named = classes.select("set_key", "node")
-    if components is None:
-        named = named.withColumn("component", F.col("node"))
-    else:
-        named = named.join(components, "node", "left")
+    placed = members.withColumn("component", F.col("node"))
+    stars = reduce(DataFrame.union, [candidates(placed, draw, percent) for draw in range(CENTRES)]).distinct()
+    placed = merged(placed, stored(confirmed(stars, sets, percent), f"{path}/star-links"), f"{path}/stars")
+    first = stored(prefixes(placed, sets, percent), f"{path}/prefixes")
+    placed = merged(placed, stored(confirmed(remaining(first, percent), sets, percent), f"{path}/last-links"), f"{path}/last")
+    named = classes.select("set_key", "node").join(placed.select("node", "component").distinct(), "node", "left")
     return (
         signed.select("doc_id", "n_shingles", "set_key")
         .join(named, "set_key", "left")
@@ -280,12 +269,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
+def merged(placed: DataFrame, links: DataFrame, path: str) -> DataFrame:
+    """``placed`` after joining the components that ``links`` connects.  Only the
+    components are looked at again, not their documents."""
+    joined = connected_components(links.toDF("a", "b"), path).toDF("component", "now")
+    return stored(
+        placed.join(joined, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now"),
+        f"{path}/placed",
+    )
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The components x and y of the pairs whose full shingle sets are similar enough."""
     both = F.col("both")
     return (
         pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         .withColumn("both", F.size(F.array_intersect("set_a", "set_b")))
         .filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both))
-        .select("a", "b")
+        .select("x", "y").distinct()
     )

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewlake.sources.tables import stored
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` as Parquet and read back.
-
-    This cuts the lineage: a lost executor costs a re-read of shared files,
-    not a second run of everything before.
-    """
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "text_or_empty"]
 
 
 def text_or_empty(name: str = "text") -> Column:
