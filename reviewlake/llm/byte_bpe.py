@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -41,6 +42,11 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
+        # Finds all tokens that end at each byte; its letters stand for bytes.
+        self.endings = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.made_of: dict[int, tuple[int, int] | None] = {}
 
@@ -93,39 +99,44 @@ class Vocabulary:
 
 
 class Prefixes:
-    """A byte string and the last token of each of its prefixes."""
+    """A byte string with the last token of each of its prefixes and its length."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b"") -> None:
-        self.vocabulary, self.data, self.last = vocabulary, b"", [-1]
+        self.vocabulary, self.data, self.last, self.lengths = vocabulary, b"", [-1], [0]
         self.append(data)
 
     def append(self, more: bytes) -> None:
-        first, self.data = len(self.data) + 1, self.data + more
-        data, last, longest = self.data, self.last, self.vocabulary.longest
-        rank, known, may_follow = self.vocabulary.ranks.get, self.vocabulary.pairs.get, self.vocabulary.may_follow
-        for end in range(first, len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = rank(data[start:end])
-                if token is None:
+        last, lengths = self.last, self.lengths
+        known, may_follow = self.vocabulary.pairs.get, self.vocabulary.may_follow
+        done, self.data = len(self.data), self.data + more
+        seen = max(0, done + 1 - self.vocabulary.longest)
+        for at, (token, length) in self.vocabulary.endings.iter(self.data[seen:].decode("latin-1")):
+            end = seen + at + 1
+            if end <= done:
+                continue
+            if length < end:
+                pair = last[end - length], token
+                follows = known(pair)
+                if not (follows or (follows is None and may_follow(*pair))):
                     continue
-                if not start or known((last[start], token)) or may_follow(last[start], token):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"no token ends the prefix of {end} bytes; the vocabulary lacks a byte")
+            last.append(token)
+            lengths.append(length)
+            done = end
+        if len(last) != len(self.data) + 1:
+            raise ValueError("some prefix has no last token; the vocabulary lacks a byte")
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of bytes ``start`` to ``end``; what lies before
         ``start`` is not encoded again."""
         tail = self.data[end:]
-        self.data, self.last = self.data[:start], self.last[: start + 1]
+        self.data, self.last, self.lengths = self.data[:start], self.last[: start + 1], self.lengths[: start + 1]
         self.append(new + tail)
 
     def ids(self) -> list[int]:
         found, end = [], len(self.data)
         while end:
             found.append(self.last[end])
-            end -= len(self.vocabulary.tokens[self.last[end]])
+            end -= self.lengths[end]
         return found[::-1]
 
 
@@ -133,21 +144,37 @@ class _LooseSpace(Exception):
     """White space that a split at single spaces would tear apart."""
 
 
-class SpacedChunks(dict):
+class Recent(dict):
+    """Results of a function.  When ``REMEMBERED`` are held, those used since half of
+    them were new stay."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class SpacedChunks(Recent):
     """Ids (as bytes) of what lies between single spaces, with the space
     before it.  The split pattern never joins such chunks, so they can be
     remembered whole."""
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__(self.spaced)
         self.encode_chunk = encode
 
-    def __missing__(self, chunk: str) -> bytes:
+    def spaced(self, chunk: str) -> bytes:
         if chunk.strip() != chunk or not chunk:
             raise _LooseSpace
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[chunk] = self.encode_chunk(" " + chunk)
-        return ids
+        return self.encode_chunk(" " + chunk)
 
     def ids(self, text: str) -> bytes:
         first, *others = text.split(" ")
@@ -162,22 +189,17 @@ class SpacedChunks(dict):
 class Encoder:
     def __init__(self, path: str) -> None:
         self.vocabulary = Vocabulary(path)
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Recent(self.piece)
         self.chunks = SpacedChunks(self.by_pieces)
 
     def piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            data = piece.encode()
-            rank = self.vocabulary.ranks.get(data)
-            found = [rank] if rank is not None else Prefixes(self.vocabulary, data).ids()
-            if len(self.pieces) >= REMEMBERED:
-                self.pieces.clear()
-            ids = self.pieces[piece] = np.array(found, ID).tobytes()
-        return ids
+        data = piece.encode()
+        rank = self.vocabulary.ranks.get(data)
+        found = [rank] if rank is not None else Prefixes(self.vocabulary, data).ids()
+        return np.array(found, ID).tobytes()
 
     def by_pieces(self, text: str) -> bytes:
-        return b"".join(map(self.piece, SPLIT_PATTERN.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, SPLIT_PATTERN.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.chunks.ids(text), ID)
