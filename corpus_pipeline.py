@@ -8,6 +8,7 @@ doc_id is never taken for a copy.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = queries.table(spark, folder, "labels").filter(~queries.held_out())
     score = quality_classifier.quality_score(quality_classifier.fit_quality_model(docs, labels))
+    pa.default_memory_pool().release_unused()  # the sample that the model was fitted on
     return docs.filter(score("text") >= queries.QUALITY_THRESHOLD)
 
 

@@ -23,17 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlake.operators import marts, refine, sentiment
+from reviewlake.operators import history, marts, refine, sentiment
 from reviewlake.plans import jobs
 from reviewlake.schemas import BRONZE_COLUMNS, SILVER_PARTITION_COLUMNS
 from reviewlake.sources import jsonl, sinks
+from reviewlake.sources.tables import parquet_exists
 
 LINE_SCHEMA = "file_name STRING, landed_at TIMESTAMP, line_no BIGINT, line STRING"
 
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of landed lines from Parquet files arriving under
-    ``source`` (a folder or glob), oldest files first."""
+    ``source`` (a folder or glob), oldest files first.  Each batch rewrites the
+    months it touches, so many files make one."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -77,6 +79,26 @@ def refresh_trends(spark: SparkSession, silver_path: str, trends_path: str, mont
     sinks.write_parquet(trends, trends_path, partition_by=SILVER_PARTITION_COLUMNS, dynamic=True)
 
 
+PRODUCT_GROUPS = 64
+
+
+def refresh_bursts(spark: SparkSession, silver_path: str, bursts_path: str, reviews: DataFrame) -> None:
+    """Find the bursts anew in the product groups that ``reviews`` touch.
+
+    A late review may lengthen a burst or join two, so a product's bursts are taken
+    from all its stored reviews; no watermark decides what is too late."""
+    group = F.pmod(F.xxhash64("asin"), F.lit(PRODUCT_GROUPS)).cast("int")
+    touched = [r.product_group for r in reviews.select(group.alias("product_group")).distinct().collect()]
+    if not touched or not parquet_exists(spark, silver_path):
+        return
+    bursts = history.review_bursts(jobs.read_silver(spark, silver_path).where(group.isin(touched)))
+    sinks.write_parquet(bursts.withColumn("product_group", group), bursts_path, partition_by=["product_group"], dynamic=True)
+
+
+def read_bursts(spark: SparkSession, bursts_path: str) -> DataFrame:
+    return spark.read.parquet(bursts_path).drop("product_group")
+
+
 def stream_silver_ingest(
     lines: DataFrame,
     silver_path: str,
@@ -84,8 +106,10 @@ def stream_silver_ingest(
     quarantine_path: str,
     checkpoint: str,
     trends_path: str | None = None,
+    bursts_path: str | None = None,
 ) -> StreamingQuery:
-    """Keep silver (and optionally monthly trends) current as lines arrive."""
+    """Keep silver (and optionally monthly trends and bursts of reviews) current as
+    lines arrive."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -96,6 +120,8 @@ def stream_silver_ingest(
             )
             if trends_path:
                 refresh_trends(spark, silver_path, trends_path, months)
+            if bursts_path:
+                refresh_bursts(spark, silver_path, bursts_path, reviews)
         finally:
             reviews.unpersist()
 
