@@ -14,6 +14,7 @@ Frequent pieces are remembered, so the programme runs once per distinct piece.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -31,7 +32,7 @@ SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 REMEMBERED = 600_000
-ID = np.dtype("<u4")
+ID = np.dtype("u4")
 
 
 class Vocabulary:
@@ -196,7 +197,7 @@ class Encoder:
         data = piece.encode()
         rank = self.vocabulary.ranks.get(data)
         found = [rank] if rank is not None else Prefixes(self.vocabulary, data).ids()
-        return np.array(found, ID).tobytes()
+        return array("I", found).tobytes()
 
     def by_pieces(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, SPLIT_PATTERN.findall(text)))
