@@ -1,12 +1,13 @@
-"""Jobs on the saved sentiment model: evaluation and calibration."""
+"""Jobs that evaluate, correct and apply learnt models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators import sampling, sentiment
+from reviewlake.operators import recommend, sampling, sentiment
 from reviewlake.plans.jobs import run_together
+from reviewlake.session import work_dir
 from reviewlake.sources import sinks
 from reviewlake.sources.tables import stored
 
@@ -58,3 +59,28 @@ def calibrate_model(spark: SparkSession, silver: DataFrame, out_dir: str) -> Dat
     )
     sinks.write_json(errors, f"{base}/calibration_errors", single_file=True)
     return scored
+
+
+TESTED = 0.1  # share of ratings that the prediction error is measured on
+
+
+def recommend_products(spark: SparkSession, silver: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """Suggest ``k`` new products to each reviewer.
+
+    Writes below ``out_dir`` the model learnt from all ratings (``model``), and the
+    error of one learnt without a tenth of them on that tenth (``prediction_error``),
+    beside the error of always naming the mean."""
+    base = out_dir.rstrip("/")
+    rated = stored(recommend.ratings(silver), f"{work_dir(spark, 'recommendations')}/ratings")
+    tested = sampling.unit_draw(42, ["user_id", "asin"], "recommendations") < TESTED
+    trial = recommend.fit_tastes(rated.where(~tested))
+    known = recommend.predicted_ratings(trial, rated.where(tested)).where("predicted_rating is not null")
+    mean = rated.where(~tested).agg(F.avg("rating")).first()[0]
+    errors = known.agg(
+        F.count("*").alias("ratings"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("predicted_rating"), 2))).alias("root_mean_square_error"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).alias("error_of_the_mean"),
+    )
+    sinks.write_json(errors, f"{base}/prediction_error", single_file=True)
+    model = recommend.save_tastes(recommend.fit_tastes(rated), f"{base}/model")
+    return recommend.suggestions(model, rated, k)

@@ -392,3 +392,9 @@ def quarantine_retention(spark: SparkSession, folder: str) -> DataFrame:
     storage.write_dated_quarantine(rejected, path)
     as_of = lines.agg(F.max("landed_at")).first()[0]
     return storage.expire_quarantine(spark, path, as_of)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each reviewer that they haven't reviewed and would rate highest."""
+    base = work_dir(spark, "product_recommendations")
+    return models.recommend_products(spark, _silver_on_disk(spark, folder, base), f"{base}/recommendations")
