@@ -7,19 +7,23 @@ holds one entry per distinct text:
 * The first 60 bits of the key pick a slot of the directory.  The directory
   starts with as many slots as the average bucket fill calls for and doubles
   until no bucket is overfull; slots whose common bucket still fits share it.
-* The entries are written in key order, so each task owns a range of buckets.
-* Entries whose 60 bits collide are chained in the same bucket and told apart
-  by all bytes of their keys.
-
-Copies are counted before the shuffle, so a text that a third of all rows
-repeat is one entry by the time it reaches its bucket.  Joining the verdicts
-back to the documents leaves the splitting of such a text to Spark's
-skew-join handling.
+* Each task owns a range of buckets.  The owner gathers what is known of each text
+  and names the document that stays.
+* Texts whose 60 bits collide are chained in the same bucket and told apart by all
+  bytes of their keys.
+
+A document finds its verdict the same way: its key gives the slot, the directory
+gives the bucket, and the bucket's chain gives the entry.
+
+Copies are counted within shares of the documents before they reach their bucket,
+so a text that a third of all rows repeat arrives there as a few rows.  Joining the
+verdicts back leaves the splitting of such a text to Spark's skew-join handling.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,7 @@ from reviewlake.session import work_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY_BITS = 60
 BUCKET_ENTRIES = 100_000
+SHARES = 16
 
 
 def normalised(name: str = "text") -> Column:
@@ -79,25 +84,33 @@ def slot(depth: int) -> Column:
     return F.shiftright("hash", KEY_BITS - depth).alias("slot")
 
 
-def build_index(prints: DataFrame, path: str, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """One entry per distinct text, written to ``path`` in key order.
+@dataclass(frozen=True)
+class Index:
+    """``slots``: slot, bucket and local_depth.  ``buckets``: bucket, hash,
+    text_sha256, keep_id (smallest doc_id) and group_size, one row per text."""
 
-    Columns: bucket, hash, text_sha256, keep_id (smallest doc_id), group_size.
-    """
-    entries = stored(
-        prints.groupBy("hash", "text_sha256").agg(
-            F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-        ),
-        f"{path}/entries",
+    slots: DataFrame
+    depth: int
+    buckets: DataFrame
+
+
+def located(keys: DataFrame, slots: DataFrame, depth: int) -> DataFrame:
+    """``keys`` with the bucket that the directory names for their hash."""
+    return keys.withColumn("slot", slot(depth)).join(slots.select("slot", "bucket"), "slot").drop("slot")
+
+
+def build_index(prints: DataFrame, path: str, bucket_entries: int = BUCKET_ENTRIES) -> Index:
+    """The index of all texts in ``prints``, written to ``path``."""
+    slots, depth = directory(stored(prints.select("hash").distinct(), f"{path}/hashes"), bucket_entries)
+    slots = stored(slots, f"{path}/directory")
+    counted = prints.groupBy("hash", "text_sha256", F.expr(f"pmod(xxhash64(doc_id), {SHARES})").alias("share")).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n")
     )
-    slots, depth = directory(entries, bucket_entries)
-    placed = (
-        entries.withColumn("slot", slot(depth))
-        .join(stored(slots, f"{path}/directory"), "slot")
-        .select("bucket", "hash", "text_sha256", "keep_id", "group_size")
+    owned = located(counted, slots, depth).repartitionByRange("bucket", "hash")
+    chained = owned.groupBy("bucket", "hash", "text_sha256").agg(
+        F.min("first_id").alias("keep_id"), F.sum("n").alias("group_size")
     )
-    owned = placed.repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash", "text_sha256")
-    return stored(owned, f"{path}/buckets")
+    return Index(slots, depth, stored(chained, f"{path}/buckets"))
 
 
 def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -115,8 +128,8 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> D
     index = build_index(prints, path, bucket_entries)
     copy = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("hash"))
     return (
-        prints.withColumn("copy", copy)
-        .join(index.drop("bucket"), ["hash", "text_sha256"])
+        located(prints.withColumn("copy", copy), index.slots, index.depth)
+        .join(index.buckets, ["bucket", "hash", "text_sha256"])
         .select(
             "doc_id",
             "keep_id",

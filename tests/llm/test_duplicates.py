@@ -63,6 +63,19 @@ def test_directory_splits_overfull_buckets(spark):
     assert sum(r["count"] for r in sizes.collect()) == 500
 
 
+def test_documents_are_answered_by_their_bucket(spark, monkeypatch):
+    rows = frame(spark, [(i, str(i % 50)) for i in range(200)])
+    assert exact_dedup.exact_duplicates(rows, bucket_entries=5).filter("kept and group_size = 4").count() == 50
+    build = exact_dedup.build_index
+
+    def misplaced(*args):
+        index = build(*args)
+        return exact_dedup.Index(index.slots, index.depth, index.buckets.withColumn("bucket", index.buckets["bucket"] + 1))
+
+    monkeypatch.setattr(exact_dedup, "build_index", misplaced)
+    assert exact_dedup.exact_duplicates(rows, bucket_entries=5).filter("kept and group_size = 4").count() < 50
+
+
 def shingles(text):
     words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
