@@ -3,13 +3,21 @@
 Patterns find e-mail and IP addresses, card and phone numbers.  Removing them
 is not enough where other words point at the same person, so a second step
 measures, over the whole corpus, how much a term discloses about a protected
-value c.  With p the share of documents, the disclosure of term t is
+entity c.  With p the share of documents, the disclosure of term t is
 
     PMI(c, t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c),
 
-which is 1 if t never occurs without c and 0 if they are independent.  Terms
-that stand next to c in enough different contexts and disclose it beyond a
-threshold are removed wherever they occur.
+which is 1 if t never occurs without c and 0 if they are independent.  Entities and
+the terms that may disclose them are of two kinds:
+
+* A value, such as a phone number, and the words that stand near it.
+* All e-mail addresses that share a part of a name, and that part.  Most addresses are
+  rare, but their owner's name often stands in the text as well.
+
+Few observations prove little, so an estimate that rests on n different surroundings
+is multiplied by n / (n + 1); copies of a text add none.  That an address spells the
+term counts like several surroundings.  Terms beyond a threshold are removed wherever
+they occur, in any case.
 
 Everything is DataFrame functions.  The patterns are linear in the text: their
 repetitions are possessive, and a match may only start where a longer one
@@ -45,17 +53,19 @@ CHECKS = {
     "phone": "length(x.digits) between 9 and 15",
 }
 WORD_GAP = r"[^\p{L}\p{N}]+"
-TERM = r"[\p{L}\p{N}]{3,}"
 BLOCK = 512
 
 
+NAME_PART = r"\p{L}{3,}"
+
+
 @dataclass(frozen=True)
 class Disclosure:
-    """When a term gives a protected value away."""
+    """When a term gives a protected entity away."""
 
-    threshold: float = 0.9
-    contexts: int = 5  # different surroundings in which they must meet
-    reach: int = 80  # characters looked at on either side of the value
+    threshold: float = 0.75
+    spelled: int = 3  # surroundings that a name part in an address counts for
+    reach: int = 80  # characters on either side of a value whose words are examined
 
 
 def _with_kind(docs: DataFrame, kind: str, pattern: Column, reach: int) -> DataFrame:
@@ -96,52 +106,72 @@ def _with_values(docs: DataFrame, reach: int) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(text, WORD_GAP), lambda w: F.length(w) >= 3))
+    return F.array_distinct(F.filter(F.split(F.lower(text), WORD_GAP), lambda w: F.length(w) >= 3))
+
+
+def _held_terms(docs: DataFrame) -> DataFrame:
+    """doc_id and each distinct word of its text that stands outside e-mail addresses."""
+    text = text_or_empty()
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return docs.select("doc_id", F.explode_outer(_words(outside)).alias("term")).filter("term is not null")
+
+
+def _candidates(mentions: DataFrame, limits: Disclosure, path: str) -> tuple[DataFrame, DataFrame]:
+    """(entity, doc_id) and (entity, n_entity, term, weight) for all pairs whose
+    evidence can reach the threshold."""
+    parts = mentions.filter("kind = 'email'").select(
+        "doc_id", "around", F.explode(F.array_distinct(
+            F.regexp_extract_all(F.lower(F.substring_index("value", "@", 1)), F.lit(NAME_PART), F.lit(0))
+        )).alias("term"),
+    ).withColumn("entity", F.concat(F.lit("name:"), "term"))
+    values = mentions.withColumn("entity", F.concat("kind", F.lit(":"), "value"))
+    members = stored(
+        values.select("entity", "doc_id").union(parts.select("entity", "doc_id")).distinct(), f"{path}/members"
+    )
+    enough = F.col("weight") >= limits.threshold
+    weight = lambda credit: (F.count_distinct("around") + credit) / (F.count_distinct("around") + credit + 1)
+    known = values.groupBy("entity").agg(weight(0).alias("weight")).filter(enough).drop("weight")
+    near = values.join(known, "entity").select("entity", "around", F.explode(_words(F.col("around"))).alias("term"))
+    pairs = near.groupBy("entity", "term").agg(weight(0).alias("weight")).union(
+        parts.groupBy("entity", "term").agg(weight(limits.spelled).alias("weight"))
+    )
+    sizes = members.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    return members, stored(pairs.filter(enough).join(sizes, "entity"), f"{path}/candidates")
 
 
-def revealing_terms(docs: DataFrame, path: str, limits: Disclosure) -> DataFrame | None:
-    """(doc_id, terms): the revealing terms that each document holds, or None
-    if there are none.  Counts cover all of ``docs``."""
+def disclosing_terms(docs: DataFrame, path: str, limits: Disclosure) -> DataFrame:
+    """(doc_id, term) for every document that holds a disclosing term.  Counts cover
+    all of ``docs``."""
     # An outer explode: for a plain one, Spark adds a filter on the array's size,
     # which would run all patterns once more.
     mentions = stored(
         _with_values(docs.select("doc_id", "text"), limits.reach)
-        .select("doc_id", F.explode_outer("_spans").alias("s")).filter("s is not null")
-        .select("doc_id", "s.value", "s.around"),
+        .select("doc_id", F.explode_outer("_spans").alias("s")).filter("s is not null and doc_id is not null")
+        .select("doc_id", "s.kind", "s.value", "s.around"),
         f"{path}/mentions",
     )
-    values = (
-        mentions.groupBy("value")
-        .agg(F.count_distinct("doc_id").alias("n_value"), F.count_distinct("around").alias("n"))
-        .filter(F.col("n") >= limits.contexts).drop("n")
-    )
-    near = stored(
-        mentions.join(values, "value")
-        .select("doc_id", "value", "n_value", "around", F.explode(_words(F.col("around"))).alias("term"))
-        .groupBy("value", "n_value", "term")
-        .agg(F.count_distinct("doc_id").alias("n_both"), F.count_distinct("around").alias("n"))
-        .filter(F.col("n") >= limits.contexts).drop("n"),
-        f"{path}/near",
+    members, pairs = _candidates(mentions, limits, path)
+    total, held = F.lit(float(docs.count())), _held_terms(docs.filter("doc_id is not null"))
+
+    def disclosure(n_both: Column) -> Column:
+        surprise = F.log(n_both * total / (F.col("n_entity") * F.col("n_term")))
+        return F.col("weight") * surprise / F.log(total / F.col("n_entity"))
+
+    # Counting words before the join keeps frequent ones from meeting in one task.  The
+    # most that entity and term can have in common then rules out nearly all pairs.
+    counts = held.groupBy("term").agg(F.count("*").alias("n_term"))
+    possible = stored(
+        pairs.join(counts, "term").filter(F.col("n_entity") < total)
+        .filter(disclosure(F.least("n_entity", "n_term")) >= limits.threshold),
+        f"{path}/possible",
     )
-    if near.isEmpty():
-        return None
-    total = docs.count()
-    held = docs.select("doc_id", F.explode_outer(_words(text_or_empty())).alias("term"))
-    counts = held.join(near.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    together = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_value") * F.col("n_term")))
-    terms = stored(
-        near.join(counts, "term")
-        .filter(together >= limits.threshold * F.log(F.lit(float(total)) / F.col("n_value")))
-        .filter(F.col("n_value") < total)
-        .select("term").distinct(),
-        f"{path}/terms",
-    )
-    if terms.isEmpty():
-        return None
-    return stored(
-        held.join(terms, "term", "left_semi").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("_terms")),
-        f"{path}/held",
+    holders = stored(held.join(possible.select("term").distinct(), "term", "left_semi"), f"{path}/holders")
+    both = (
+        possible.select("entity", "term").join(members, "entity").join(holders, ["doc_id", "term"])
+        .groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     )
+    found = possible.join(both, ["entity", "term"]).filter(disclosure(F.col("n_both")) >= limits.threshold)
+    return stored(holders.join(found.select("term").distinct(), "term", "left_semi"), f"{path}/found")
 
 
 def with_spans(docs: DataFrame, limits: Disclosure | None = None) -> DataFrame:
@@ -149,17 +179,18 @@ def with_spans(docs: DataFrame, limits: Disclosure | None = None) -> DataFrame:
     array<struct<kind, start, end, value, around>> ordered by kind and start.
 
     Positions count code points and ``end`` is exclusive.  Kinds are email,
-    ip, card and phone, then term for revealing terms; spans of different
+    ip, card and phone, then term for disclosing terms; spans of different
     kinds may overlap.  Columns other than doc_id and text stay as they are.
     A null text counts as empty; a row without doc_id gets no terms.
     """
     limits = limits or Disclosure()
-    held = revealing_terms(docs, work_dir(docs.sparkSession, "private-data"), limits)
-    if held is None:
+    terms = disclosing_terms(docs, work_dir(docs.sparkSession, "private-data"), limits)
+    if terms.isEmpty():
         return _with_values(docs, limits.reach)
+    held = terms.groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("_terms"))
     found = _with_values(docs.join(held, "doc_id", "left"), limits.reach)
     words = F.concat(
-        F.lit(r"(?<![\p{L}\p{N}])(?:"), F.coalesce(F.array_join("_terms", "|"), F.lit("(?!)")), F.lit(r")(?![\p{L}\p{N}])")
+        F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.coalesce(F.array_join("_terms", "|"), F.lit("(?!)")), F.lit(r")(?![\p{L}\p{N}])")
     )
     found = _with_kind(found.withColumn("_pattern", words), "term", F.col("_pattern"), limits.reach)
     return found.withColumn("_spans", F.concat("_spans", "_term")).drop("_term", "_terms", "_pattern")
@@ -167,14 +198,14 @@ def with_spans(docs: DataFrame, limits: Disclosure | None = None) -> DataFrame:
 
 def redacted(docs: DataFrame, limits: Disclosure | None = None) -> DataFrame:
     """``docs`` with each span in ``text`` replaced by its kind, such as
-    ``<email>``; overlapping spans become one, named by the first.  Texts
+    ``<email>``; overlapping spans become one, named by the first and longest.  Texts
     without spans, null ones included, stay as they are."""
-    merged = """aggregate(array_sort(transform(_spans, s -> struct(s.start, s.end, s.kind))),
+    merged = """aggregate(array_sort(transform(_spans, s -> struct(s.start, -s.end as before, s.end, s.kind))),
         cast(array() as array<struct<start: int, end: int, kind: string>>),
         (done, s) -> if(size(done) > 0 and s.start < element_at(done, -1).end,
             concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
                 'end', greatest(element_at(done, -1).end, s.end), 'kind', element_at(done, -1).kind))),
-            concat(done, array(s))))"""
+            concat(done, array(named_struct('start', s.start, 'end', s.end, 'kind', s.kind)))))"""
     text = """concat(
         array_join(transform(_merged, (s, i) -> concat(
             substring(_text, if(i = 0, 0, _merged[i - 1].end) + 1, s.start - if(i = 0, 0, _merged[i - 1].end)),

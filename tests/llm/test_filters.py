@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -46,7 +47,7 @@ def test_private_spans_match_the_plain_patterns(spark):
              "x", "é", "🙂", "_", "0", "12", "+", "\n", "a.b%c@d-e.org.", "0007.1.2.3"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(600)]
     texts += [None, "", "a" * 300_000, "1" * 100_000, "a@b" + ".c" * 50_000, "4111111111111111 x " * 3000]
-    found = private_data.with_spans(docs(spark, texts), private_data.Disclosure(contexts=10**6)).select("doc_id", "_spans")
+    found = private_data.with_spans(docs(spark, texts), private_data.Disclosure(threshold=2)).select("doc_id", "_spans")
     for row in found.collect():
         text = texts[row.doc_id] or ""
         if len(text) >= 100_000 and len(set(text)) == 1:  # the plain patterns take quadratic time here
@@ -67,6 +68,54 @@ def test_revealing_terms_go(spark):
     assert private_data.redacted(docs(spark, [])).count() == 0
 
 
+def test_names_of_rare_addresses_go(spark):
+    # Made up: one person, named apart from their only address, among common words.
+    texts = ["Minutes by Quillon Marsh. " + "and so on " * 30 + "Write to quillon.marsh@example.com"]
+    texts += [f"the marsh was wet on day {i}" for i in range(30)] + [f"other{i} text" for i in range(30)]
+    clean = {r.doc_id: r.text for r in private_data.redacted(docs(spark, texts)).collect()}
+    assert clean[0].startswith("Minutes by <term> Marsh. and so on") and clean[0].endswith("Write to <email>")
+    assert all(clean[i] == texts[i] for i in range(1, 61))
+
+
+def test_disclosure_equals_brute_force(spark, tmp_path):
+    # Made up: addresses, names and words are dealt at random, some names to one address only.
+    rng = random.Random(8)
+    people = [f"{n}{k}" for n in ("anna", "boris", "chen") for k in "abcdefgh"]
+    texts = []
+    for _ in range(250):
+        words = rng.choices(["river", "stone", "walks", "under", "green", "hills"], k=12)
+        if rng.random() < 0.4:
+            name = rng.choice(people)
+            words.insert(rng.randrange(12), f"{name}.{rng.choice('xyz') * 3}@example.com")
+            words += [name.title()] * (rng.random() < 0.7) + [f"nick{name}"] * (rng.random() < 0.8)
+        words += [rng.choice(people)] * (rng.random() < 0.1)
+        texts.append(" ".join(words))
+    texts += texts[:40]
+    limits = private_data.Disclosure()
+    email, split = re.compile(PLAIN["email"]), lambda t: {w for w in re.split(r"[\W_]+", t.lower()) if len(w) >= 3}
+    outside = [split(email.sub(" ", t)) for t in texts]
+    members, near = {}, {}
+    for i, text in enumerate(texts):
+        hits = list(email.finditer(text))
+        for k, m in enumerate(hits):
+            before, after = text[hits[k - 1].end() if k else 0 : m.start()], text[m.end() : hits[k + 1].start() if k + 1 < len(hits) else None]
+            around = before[-limits.reach :] + " " + after[: limits.reach]
+            pairs = [(m[0], w, 0) for w in split(around)]
+            pairs += [("name:" + p, p, limits.spelled) for p in re.findall("[a-z]{3,}", m[0].split("@")[0])]
+            for entity, term, credit in pairs:
+                members.setdefault(entity, set()).add(i)
+                near.setdefault((entity, term, credit), set()).add(around)
+    expected = set()
+    for (entity, term, credit), seen in near.items():
+        n, holders = len(seen) + credit, {i for i, words in enumerate(outside) if term in words}
+        both, size = len(holders & members[entity]), len(members[entity])
+        if both and n / (n + 1) * math.log(both * len(texts) / (size * len(holders))) / math.log(len(texts) / size) >= limits.threshold:
+            expected |= {(i, term) for i in holders}
+    found = private_data.disclosing_terms(docs(spark, texts), str(tmp_path), limits)
+    assert len({t for _, t in expected}) > 5
+    assert {(r.doc_id, r.term) for r in found.collect()} == expected
+
+
 def test_classifier_separates_held_out_rows():
     rng = random.Random(4)
     good = lambda: " ".join(rng.choices(["river", "stone", "walks", "under", "green", "hills"], k=30))
