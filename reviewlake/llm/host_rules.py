@@ -114,10 +114,12 @@ def judged(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) ->
     A null text has no words; rows without a host are judged as one host.
     Repeated rows count each.
     """
-    documents = stored(measured(docs, host), f"{work_dir(docs.sparkSession, 'host-rules')}/measures")
-    own = rules()
+    path, own = work_dir(docs.sparkSession, "host-rules"), rules()
+    documents = stored(measured(docs, host), f"{path}/measures")
+    # Stored, the verdicts have a known size: if small, Spark broadcasts them and no document moves.
+    verdicts = stored(host_verdicts(documents, limit), f"{path}/verdicts")
     return (
         documents.withColumn("base_failed", own["short"] | own["repetitive"])
-        .join(host_verdicts(documents, limit), "host")
+        .join(verdicts, "host")
         .withColumn("kept", ~F.col("base_failed") & F.col("host_kept"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -175,6 +176,26 @@ def test_bad_host_takes_its_documents(spark):
     assert host_rules.judged(frame.limit(0)).count() == 0
 
 
+def test_measures_equal_brute_force(spark):
+    rng = random.Random(6)
+    parts = ["a", "b", "cc", " ", "  ", "\n", "\n", "\t", "\x0b", "\u00a0", "é", "🙂", "#", "$x", "a b a b a b", "same line\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(300)]
+    texts += [None, "", " \n ", "word " * 60_000, "\n".join(["x y z"] * 3)]
+    frame = docs(spark, texts)
+    found = host_rules.judged(frame.union(frame.filter("doc_id < 5"))).collect()  # some rows are repeated
+    assert len(found) == len(texts) + 5
+    for row in found:
+        text = texts[row.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected, text[:200]
+        assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
 def test_licences_are_inherited(spark):
     files = [
         (1, "lib/LICENSE", "MIT License\n\nReleased under the MIT License."), (2, "lib/a/b.py", "code"),
