@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.functions.features import half_up
-from reviewlake.functions.text import is_blank_spaces
+from reviewlake.functions.text import is_blank_spaces, text_digest
 from reviewlake.operators.marts import scalar_row
 from reviewlake.operators.rules import rating_out_of_range
 from reviewlake.schemas import REQUIRED_RAW_FIELDS, REVIEW_KEY
 
+
 def _raw_defects() -> dict[str, Column]:
     c = F.col
     return {
@@ -87,19 +88,12 @@ def has_duplicates(reviews: DataFrame, keys: list[str] | None = None) -> bool:
 
 
 def _digested_keys(reviews: DataFrame) -> DataFrame:
-    """Complete identity keys with the raw text replaced by its SHA-256
-    digest and length: equal texts give equal digests, and a collision
-    between different texts is beyond practical reach, so counting keys on
-    the digest counts the same keys while shuffling 40 bytes instead of the
-    whole review body."""
+    """A digest of each complete identity key, so that counting keys shuffles
+    16 bytes of a row instead of the whole review body.  The lengths in front
+    tell where one part of the key ends and the next one begins."""
     complete = reviews.dropna(subset=REVIEW_KEY)
-    return complete.select(
-        "user_id",
-        "asin",
-        "timestamp",
-        F.sha2(F.col("text"), 256).alias("text_digest"),
-        F.octet_length("text").alias("text_bytes"),
-    )
+    parts = F.concat_ws(",", F.octet_length("user_id"), F.octet_length("asin"), "timestamp", "user_id", "asin", "text")
+    return complete.select(text_digest(parts).alias("key_and_text_digest"))
 
 
 def duplicate_key_count_column(reviews: DataFrame) -> Column:

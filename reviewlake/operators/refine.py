@@ -19,7 +19,7 @@ from reviewlake.functions.features import (
     verified_flag,
     vote_bucket,
 )
-from reviewlake.functions.text import clean_text, review_length, word_count
+from reviewlake.functions.text import clean_text, review_length, text_digest, word_count
 from reviewlake.operators.rules import invalid_reason
 from reviewlake.schemas import BRONZE_COLUMNS, REVIEW_KEY, SILVER_COLUMNS
 
@@ -68,11 +68,11 @@ def dedup_reviews(valid: DataFrame) -> DataFrame:
     """One row per (user_id, asin, timestamp, raw text) with a stable
     survivor.  Expects validated rows (votes and rating present).
 
-    Texts are compared by digest and length.  The text itself is an aggregate
+    Texts are compared by digest.  The text itself is an aggregate
     of its own, which Spark drops from the shuffle where nobody reads it."""
     keys = [c for c in REVIEW_KEY if c != "text"]
     best = valid.groupBy(
-        *keys, F.sha2(F.col("text").cast("binary"), 256).alias("_digest"), F.octet_length("text").alias("_length")
+        *keys, text_digest("text").alias("_digest")
     ).agg(F.min("text").alias("text"), F.min(survivor_order()).alias("_best"))
     return best.select(
         *[F.col(c) if c in REVIEW_KEY else F.col(f"_best.{c}").alias(c) for c in BRONZE_COLUMNS]

@@ -70,8 +70,8 @@ def bronze_to_silver(
     (replacing the previous silver), make its partitions visible, record a
     job record, and return the run counts as one row.
 
-    Silver is written by rebalancing on (year, month) after the
-    deduplicating aggregate, so each month is written by few tasks.  Every
+    Raw reviews are rebalanced on (year, month) after the deduplicating
+    aggregate, so each month is written by few tasks.  Every
     count is exact under task retries: input rows are counted on bronze,
     rejected and output rows from the written files (Parquet footers), and
     duplicate keys by their own aggregate.  These four independent actions
@@ -94,7 +94,7 @@ def bronze_to_silver(
                 silver = refine.enrich(read_dedup_state(spark, state_path))
                 sinks.write_parquet(silver, silver_path, partition_by=SILVER_PARTITION_COLUMNS, rebalance=False)
             else:
-                sinks.write_parquet(refine.silver_reviews(bronze), silver_path, partition_by=SILVER_PARTITION_COLUMNS)
+                write_silver_months(refine.dedup_reviews(refine.valid_reviews(bronze)), silver_path)
             return spark.read.parquet(silver_path).count()
 
         rejected, output_rows, input_rows, dup_keys = run_together(
@@ -131,6 +131,15 @@ def with_month(reviews: DataFrame) -> DataFrame:
     return reviews.select(*BRONZE_COLUMNS, F.year(day).alias("review_year"), F.month(day).alias("review_month"))
 
 
+def write_silver_months(survivors: DataFrame, path: str) -> None:
+    """Silver of deduplicated raw reviews, partitioned by year and month.  The
+    derived columns are added after the shuffle, which moves raw reviews only."""
+    dealt = with_month(survivors).hint("rebalance", *SILVER_PARTITION_COLUMNS)
+    sinks.write_parquet(
+        refine.enrich(dealt).select(*SILVER_SCHEMA.fieldNames()), path, partition_by=SILVER_PARTITION_COLUMNS, rebalance=False
+    )
+
+
 def write_dedup_state(survivors: DataFrame, path: str, dynamic: bool = False) -> None:
     """Deduplicated raw reviews, partitioned by year and month."""
     sinks.write_parquet(with_month(survivors), path, partition_by=SILVER_PARTITION_COLUMNS, dynamic=dynamic)
@@ -168,8 +177,9 @@ def refresh_silver(
     calendar, become a static partition filter on the state, so only their
     files are read.  The state is merged with the new valid rows under the same
     survivor rule, checkpointed to the shared checkpoint folder to cut the
-    lineage to the files about to be replaced, and written back to state
-    and silver with dynamic partition overwrite.  Returns the touched
+    lineage to the files about to be replaced, and written back to the state
+    with dynamic partition overwrite.  Silver's months are derived from the
+    written state, which is laid out by month already.  Returns the touched
     months."""
     checkpoint_root(spark)
     extra = ["file_name"] if "file_name" in new_reviews.columns else []
@@ -216,11 +226,13 @@ def _fold_in(
     merged = refine.dedup_reviews(rows)
     merged = merged.checkpoint(eager=True)
     write_dedup_state(merged, state_path, dynamic=True)
+    written = read_dedup_state(spark, state_path).where(month_filter(months))
     sinks.write_parquet(
-        refine.enrich(merged).select(*SILVER_SCHEMA.fieldNames()),
+        refine.enrich(written).select(*SILVER_SCHEMA.fieldNames()),
         silver_path,
         partition_by=SILVER_PARTITION_COLUMNS,
         dynamic=True,
+        rebalance=False,
     )
     if table:
         spark.catalog.recoverPartitions(table)

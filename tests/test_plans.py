@@ -11,6 +11,7 @@ import pytest
 
 from reviewlake.operators import marts, quality, refine, sampling
 from reviewlake.plans import jobs
+from reviewlake.sources import sinks
 from reviewlake.sources.tables import read_bronze
 
 
@@ -64,3 +65,31 @@ def test_refresh_reads_only_touched_months(spark, small):
     state = jobs.read_dedup_state(spark, f"{base}/state")
     text = plan(state.where(jobs.month_filter([(2020, 5), (2021, 1)])))
     assert re.search(r"PartitionFilters: \[.*review_year.*review_month.* IN ", text)
+
+
+def test_identity_keys_are_shuffled_as_short_digests(spark, small):
+    bronze = read_bronze(spark, small)
+    text = plan(refine.dedup_reviews(refine.valid_reviews(bronze)), "formatted")
+    assert "unhex(sha2(" in text  # 16 bytes, where the hexadecimal digest took 64
+    counted = plan(quality.duplicate_key_count(bronze), "simple")
+    assert "Exchange hashpartitioning(key_and_text_digest" in counted
+
+
+def test_silver_is_dealt_to_months_before_it_is_enriched(spark, small, tmp_path):
+    dealt = []
+    write, sinks.write_parquet = sinks.write_parquet, lambda df, *args, **kwargs: dealt.append((df, kwargs))
+    try:
+        jobs.write_silver_months(refine.dedup_reviews(refine.valid_reviews(read_bronze(spark, small))), str(tmp_path))
+    finally:
+        sinks.write_parquet = write
+    (df, kwargs), = dealt
+    lines = plan(df, "simple").splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "REBALANCE_PARTITIONS_BY_COL" in line)
+    assert not kwargs["rebalance"] and not any("rating_class" in line for line in lines[shuffle:])
+
+
+def test_subtotals_travel_only_as_finished_counts(spark, small):
+    text = plan(marts.review_cube(refine.silver_reviews(read_bronze(spark, small))), "simple")
+    assert "Expand" not in text
+    # Reviews by key, totals by group, totals by reviewer, counts by group.
+    assert text.count("Exchange ") == 4
