@@ -9,8 +9,9 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from reviewlake.operators import copies, drift, history, refine
+from reviewlake.operators.components import connected_components
 from reviewlake.operators.running import running
-from reviewlake.operators.similar_sets import Overlap, similar_pairs
+from reviewlake.operators.similar_sets import Overlap, alike_pairs, similar_pairs
 from reviewlake.sources.tables import read_bronze
 from tests.helpers import bag
 
@@ -44,6 +45,21 @@ def test_similar_pairs_are_all_found(spark):
     assert {tuple(r) for r in similar_pairs(table, Overlap.count(5)).collect()} == {p for p in pairs if p[2] >= 5}
 
 
+def test_many_near_copies_stay_together_without_all_pairs(spark, tmp_path):
+    import random
+
+    rng = random.Random(5)
+    common = [rng.getrandbits(63) for _ in range(40)]
+    near = [(i, [*rng.sample(common, 39), rng.getrandbits(63)]) for i in range(1000)]
+    apart = [(i, [*common[:10], *(rng.getrandbits(63) for _ in range(20))]) for i in range(1000, 1200)]
+    pairs = alike_pairs(spark.createDataFrame(near + apart, "id long, elements array<long>"), 70).cache()
+    assert pairs.count() < 20 * 10 * 1000 < 1000 * 999 // 2
+    sets = dict(near)
+    assert all(r.a < r.b and r.shared == len(set(sets[r.a]) & set(sets[r.b])) for r in pairs.limit(500).collect())
+    groups = connected_components(pairs.select("a", "b"), str(tmp_path)).collect()
+    assert {tuple(r) for r in groups} == {(i, 0) for i in range(1000)}
+
+
 def test_copied_reviews_match_brute_force(spark):
     words = "the pen writes well and my desk looks tidy since it came with a box of clips and two pads for notes".split()
     # Made-up reviews: a text with small changes by several reviewers, others by one alone.
