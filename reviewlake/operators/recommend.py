@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators.running import running
@@ -143,12 +143,15 @@ def predicted_ratings(model: TasteModel, pairs: DataFrame) -> DataFrame:
 def suggestions(model: TasteModel, rated: DataFrame, k: int = 10) -> DataFrame:
     """For each reviewer the ``k`` products with the greatest predicted rating among
     those they haven't rated: user_id, recommendation_rank, asin, predicted_rating.
-    Equal predictions go by asin."""
+    Equal predictions go by asin.
+
+    A taste's list is as long as the busiest reviewer needs it.  Each reviewer's row
+    meets the whole list of their taste, so no reading of it is ever shuffled."""
     path = work_dir(rated.sparkSession, "suggestions")
     readers = stored(
-        rated.groupBy("user_id").agg((F.count("*") + k).alias("reads")).join(model.reviewers, "user_id"), f"{path}/readers"
+        rated.groupBy("user_id").agg(F.collect_list("asin").alias("known")).join(model.reviewers, "user_id"), f"{path}/readers"
     )
-    longest = readers.agg(F.max("reads")).first()[0] or 0
+    longest = (readers.agg(F.max(F.size("known"))).first()[0] or 0) + k
     scored = model.products.select(
         "asin", (F.col("mean") + F.col("standing")).alias("base"), F.posexplode("liking").alias("taste", "liked")
     ).select("taste", F.struct((-F.col("base") - F.col("liked")).alias("score"), "asin").alias("place"))
@@ -157,13 +160,14 @@ def suggestions(model: TasteModel, rated: DataFrame, k: int = 10) -> DataFrame:
         .select("taste", F.col("n_before").cast("bigint").alias("position"), "place.asin", (-F.col("place.score")).alias("score")),
         f"{path}/lists",
     )
-    unknown = (
-        readers.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("reads") - 1)))
-        .join(lists, ["taste", "position"])
-        .join(rated, ["user_id", "asin"], "left_anti")
-    )
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("position"))
+    whole = lists.groupBy("taste").agg(F.sort_array(F.collect_list(F.struct("position", "asin")))["asin"].alias("places"))
+    unknown = F.array_except(F.slice("places", 1, F.size("known") + k), "known")
     return (
-        unknown.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= k)
-        .select("user_id", "recommendation_rank", "asin", _within_scale(F.col("score") + F.col("leaning")).alias("predicted_rating"))
+        readers.join(whole, "taste")
+        .select("user_id", "taste", "leaning", F.posexplode(F.slice(unknown, 1, k)).alias("at", "asin"))
+        .join(lists.select("taste", "asin", "score"), ["taste", "asin"])
+        .select(
+            "user_id", (F.col("at") + 1).alias("recommendation_rank"), "asin",
+            _within_scale(F.col("score") + F.col("leaning")).alias("predicted_rating"),
+        )
     )

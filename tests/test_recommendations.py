@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import recommend
 from reviewlake.plans import models
+from tests.test_plans import plan
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,13 @@ def test_suggestions_are_the_best_unrated_products(spark, reviews):
     assert sum(fitting) > 0.95 * len(fitting)
 
 
+def test_lists_are_read_where_the_reviewers_are(reviews):
+    rated = recommend.ratings(reviews).cache()
+    model = recommend.fit_tastes(rated, recommend.TasteSettings(tastes=4))
+    text = plan(recommend.suggestions(model, rated, k=5), "simple")
+    assert "LeftAnti" not in text and "Window" not in text
+
+
 def test_job_saves_model_and_error(spark, reviews, tmp_path):
     for _ in range(2):  # the second run replaces the first one's model
         found = models.recommend_products(spark, reviews, str(tmp_path), k=3)
