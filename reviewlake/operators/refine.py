@@ -64,18 +64,22 @@ def survivor_order():
     )
 
 
-def dedup_reviews(valid: DataFrame) -> DataFrame:
+def dedup_reviews(valid: DataFrame, within: list[str] | None = None) -> DataFrame:
     """One row per (user_id, asin, timestamp, raw text) with a stable
     survivor.  Expects validated rows (votes and rating present).
 
     Texts are compared by digest.  The text itself is an aggregate
-    of its own, which Spark drops from the shuffle where nobody reads it."""
+    of its own, which Spark drops from the shuffle where nobody reads it.
+
+    ``within`` names columns, kept in the result, that are equal for equal keys.  Rows
+    that are partitioned by these already are not shuffled again."""
+    within = within or []
     keys = [c for c in REVIEW_KEY if c != "text"]
     best = valid.groupBy(
-        *keys, text_digest("text").alias("_digest")
+        *within, *keys, text_digest("text").alias("_digest")
     ).agg(F.min("text").alias("text"), F.min(survivor_order()).alias("_best"))
     return best.select(
-        *[F.col(c) if c in REVIEW_KEY else F.col(f"_best.{c}").alias(c) for c in BRONZE_COLUMNS]
+        *[F.col(c) if c in REVIEW_KEY else F.col(f"_best.{c}").alias(c) for c in BRONZE_COLUMNS], *within
     )
 
 

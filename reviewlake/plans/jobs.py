@@ -145,6 +145,25 @@ def write_dedup_state(survivors: DataFrame, path: str, dynamic: bool = False) ->
     sinks.write_parquet(with_month(survivors), path, partition_by=SILVER_PARTITION_COLUMNS, dynamic=dynamic)
 
 
+MONTH_ROWS = 1_000_000  # reviews of one month that a task merges and writes
+
+
+def merge_months(rows: DataFrame) -> DataFrame:
+    """Deduplicate bronze ``rows`` with their month, few of which share a key.
+
+    They are dealt by month, a large month in several parts, and stay there: one
+    shuffle serves both the merge and the writing of months."""
+    sizes = rows.groupBy(*SILVER_PARTITION_COLUMNS).agg(F.expr(f"count(*) div {MONTH_ROWS} + 1").alias("_parts"))
+    large = [tuple(r) for r in sizes.where("_parts > 1").collect()]
+    parts = F.lit(1)
+    for year, month, n in large:
+        same = F.col("review_year").eqNullSafe(F.lit(year)) & F.col("review_month").eqNullSafe(F.lit(month))
+        parts = F.when(same, n).otherwise(parts)
+    dealt = [*SILVER_PARTITION_COLUMNS, "_part"]
+    part = F.pmod(F.xxhash64("user_id", "asin", "timestamp"), parts)
+    return refine.dedup_reviews(rows.withColumn("_part", part).repartition(*dealt), dealt).drop("_part")
+
+
 def read_dedup_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*BRONZE_COLUMNS, *SILVER_PARTITION_COLUMNS)
 
@@ -219,13 +238,11 @@ def _fold_in(
     months = valid_new.select(*SILVER_PARTITION_COLUMNS).distinct().collect()
     if not months:
         return spark.createDataFrame([], "review_year INT, review_month INT")
-    rows = valid_new.select(*BRONZE_COLUMNS)
+    rows = with_month(refine.dedup_reviews(valid_new))
     if parquet_exists(spark, state_path):
-        old = read_dedup_state(spark, state_path).where(month_filter(months))
-        rows = old.select(*BRONZE_COLUMNS).unionByName(rows)
-    merged = refine.dedup_reviews(rows)
-    merged = merged.checkpoint(eager=True)
-    write_dedup_state(merged, state_path, dynamic=True)
+        rows = read_dedup_state(spark, state_path).where(month_filter(months)).unionByName(rows)
+    merged = merge_months(rows).checkpoint(eager=True)
+    sinks.write_parquet(merged, state_path, partition_by=SILVER_PARTITION_COLUMNS, dynamic=True, rebalance=False)
     written = read_dedup_state(spark, state_path).where(month_filter(months))
     sinks.write_parquet(
         refine.enrich(written).select(*SILVER_SCHEMA.fieldNames()),

@@ -13,6 +13,7 @@ from reviewlake.operators import marts, quality, refine, sampling
 from reviewlake.plans import jobs
 from reviewlake.sources import sinks
 from reviewlake.sources.tables import read_bronze
+from tests.helpers import bag
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -93,3 +94,14 @@ def test_subtotals_travel_only_as_finished_counts(spark, small):
     assert "Expand" not in text
     # Reviews by key, totals by group, totals by reviewer, counts by group.
     assert text.count("Exchange ") == 4
+
+
+def test_months_are_merged_in_one_shuffle(spark, small, monkeypatch):
+    valid = refine.valid_reviews(read_bronze(spark, small))
+    rows = jobs.with_month(valid.union(valid.limit(100)))
+    whole = bag(refine.dedup_reviews(rows))
+    assert bag(jobs.merge_months(rows).drop("review_year", "review_month")) == whole
+    monkeypatch.setattr(jobs, "MONTH_ROWS", 5)  # months in several parts
+    assert bag(jobs.merge_months(rows).drop("review_year", "review_month")) == whole
+    text = plan(jobs.merge_months(jobs.with_month(valid)), "simple")
+    assert text.count("Exchange ") == 1
