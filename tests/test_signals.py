@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from reviewlake.operators import copies, drift, history, refine
+from reviewlake.operators import copies, drift, history, refine, similar_sets
 from reviewlake.operators.components import connected_components
 from reviewlake.operators.running import running
 from reviewlake.operators.similar_sets import Overlap, alike_pairs, similar_pairs
@@ -29,6 +29,17 @@ def test_running_totals_cross_partitions(spark):
         assert top[g, at] == max(before, default=None)
 
 
+def test_smaller_set_is_sent_to_the_larger_one(spark, monkeypatch):
+    sets = [("a", list(range(400)))] + [(f"b{i}", list(range(i, i + 7))) for i in range(0, 390, 5)]
+    seen, real = [], similar_sets.confirmed
+    monkeypatch.setattr(similar_sets, "confirmed", lambda c, s, o: seen.append((c, s)) or real(c, s, o))
+    found = similar_pairs(spark.createDataFrame(sets, "id string, elements array<int>"), Overlap.count(5))
+    assert found.count() == len(sets) - 1
+    candidates, known = seen[0]
+    sizes = {r.id: len(r.elements) for r in known.collect()}
+    assert all(sizes[r.a] <= sizes[r.b] for r in candidates.collect())
+
+
 def test_similar_pairs_are_all_found(spark):
     import random
 
