@@ -83,9 +83,9 @@ def dedup_reviews(valid: DataFrame, within: list[str] | None = None) -> DataFram
     )
 
 
-def enrich(reviews: DataFrame) -> DataFrame:
+def enrich(reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Clean deduplicated reviews and derive the nine silver columns, in
-    silver column order."""
+    silver column order, followed by the columns to ``keep``."""
     c = F.col
     cleaned = clean_text(c("text"))
     day = review_date(c("timestamp"))
@@ -109,6 +109,7 @@ def enrich(reviews: DataFrame) -> DataFrame:
         day.cast("string").alias("review_date"),
         F.year(day).alias("review_year"),
         F.month(day).alias("review_month"),
+        *(keep or []),
     )
 
 

@@ -125,10 +125,12 @@ def bronze_to_silver(
     return spark.createDataFrame([tuple(result.values())], TRANSFORM_COUNTS)
 
 
-def with_month(reviews: DataFrame) -> DataFrame:
-    """Bronze columns plus the (review_year, review_month) of the review."""
+def with_month(reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Bronze columns plus the (review_year, review_month) of the review and the columns
+    to ``keep``."""
     day = review_date(F.col("timestamp"))
-    return reviews.select(*BRONZE_COLUMNS, F.year(day).alias("review_year"), F.month(day).alias("review_month"))
+    month = [F.year(day).alias("review_year"), F.month(day).alias("review_month")]
+    return reviews.select(*BRONZE_COLUMNS, *month, *(keep or []))
 
 
 def write_silver_months(survivors: DataFrame, path: str) -> None:
@@ -148,20 +150,40 @@ def write_dedup_state(survivors: DataFrame, path: str, dynamic: bool = False) ->
 MONTH_ROWS = 1_000_000  # reviews of one month that a task merges and writes
 
 
-def merge_months(rows: DataFrame) -> DataFrame:
-    """Deduplicate bronze ``rows`` with their month, few of which share a key.
+DEALT = [*SILVER_PARTITION_COLUMNS, "_part"]
+
 
-    They are dealt by month, a large month in several parts, and stay there: one
-    shuffle serves both the merge and the writing of months."""
+def deal_months(rows: DataFrame) -> DataFrame:
+    """``rows`` with their month dealt by it, a large month in several ``_part``s.
+    Reviews with equal keys are in one part."""
     sizes = rows.groupBy(*SILVER_PARTITION_COLUMNS).agg(F.expr(f"count(*) div {MONTH_ROWS} + 1").alias("_parts"))
     large = [tuple(r) for r in sizes.where("_parts > 1").collect()]
     parts = F.lit(1)
     for year, month, n in large:
         same = F.col("review_year").eqNullSafe(F.lit(year)) & F.col("review_month").eqNullSafe(F.lit(month))
         parts = F.when(same, n).otherwise(parts)
-    dealt = [*SILVER_PARTITION_COLUMNS, "_part"]
     part = F.pmod(F.xxhash64("user_id", "asin", "timestamp"), parts)
-    return refine.dedup_reviews(rows.withColumn("_part", part).repartition(*dealt), dealt).drop("_part")
+    return rows.withColumn("_part", part).repartition(*DEALT)
+
+
+def merge_months(rows: DataFrame) -> DataFrame:
+    """Deduplicate bronze ``rows`` with their month, few of which share a key.
+
+    They are dealt by month and stay there: one shuffle serves both the merge and the
+    writing of months."""
+    return refine.dedup_reviews(deal_months(rows), DEALT).drop("_part")
+
+
+def write_silver_versions(reviews: DataFrame, path: str, changed: dict[str, Column]) -> None:
+    """Silver of several versions of raw ``reviews``, each stored below
+    ``path``/version=<name>.  ``versions`` names those that a review belongs to.
+    ``changed`` holds, by name, columns that depend on ``version``.
+
+    A review is shuffled once, however many versions hold it."""
+    valid = refine.tag_reviews_keyed(reviews, ["versions"]).where("invalid_reason is null")
+    each = deal_months(with_month(valid, ["versions"])).withColumn("version", F.explode("versions")).withColumns(changed)
+    silver = refine.enrich(refine.dedup_reviews(each, ["version", *DEALT]), ["version"])
+    sinks.write_parquet(silver, path, partition_by=["version", *SILVER_PARTITION_COLUMNS], rebalance=False)
 
 
 def read_dedup_state(spark: SparkSession, path: str) -> DataFrame:

@@ -110,21 +110,51 @@ def _replace(spark: SparkSession, path: str, merged: str, done: str, run: int) -
 REVIEW = ["user_id", "asin", "review_ts", "text"]
 
 
+PARTS = 1 << 25  # of all reviews, by hash; a bit for each makes 4 MB
+BLOCK = 1 << 15  # bits in one of Spark's bitmaps
+PART = f"int(pmod(xxhash64({', '.join(REVIEW)}), {PARTS}))"
+
+
+def differing_parts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The parts whose rows differ between two versions, as one bitmap per ``block``.
+    Only digests are shuffled."""
+
+    def digests(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(F.expr(PART).alias("part"), (F.xxhash64(*SILVER_COLUMNS).cast("decimal(20,0)") * sign).alias("digest"))
+
+    sums = digests(old, 1).union(digests(new, -1)).groupBy("part").agg(F.sum("digest").alias("difference"))
+    return (
+        sums.where("difference <> 0").groupBy(F.expr(f"part div {BLOCK}").alias("block"))
+        .agg(F.bitmap_construct_agg(F.expr(f"bigint(part % {BLOCK})")).alias("bits"))
+    )
+
+
+def in_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``rows`` that lie in one of the ``parts``."""
+    placed = rows.withColumn("part", F.expr(PART)).withColumn("block", F.expr(f"part div {BLOCK}"))
+    byte = f"int(conv(hex(substring(bits, int(part % {BLOCK} div 8) + 1, 1)), 16, 10))"
+    return placed.join(F.broadcast(parts), "block").where(f"getbit({byte}, part % 8) = 1").select(*rows.columns)
+
+
 def version_changes(old: DataFrame, new: DataFrame, out_dir: str) -> DataFrame:
     """Reviews whose rows differ between two stored versions of silver: added,
     removed or changed, with their number of rows in each.
 
-    Months with equal digests are not compared further.  ``row_changes`` below
+    Months with equal digests are not compared further, nor are small parts of the
+    others; so few unchanged rows are shuffled in full.  ``row_changes`` below
     ``out_dir`` holds the differing rows in full with how often each occurs in both
     versions, which is enough to turn the old version into the new one."""
     sides = month_digests(old).withColumn("side", F.lit(0)).union(month_digests(new).withColumn("side", F.lit(1)))
     same = (F.count("*") == 2) & (F.count_distinct("row_count", "digest_1", "digest_2") == 1)
     months = [tuple(r) for r in sides.groupBy(*MONTH).agg(same.alias("same")).where("not same").select(*MONTH).collect()]
 
+    # A review's month may be NULL: its time lies beyond every calendar.
+    chosen = F.coalesce(jobs.month_filter([m for m in months if None not in m] or [(0, 0)]), F.lit(True))
+    old, new, base = old.where(chosen), new.where(chosen), out_dir.rstrip("/")
+    parts = stored(differing_parts(old, new), f"{base}/differing_parts")
+
     def tagged(rows: DataFrame, in_old: int) -> DataFrame:
-        # A review's month may be NULL: its time lies beyond every calendar.
-        chosen = F.coalesce(jobs.month_filter([m for m in months if None not in m] or [(0, 0)]), F.lit(True))
-        return rows.where(chosen).select(
+        return in_parts(rows, parts).select(
             *SILVER_COLUMNS, F.lit(in_old).alias("old_rows"), F.lit(1 - in_old).alias("new_rows")
         )
 
@@ -132,7 +162,6 @@ def version_changes(old: DataFrame, new: DataFrame, out_dir: str) -> DataFrame:
     # Dealt by review once; both groupings keep that partitioning.
     each = tagged(old, 1).union(tagged(new, 0)).repartition(*REVIEW).groupBy(*SILVER_COLUMNS).agg(*counts)
     differs = F.when(F.col("old_rows") != F.col("new_rows"), F.struct(*SILVER_COLUMNS, "old_rows", "new_rows"))
-    base = out_dir.rstrip("/")
     reviews = stored(
         each.groupBy(*REVIEW).agg(*counts, F.collect_list(differs).alias("rows")).where(F.size("rows") > 0),
         f"{base}/review_changes",

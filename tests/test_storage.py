@@ -88,6 +88,27 @@ def test_version_changes_match_brute_force(spark, odd):
     assert storage.version_changes(versions[0], versions[0], f"{base}/none").count() == 0
 
 
+def test_versions_stored_together_are_like_single_ones(spark, odd):
+    held = F.array_compact(F.array(F.lit("old"), F.when(F.crc32("user_id") % 3 > 0, "new")))
+    reviews = read_bronze(spark, odd).withColumn("versions", held)
+    path, votes = folder("both"), F.when(F.col("version") == "new", F.lit(7)).otherwise(F.col("helpful_vote"))
+    jobs.write_silver_versions(reviews, path, {"helpful_vote": votes.cast("long")})
+    stored = [spark.read.parquet(f"{path}/version={v}").select(*SILVER_COLUMNS) for v in ("old", "new")]
+    # Votes are changed after validation, as they decide which of several copies stays.
+    valid = refine.valid_reviews(reviews.where("array_contains(versions, 'new')")).withColumn("helpful_vote", F.lit(7).cast("long"))
+    assert bag(stored[0]) == bag(refine.silver_reviews(reviews)) and bag(stored[1]) == bag(refine.silver_reviews(valid))
+
+
+def test_few_unchanged_rows_are_compared_in_full(spark, odd):
+    old = refine.silver_reviews(read_bronze(spark, odd)).cache()
+    new = old.withColumn("rating", F.when(F.expr("review_ts % 50 = 0"), 1.5).otherwise(F.col("rating")))
+    parts = storage.differing_parts(old, new)
+    changed = old.where("review_ts % 50 = 0")
+    found = storage.in_parts(old, parts)
+    assert 0 < changed.count() <= found.count() < old.count() / 10
+    assert not bag(changed) - bag(found)
+
+
 def test_expired_rejects_go_once(spark):
     end = dt.datetime(2023, 9, 1, 12)
     ages = [0, 89, 90, 90.0001, 91, 200, 200]  # days before the run
