@@ -32,16 +32,36 @@ SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 REMEMBERED = 600_000
+# What one encoder keeps; each Python worker has its own, two for each core.
+CHUNKS, PIECES = 800_000, 400_000
+BATCH_TEXTS = 500
 ID = np.dtype("u4")
 
 
+@lru_cache(maxsize=1)
+def tokens_by_rank(path: str) -> dict[int, bytes]:
+    """The tokens of a ``.tiktoken`` file, all that decoding needs."""
+    rows = (line.split() for line in Path(path).read_bytes().splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in rows}
+
+
+def decode(tokens: dict[int, bytes], ids: np.ndarray) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that few results are in memory at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(start, BATCH_TEXTS)
+
+
 class Vocabulary:
     """Tokens and ranks of a ``.tiktoken`` file."""
 
     def __init__(self, path: str) -> None:
-        rows = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = tokens_by_rank(path)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.longest = max(map(len, self.ranks))
         # Finds all tokens that end at each byte; its letters stand for bytes.
         self.endings = ahocorasick.Automaton()
@@ -146,17 +166,17 @@ class _LooseSpace(Exception):
 
 
 class Recent(dict):
-    """Results of a function.  When ``REMEMBERED`` are held, those used since half of
+    """Results of a function.  When ``limit`` are held, those used since half of
     them were new stay."""
 
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self.compute, self.older = compute, {}
+    def __init__(self, compute: Callable[[str], bytes], limit: int = REMEMBERED) -> None:
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key: str) -> bytes:
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= REMEMBERED // 2:
+        if len(self) >= self.limit // 2:
             self.older = dict(self)
             self.clear()
         self[key] = value
@@ -168,8 +188,8 @@ class SpacedChunks(Recent):
     before it.  The split pattern never joins such chunks, so they can be
     remembered whole."""
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        super().__init__(self.spaced)
+    def __init__(self, encode: Callable[[str], bytes], limit: int = REMEMBERED) -> None:
+        super().__init__(self.spaced, limit)
         self.encode_chunk = encode
 
     def spaced(self, chunk: str) -> bytes:
@@ -190,8 +210,8 @@ class SpacedChunks(Recent):
 class Encoder:
     def __init__(self, path: str) -> None:
         self.vocabulary = Vocabulary(path)
-        self.pieces = Recent(self.piece)
-        self.chunks = SpacedChunks(self.by_pieces)
+        self.pieces = Recent(self.piece, PIECES)
+        self.chunks = SpacedChunks(self.by_pieces, CHUNKS)
 
     def piece(self, piece: str) -> bytes:
         data = piece.encode()
@@ -200,13 +220,16 @@ class Encoder:
         return array("I", found).tobytes()
 
     def by_pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, SPLIT_PATTERN.findall(text)))
+        pieces = SPLIT_PATTERN.findall(text)
+        if len(pieces) == 1:  # remembered as a chunk
+            return self.piece(text)
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.chunks.ids(text), ID)
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids.tolist()))
+        return decode(self.vocabulary.tokens, ids)
 
 
 @lru_cache(maxsize=1)
@@ -222,7 +245,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(ranks_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [own.encode(t.as_py()) for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, found)])
             ids = pa.array(np.concatenate([np.empty(0, ID), *found]).astype(np.int32))
@@ -239,15 +262,15 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The rows of ``encode_documents`` with the bytes their ids stand for in
     ``decoded``."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(ranks_path)
-        for batch in batches:
-            texts = [own.decode(ids.values.to_numpy()) for ids in batch.column("token_ids")]
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = tokens_by_rank(ranks_path)
+        for batch in small_batches(batches):
+            texts = [decode(tokens, ids.values.to_numpy()) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"]
             )
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.select("doc_id", "token_ids").schema)
     return encoded.select("doc_id", F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids")).mapInArrow(
-        decode, f"{columns}, decoded binary"
+        decoded, f"{columns}, decoded binary"
     )

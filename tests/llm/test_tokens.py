@@ -47,6 +47,12 @@ def test_encodes_any_text(text):
     assert own.encode(text).tolist() == packing.file_encoder(FILE).library.encode_ordinary(text)
 
 
+def test_encoder_keeps_each_word_once():
+    own, words = byte_bpe.Encoder(RANKS), [f"{a}{b}zq" for a in "abcdefghij" for b in "abcdefghij"]
+    assert own.encode(" ".join(words)).tolist() == byte_bpe.encoder(RANKS).encode(" ".join(words)).tolist()
+    assert len(own.chunks) + len(own.pieces) <= len(words)
+
+
 def test_append_and_edit_give_the_encoding_of_the_whole():
     vocabulary, rng = byte_bpe.encoder(RANKS).vocabulary, random.Random(3)
     data, prefixes = b"", byte_bpe.Prefixes(vocabulary)
