schema_contract: parse each raw line once to infer its fields

Symptom: schema_contract took 11,558 CPU seconds a GB over 153,360 delivered lines, nearly all of it in two equal stages.
Evidence: Spark moved the filter on the parsed object in front of the parser, with some 28 copies of the expression that prepares a line; and the check for absent columns and the returned contract each inferred the schema anew.
Fix: lines without fields are dropped by their missing key after the map is taken apart, so nothing is moved; the inferred fields are stored once and read by both.
Effect: at 1 GB of input CPU 2009 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 98 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10521 -> 562 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 289 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1807 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 80 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,7 +17,7 @@ from reviewlake.plans import jobs, maintenance, models, storage
 from reviewlake.schemas import BRONZE_COLUMNS, LAYER_SCHEMAS
 from reviewlake.session import work_dir
 from reviewlake.sources import catalog, jsonl, landing, sinks
-from reviewlake.sources.tables import read_bronze, read_table
+from reviewlake.sources.tables import read_bronze, read_table, stored
 
 
 def _silver_on_disk(spark: SparkSession, folder: str, base: str) -> DataFrame:
@@ -255,10 +255,14 @@ def register_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Declared columns of each layer against the actual ones: bronze as
-    inferred from the raw lines, silver and quarantine as produced."""
+    inferred from the raw lines, silver and quarantine as produced.
+
+    The inferred fields are stored, as both the check and the result read them."""
+    base = work_dir(spark, "schema_contract")
     expected = read_table(spark, folder, "expected_columns")
     bronze = read_bronze(spark, folder)
-    inferred = jsonl.schema_profile(_lines(spark, folder)).select(
+    profile = stored(jsonl.schema_profile(_lines(spark, folder)), f"{base}/schema")
+    inferred = profile.select(
         F.lit("bronze").alias("layer"), F.col("field").alias("column_name"), F.col("data_type").alias("actual_type")
     )
     actual = (

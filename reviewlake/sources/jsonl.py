@@ -179,11 +179,12 @@ def _json_type_text(variant_schema: Column) -> Column:
     return t
 
 
-def _typed_objects(rows: DataFrame, line: Column, keep: list[str]) -> DataFrame:
-    """The lines that hold one JSON object, as a map from field to value."""
+def _typed_members(rows: DataFrame, line: Column, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the JSON object of each line (``_obj``) and its ``members``, a map
+    from field to value; both are NULL for other lines."""
     marked = F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), FRACTION, "${before}0.5")
-    objects = parse_lines(rows, marked, keep).where(F.col("_obj").isNotNull())
-    return objects.select(*keep, F.variant_get(F.col("_obj"), "$", "map<string, variant>").alias("members"))
+    parsed = parse_lines(rows, marked, keep)
+    return parsed.select(*keep, "_obj", F.variant_get(F.col("_obj"), "$", "map<string, variant>").alias("members"))
 
 
 def schema_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -192,12 +193,15 @@ def schema_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     the lines yields.
 
     Per-field schemas are merged by ``schema_of_variant_agg`` (a partial
-    aggregate, so a hot field or file does not concentrate in one task)."""
+    aggregate, so a hot field or file does not concentrate in one task).
+
+    Lines without members are dropped by their missing key.  Spark would move a
+    filter on the parsed object, also the one it adds for a plain ``explode``, in front
+    of the parser and parse each line again for every mention of it."""
     line = F.col(line_col)
     rows = lines.where(~line.rlike(BLANK_LINE))
-    fields = _typed_objects(rows, line, []).select(F.explode("members")).groupBy("key").agg(
-        F.schema_of_variant_agg("value").alias("vtype")
-    )
+    members = _typed_members(rows, line, []).select(F.explode_outer("members")).where("key is not null")
+    fields = members.groupBy("key").agg(F.schema_of_variant_agg("value").alias("vtype"))
     row_count = rows.select(F.count(F.lit(1))).scalar()
     return fields.select(
         F.col("key").alias("field"),
@@ -210,7 +214,8 @@ def delivery_fields(lines: DataFrame, delivery: list[str]) -> DataFrame:
     """The fields of each delivery with their types, as ``schema_profile`` infers
     them from its lines alone.  A row without a field stands for empty objects;
     a delivery without objects has no row."""
-    members = _typed_objects(lines, F.col("line"), delivery).select(*delivery, F.explode_outer("members"))
+    objects = _typed_members(lines, F.col("line"), delivery).where(F.col("_obj").isNotNull())
+    members = objects.select(*delivery, F.explode_outer("members"))
     types = members.groupBy(*delivery, "key").agg(F.schema_of_variant_agg("value").alias("vtype"))
     return types.select(*delivery, F.col("key").alias("field"), _json_type_text(F.col("vtype")).alias("data_type"))
 

@@ -10,9 +10,9 @@ import tempfile
 import pytest
 
 from reviewlake.operators import marts, quality, refine, sampling
-from reviewlake.plans import jobs
-from reviewlake.sources import sinks
-from reviewlake.sources.tables import read_bronze
+from reviewlake.plans import jobs, runs
+from reviewlake.sources import jsonl, sinks
+from reviewlake.sources.tables import read_bronze, read_table
 from tests.helpers import bag
 
 
@@ -105,3 +105,11 @@ def test_months_are_merged_in_one_shuffle(spark, small, monkeypatch):
     assert bag(jobs.merge_months(rows).drop("review_year", "review_month")) == whole
     text = plan(jobs.merge_months(jobs.with_month(valid)), "simple")
     assert text.count("Exchange ") == 1
+
+
+def test_lines_are_parsed_once_to_infer_their_schema(spark, small):
+    text = plan(jsonl.schema_profile(read_table(spark, small, "landing_lines")), "simple")
+    filters = [line for line in text.splitlines() if "Filter " in line]
+    assert "parseJson" in text and filters and not any("parseJson" in line for line in filters)
+    # The contract reads the fields that its check has inferred already.
+    assert "parseJson" not in plan(runs.schema_contract(spark, small), "simple")

@@ -65,6 +65,14 @@ def test_schema_profile_unifies_types(spark):
     assert {count for _, count in got.values()} == {10}
 
 
+def test_schema_profile_of_lines_without_fields(spark):
+    odd = [None, "", "{}", "[]", "[{}]", "5", '"a"', '{"a": 1} {"b": 1}', '{"a": ', "null"]
+    assert jsonl.schema_profile(lines_df(spark, odd)).collect() == []
+    fields = ['{"a": 5.0}', '{"a": 5.0}', '{"b": null}', '{"a": 1, "": true}']
+    got = {tuple(r) for r in jsonl.schema_profile(lines_df(spark, odd + fields)).collect()}
+    assert got == {("a", "double", 12), ("b", "string", 12), ("", "boolean", 12)}
+
+
 def test_preflight_order_of_checks(spark):
     good = ['{"rating": 5, "text": "", "asin": null}', '{"rating": 4, "text": "x", "asin": "B", "user_id": "U", "timestamp": 1}']
     df = (
