silver_changes: write both versions in the order their merge leaves

Symptom: each task that stores the two versions of silver sorted its rows twice, and spilled 621 MB (174 MB on disk) over one million reviews with a heap of 1,800 MB and two tasks at once.
Evidence: the writer needs rows by version and month, which the merge has sorted by already; but the month was computed anew after the merge, so Spark did not know and sorted the whole enriched rows again.
Fix: the months that the rows were dealt by are kept and written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2103 -> 2192 s, shuffle 3.21 -> 3.21 GB, spill 0.15 -> 0.00 GB, read 7.71 -> 7.71 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 1007 -> 470 MB; at 6 GB of input CPU 9547 -> 9315 s, shuffle 19.86 -> 19.86 GB, spill 25.54 -> 6.85 GB, read 46.69 -> 46.67 GB, longest task 146 -> 134 s, peak JVM execution memory of a task 1980 -> 940 MB; with hot keys, at 1 GB of input CPU 2232 -> 2180 s, shuffle 3.20 -> 3.20 GB, spill 0.18 -> 0.00 GB, read 7.60 -> 7.60 GB, longest task 74 -> 41 s, peak JVM execution memory of a task 1007 -> 470 MB.

@@ -179,10 +179,15 @@ def write_silver_versions(reviews: DataFrame, path: str, changed: dict[str, Colu
     ``path``/version=<name>.  ``versions`` names those that a review belongs to.
     ``changed`` holds, by name, columns that depend on ``version``.
 
-    A review is shuffled once, however many versions hold it."""
+    A review is shuffled once, however many versions hold it.  The merge leaves each task's
+    rows in order of version and month, and they are written in that order: the months
+    dealt by are kept, since Spark would sort whole rows again for ones computed anew."""
     valid = refine.tag_reviews_keyed(reviews, ["versions"]).where("invalid_reason is null")
     each = deal_months(with_month(valid, ["versions"])).withColumn("version", F.explode("versions")).withColumns(changed)
-    silver = refine.enrich(refine.dedup_reviews(each, ["version", *DEALT]), ["version"])
+    survivors = refine.dedup_reviews(each, ["version", *DEALT])
+    dealt = {f"_{c}": c for c in SILVER_PARTITION_COLUMNS}
+    silver = refine.enrich(survivors, ["version", *[F.col(c).alias(kept) for kept, c in dealt.items()]])
+    silver = silver.drop(*SILVER_PARTITION_COLUMNS).withColumnsRenamed(dealt)
     sinks.write_parquet(silver, path, partition_by=["version", *SILVER_PARTITION_COLUMNS], rebalance=False)
 
 

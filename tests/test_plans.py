@@ -8,6 +8,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.operators import marts, quality, refine, sampling
 from reviewlake.plans import jobs, runs
@@ -113,3 +114,13 @@ def test_lines_are_parsed_once_to_infer_their_schema(spark, small):
     assert "parseJson" in text and filters and not any("parseJson" in line for line in filters)
     # The contract reads the fields that its check has inferred already.
     assert "parseJson" not in plan(runs.schema_contract(spark, small), "simple")
+
+
+def test_versions_are_written_in_the_order_of_their_merge(spark, small, monkeypatch):
+    written = []
+    monkeypatch.setattr(sinks, "write_parquet", lambda df, path, **kwargs: written.append((df, kwargs["partition_by"])))
+    reviews = read_bronze(spark, small).withColumn("versions", F.array(F.lit("old"), F.lit("new")))
+    jobs.write_silver_versions(reviews, "unused", {"helpful_vote": F.col("helpful_vote")})
+    (silver, folders), = written
+    # The writer needs its rows by folder; sorting for the merge gives that already.
+    assert plan(silver.sortWithinPartitions(*folders), "simple").count("Sort [") == 1
